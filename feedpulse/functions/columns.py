@@ -98,4 +98,4 @@ def round_half_even(column: str | Column, digits: int = 2) -> Column:
 def format_ratio(column: str | Column, digits: int) -> Column:
     """Fixed-point text with ``digits`` decimals, 'n/a' for NULL."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(F.format_string(f"%.{digits}f", c), F.lit("n/a"))
+    return F.when(c.isNull(), F.lit("n/a")).otherwise(F.format_string(f"%.{digits}f", c))
