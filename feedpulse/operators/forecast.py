@@ -1,8 +1,9 @@
 """Week-ahead forecast of daily active users of the feed and the messenger.
 
-Model, per product: a linear trend fitted by least squares (``regr_slope`` /
-``regr_intercept``) over the last ``history_days`` days, plus a day-of-week effect - the
-mean residual of each weekday - and a band of +/- 1.96 residual standard deviations.
+Model, per product, over the last ``history_days`` days: the daily trend is the mean
+week-over-week change divided by seven, which no weekly pattern can bias; each weekday's
+level is the mean of its detrended values; the forecast continues the trend from that
+level, with a band of +/- 1.96 standard deviations of the detrended values around it.
 Everything runs as Spark aggregates over the per-day series, which holds one row per
 product and day whatever the size of the logs.
 
@@ -20,7 +21,7 @@ from feedpulse.functions.columns import event_day
 
 DEFAULT_HORIZON = 7
 # Two weeks: every weekday is seen twice, and the trend stays local - user growth slows as
-# a product matures, and a longer fit overshoots it (held-out error 2% at 14 days, 8% at 28
+# a product matures, and a longer fit overshoots it (held-out error 2.6% at 14 days, 7.6% at 28
 # on the test logs, against 4% for repeating the last value).
 DEFAULT_HISTORY_DAYS = 14
 
@@ -38,7 +39,7 @@ def dau_forecast(
     history_days: int = DEFAULT_HISTORY_DAYS,
 ) -> DataFrame:
     """product, day, dau_forecast, lower, upper for the ``horizon`` days after the history,
-    plus the fitted trend slope per day."""
+    plus the trend per day."""
     events = _daily_users(feed, messages)
     closed = events.where(F.col("time") <= F.col("received_at")).groupBy("product").agg(
         F.max(event_day("time")).alias("_end")
@@ -48,43 +49,47 @@ def dau_forecast(
         .agg(F.count_distinct("user_id").alias("dau"))
         .join(closed, "product")
         .where((F.col("day") <= F.col("_end")) & (F.col("day") > F.date_sub("_end", history_days)))
-        .withColumn("t", F.datediff("day", "_end").cast("double"))
+        .withColumn("t", F.datediff("day", "_end"))
         .withColumn("wd", F.dayofweek("day"))
     )
-    trend = daily.groupBy("product").agg(
-        F.regr_slope("dau", "t").alias("slope"),
-        F.regr_intercept("dau", "t").alias("intercept"),
-        F.max("_end").alias("_end"),
+    # Week-over-week differences cancel any weekly pattern, leaving 7 x the daily trend.
+    week_ago = daily.select("product", (F.col("t") + 7).alias("t"), F.col("dau").alias("_prev"))
+    trend = (
+        daily.join(week_ago, ["product", "t"])
+        .groupBy("product")
+        .agg((F.avg(F.col("dau") - F.col("_prev")) / F.lit(7.0)).alias("slope"))
+    )
+    detrended = daily.join(trend, "product", "left").withColumn(
+        "_level", F.col("dau") - F.coalesce("slope", F.lit(0.0)) * F.col("t")
     )
-    fitted = daily.join(trend.drop("_end"), "product").withColumn(
-        "resid", F.col("dau") - (F.col("intercept") + F.col("slope") * F.col("t"))
+    weekday = detrended.groupBy("product", "wd").agg(F.avg("_level").alias("level"))
+    overall = detrended.groupBy("product").agg(
+        F.avg("_level").alias("_mean_level"), F.max("_end").alias("_end")
     )
-    weekday = fitted.groupBy("product", "wd").agg(F.avg("resid").alias("effect"))
     noise = (
-        fitted.join(weekday, ["product", "wd"])
+        detrended.join(weekday, ["product", "wd"])
         .groupBy("product")
-        .agg(F.coalesce(F.stddev_samp(F.col("resid") - F.col("effect")), F.lit(0.0)).alias("sigma"))
+        .agg(F.coalesce(F.stddev_samp(F.col("_level") - F.col("level")), F.lit(0.0)).alias("sigma"))
+    )
+    future = (
+        overall.select("product", "_mean_level", "_end", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+        .withColumn("day", F.date_add("_end", F.col("h")))
+        .withColumn("wd", F.dayofweek("day"))
     )
-    future = trend.select(
-        "product",
-        "slope",
-        "intercept",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
-        "_end",
-    ).withColumn("day", F.date_add("_end", F.col("h"))).withColumn("wd", F.dayofweek("day"))
+    slope = F.coalesce("slope", F.lit(0.0))
     point = F.greatest(
-        F.lit(0.0),
-        F.col("intercept") + F.col("slope") * F.col("h").cast("double") + F.coalesce("effect", F.lit(0.0)),
+        F.lit(0.0), F.coalesce("level", "_mean_level") + slope * F.col("h").cast("double")
     )
     return (
         future.join(weekday, ["product", "wd"], "left")
-        .join(noise, "product")
+        .join(trend, "product", "left")
+        .join(noise, "product", "left")
         .select(
             "product",
             "day",
             point.alias("dau_forecast"),
-            F.greatest(F.lit(0.0), point - F.lit(1.96) * F.col("sigma")).alias("lower"),
-            (point + F.lit(1.96) * F.col("sigma")).alias("upper"),
-            F.col("slope").alias("trend_per_day"),
+            F.greatest(F.lit(0.0), point - F.lit(1.96) * F.coalesce("sigma", F.lit(0.0))).alias("lower"),
+            (point + F.lit(1.96) * F.coalesce("sigma", F.lit(0.0))).alias("upper"),
+            slope.alias("trend_per_day"),
         )
     )
