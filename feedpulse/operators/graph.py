@@ -7,7 +7,9 @@ MapReduce and Beyond" (SoCC 2014), which converges in O(log^2 n) rounds on any g
 Each round is a pair of grouped minimums and joins on the edge list - no node's
 neighbourhood is ever collected into one task - and the edge list is checkpointed after
 each round to the shared checkpoint folder, so lineage stays short and a lost executor
-only reruns the current round.
+only reruns the current round. Edges stay hash-partitioned by their first node across
+rounds, so each round shuffles twice. Convergence is detected with an order-free
+fingerprint of the edge set and confirmed exactly once.
 
 At convergence every component is a star around its smallest node.
 """
@@ -21,9 +23,23 @@ MAX_ROUNDS = 64
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, without self-loops or repeats."""
+    """Both directions of every edge, without self-loops or repeats, hash-partitioned by u.
+
+    The partitioning survives the checkpoint, so the next round's per-node minimum and its
+    join back to the edges on u need no shuffle of their own.
+    """
     e = edges.where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.repartition("u").dropDuplicates(["u", "v"])
+
+
+def _signature(edges: DataFrame) -> tuple[int, int]:
+    """Order-free fingerprint of an edge set: its size and the sum of 64-bit edge hashes."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.lit(0)).alias("h"),
+    ).first()
+    return int(row["n"]), int(row["h"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -55,12 +71,14 @@ def contact_edges(messages: DataFrame) -> DataFrame:
 def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Rewrite an undirected edge list until every component is a star on its minimum."""
     current = edges.checkpoint()
+    signature = _signature(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            return current
+        nxt_signature = _signature(nxt)
+        # Equal fingerprints almost surely mean equal sets; confirm exactly once.
+        if nxt_signature == signature and nxt.exceptAll(current).limit(1).count() == 0:
+            return nxt
+        current, signature = nxt, nxt_signature
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

@@ -30,16 +30,25 @@ def _check_columns(found: list[str], expected: list[str], path: str) -> None:
         raise ValueError(f"{path}: missing columns {missing}; found {found}")
 
 
+_STORED_COLUMNS: dict[str, tuple[str, ...]] = {}
+
+
+def stored_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names stored at ``path``, read from the Parquet footers once per process."""
+    if path not in _STORED_COLUMNS:
+        _STORED_COLUMNS[path] = tuple(spark.read.parquet(path).columns)
+    return _STORED_COLUMNS[path]
+
+
 def read_feed_actions(spark: SparkSession, path: str) -> DataFrame:
     """The feed log: one row per view, like or other action on a post."""
-    found = spark.read.parquet(path).columns
-    _check_columns(found, FEED_SCHEMA.fieldNames(), path)
+    _check_columns(list(stored_columns(spark, path)), FEED_SCHEMA.fieldNames(), path)
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def receiver_column(spark: SparkSession, path: str) -> str:
     """Which spelling of the receiver column a message log uses."""
-    found = spark.read.parquet(path).columns
+    found = stored_columns(spark, path)
     for name in RECEIVER_SPELLINGS:
         if name in found:
             return name
@@ -54,7 +63,7 @@ def read_message_actions(spark: SparkSession, path: str, *, raw: bool = False) -
     """
     spelling = receiver_column(spark, path)
     schema = message_schema(spelling)
-    _check_columns(spark.read.parquet(path).columns, schema.fieldNames(), path)
+    _check_columns(list(stored_columns(spark, path)), schema.fieldNames(), path)
     df = spark.read.schema(schema).parquet(path)
     if raw or spelling == "receiver_id":
         return df
