@@ -323,6 +323,26 @@ def kpi_anomaly_flags(
     )
 
 
+def exp_group_feed_kpis(feed: DataFrame, run_date: DateLike, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Trailing-window feed KPIs per day and experiment bucket, with the mean and variance
+    of per-user CTR over users who viewed - the inputs of an A/B comparison."""
+    first, last = trailing_window(run_date, days)
+    per_user = (
+        feed.where(within_days(first, last))
+        .groupBy(event_day("time").alias("day"), "exp_group", "user_id")
+        .agg(likes().alias("likes"), views().alias("views"))
+        .withColumn("_ctr", ratio("likes", "views"))
+    )
+    return per_user.groupBy("day", "exp_group").agg(
+        F.count(F.lit(1)).alias("dau"),
+        F.sum("likes").cast("long").alias("likes"),
+        F.sum("views").cast("long").alias("views"),
+        F.count("_ctr").alias("users_with_views"),
+        F.avg("_ctr").alias("user_ctr_mean"),
+        F.var_samp("_ctr").alias("user_ctr_var"),
+    ).withColumn("ctr", ratio("likes", "views"))
+
+
 # DuckDB statements stating what the operators above return.
 
 
@@ -467,3 +487,14 @@ SELECT day, metric, value,
        coalesce(value IS NOT NULL AND n >= 3 AND abs(value - mean) > {{sigmas}} * std, false) AS is_anomaly
 FROM b WHERE day >= {{first_day}}
 """
+
+EXP_GROUP_FEED_KPIS_SQL = f"""
+WITH u AS (SELECT CAST(time AS DATE) AS day, exp_group, user_id, {_LIKES} AS likes, {_VIEWS} AS views
+           FROM feed_actions WHERE {_WINDOW} GROUP BY 1, 2, 3)
+SELECT day, exp_group, count(*) AS dau, CAST(sum(likes) AS BIGINT) AS likes,
+       CAST(sum(views) AS BIGINT) AS views, count(views) FILTER (WHERE views > 0) AS users_with_views,
+       avg(CAST(likes AS DOUBLE) / nullif(views, 0)) AS user_ctr_mean,
+       var_samp(CAST(likes AS DOUBLE) / nullif(views, 0)) AS user_ctr_var,
+       CAST(sum(likes) AS DOUBLE) / nullif(sum(views), 0) AS ctr
+FROM u GROUP BY 1, 2
+"""

@@ -100,3 +100,19 @@ WITH n AS (SELECT CAST(time AS DATE) AS day, user_id, count(*) AS actions
            FROM feed_actions GROUP BY 1, 2)
 SELECT day, actions, count(*) AS users FROM n GROUP BY 1, 2
 """
+
+
+def feed_users_sketch_rollup(feed: DataFrame) -> DataFrame:
+    """Distinct feed users per ISO week and per calendar month, estimated by unioning the
+    daily sketches - the stored form a long history keeps instead of raw events."""
+    daily = feed_dau_sketches(feed)
+
+    def roll(period: str, start: F.Column) -> DataFrame:
+        return daily.groupBy(start.alias("period_start")).agg(
+            F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("long").alias("users_estimate"),
+            F.count(F.lit(1)).alias("days"),
+        ).select(F.lit(period).alias("period"), "period_start", "users_estimate", "days")
+
+    week = F.to_date(F.date_trunc("week", F.col("day")))
+    month = F.to_date(F.date_trunc("month", F.col("day")))
+    return roll("week", week).unionByName(roll("month", month))

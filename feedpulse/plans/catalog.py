@@ -260,6 +260,10 @@ def kpi_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_anomaly_flags(_feed(spark, data_dir), _messages(spark, data_dir), first, last)
 
 
+def exp_group_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.exp_group_feed_kpis(_feed(spark, data_dir), run_date(spark, data_dir))
+
+
 def dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.dau_forecast(_feed(spark, data_dir), _messages(spark, data_dir))
 
@@ -370,6 +374,10 @@ def post_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.post_reach_approx(_feed(spark, data_dir))
 
 
+def feed_users_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.feed_users_sketch_rollup(_feed(spark, data_dir))
+
+
 def actions_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.actions_per_user_quantiles(_feed(spark, data_dir))
 

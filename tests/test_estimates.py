@@ -88,3 +88,16 @@ def test_daily_sketches_union_over_range(logs):
     est = sketches.distinct_users_from_sketches(sketches.feed_dau_sketches(feed)).first()["users_estimate"]
     exact = feed.select("user_id").distinct().count()
     assert within(est, exact)
+
+
+def test_weekly_and_monthly_rollups_are_bounded(logs):
+    feed, _ = logs
+    est = {(r["period"], r["period_start"]): r["users_estimate"] for r in sketches.feed_users_sketch_rollup(feed).collect()}
+    days = feed.select("user_id", event_day("time").alias("day"))
+    exact = {}
+    for period, start in (("week", F.to_date(F.date_trunc("week", "day"))), ("month", F.to_date(F.date_trunc("month", "day")))):
+        for r in days.groupBy(start.alias("s")).agg(F.count_distinct("user_id").alias("n")).collect():
+            exact[(period, r["s"])] = r["n"]
+    assert est.keys() == exact.keys()
+    for key, n in exact.items():
+        assert within(est[key], n), (key, est[key], n)
