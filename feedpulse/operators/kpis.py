@@ -86,6 +86,22 @@ def feed_kpis_yesterday(feed: DataFrame, run_date: DateLike) -> DataFrame:
     )
 
 
+def yesterday_from_trend(trend: DataFrame, run_date: DateLike) -> DataFrame:
+    """feed_kpis_yesterday's row taken from a trend that covers D: D's row, or zeros."""
+    day = yesterday(run_date)
+    return (
+        calendar(trend.sparkSession, day, day)
+        .join(trend.where(F.col("day") == F.lit(day)), "day", "left")
+        .select(
+            "day",
+            F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
+            F.coalesce("likes", F.lit(0)).cast("long").alias("likes"),
+            F.coalesce("views", F.lit(0)).cast("long").alias("views"),
+            "ctr",
+        )
+    )
+
+
 def feed_kpis_trend(feed: DataFrame, run_date: DateLike, days: int = DEFAULT_DAYS) -> DataFrame:
     first, last = trailing_window(run_date, days)
     return daily_feed_kpis(feed.where(within_days(first, last))).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -111,33 +111,41 @@ def rolling_active_users(
         feed.where(within_days(lo, last)), messages.where(within_days(lo, last))
     )
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    spans = days.withColumn("_next", nxt)
 
-    def coverage(width: int, name: str) -> DataFrame:
+    def stop_after(width: int) -> Column:
         end = F.date_add("day", width - 1)
-        stop = F.when(F.col("_next").isNotNull() & (F.col("_next") <= end), F.date_sub("_next", 1)).otherwise(end)
-        starts = spans.select(F.col("day").alias("d"), F.lit(1).alias("delta"))
-        stops = spans.select(F.date_add(stop, 1).alias("d"), F.lit(-1).alias("delta"))
-        return (
-            starts.unionByName(stops)
-            .groupBy("d")
-            .agg(F.sum("delta").cast("long").alias(name))
-        )
+        cut = F.col("_next").isNotNull() & (F.col("_next") <= end)
+        return F.date_add(F.when(cut, F.date_sub("_next", 1)).otherwise(end), 1)
 
-    cal = calendar(feed.sparkSession, lo, last).withColumnRenamed("day", "d")
-    dau = days.groupBy(F.col("day").alias("d")).agg(F.count(F.lit(1)).alias("dau"))
-    w = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    series = (
-        cal.join(dau, "d", "left")
-        .join(coverage(7, "_wau"), "d", "left")
-        .join(coverage(30, "_mau"), "d", "left")
+    # One pass over the spans: each active day starts a DAU count and a 7- and a 30-day
+    # coverage interval, and ends each interval on the day after it stops.
+    deltas = (
+        days.withColumn("_next", nxt)
         .select(
-            "d",
-            F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
-            F.sum(F.coalesce("_wau", F.lit(0))).over(w).cast("long").alias("wau"),
-            F.sum(F.coalesce("_mau", F.lit(0))).over(w).cast("long").alias("mau"),
+            F.explode(
+                F.array(
+                    F.struct(F.col("day").alias("d"), F.lit(1).alias("a"), F.lit(1).alias("w"), F.lit(1).alias("m")),
+                    F.struct(stop_after(7).alias("d"), F.lit(0).alias("a"), F.lit(-1).alias("w"), F.lit(0).alias("m")),
+                    F.struct(stop_after(30).alias("d"), F.lit(0).alias("a"), F.lit(0).alias("w"), F.lit(-1).alias("m")),
+                )
+            ).alias("_e")
+        )
+        .groupBy(F.col("_e.d").alias("d"))
+        .agg(
+            F.sum("_e.a").cast("long").alias("dau"),
+            F.sum("_e.w").cast("long").alias("_w"),
+            F.sum("_e.m").cast("long").alias("_m"),
         )
     )
+    cal = calendar(feed.sparkSession, lo, last).withColumnRenamed("day", "d")
+    # A running sum over the calendar: one row per day, bounded by the range, not the data.
+    running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = cal.join(deltas, "d", "left").select(
+        "d",
+        F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
+        F.sum(F.coalesce("_w", F.lit(0))).over(running).cast("long").alias("wau"),
+        F.sum(F.coalesce("_m", F.lit(0))).over(running).cast("long").alias("mau"),
+    )
     return series.where(F.col("d") >= F.lit(first)).select(
         F.col("d").alias("day"), "dau", "wau", "mau", ratio("dau", "mau").alias("stickiness")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import DateLike, as_date, day_after, event_day, yesterday
-from feedpulse.operators.kpis import DEFAULT_DAYS, app_kpis_trend, feed_kpis_trend, feed_kpis_yesterday
+from feedpulse.operators.kpis import DEFAULT_DAYS, app_kpis_trend, feed_kpis_trend, yesterday_from_trend
 from feedpulse.operators.quality import tag_feed_rows, tag_message_rows
 from feedpulse.operators.reports import app_chart_series, app_digest, feed_chart_series, feed_digest
 from feedpulse.operators.slices import dimension_report, dimension_report_range
@@ -51,7 +51,8 @@ def daily_dimension_load(
     feed = read_feed_actions(spark, feed_path)
     messages = read_message_actions(spark, messages_path)
     ensure_report_table(spark, target)
-    write_partitions(dimension_report(feed, messages, run_date), target, mode)
+    # A day's report is a few hundred rows: one file per day.
+    write_partitions(dimension_report(feed, messages, run_date).repartition("event_date"), target, mode)
     return read_report_table(spark, target).where(F.col("event_date") == F.lit(day))
 
 
@@ -78,7 +79,8 @@ def dimension_load_resume(
     if first <= day:
         feed = read_feed_actions(spark, feed_path)
         messages = read_message_actions(spark, messages_path)
-        write_partitions(dimension_report_range(feed, messages, first, day), target, "overwrite")
+        report = dimension_report_range(feed, messages, first, day)
+        write_partitions(report.repartition("event_date"), target, "overwrite")
     return read_report_table(spark, target)
 
 
@@ -99,7 +101,8 @@ def dimension_load_backfill(
     ensure_report_table(spark, target)
     feed = read_feed_actions(spark, feed_path)
     messages = read_message_actions(spark, messages_path)
-    write_partitions(dimension_report_range(feed, messages, first_day, last_day), target, "overwrite")
+    report = dimension_report_range(feed, messages, first_day, last_day)
+    write_partitions(report.repartition("event_date"), target, "overwrite")
     return read_report_table(spark, target).where(
         F.col("event_date").between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))
     )
@@ -116,12 +119,13 @@ def feed_daily_report(
     ``out_dir`` (``feed_digest`` by day, ``feed_chart_series`` by report day)."""
     feed = read_feed_actions(spark, feed_path)
     day = yesterday(run_date)
-    digest = feed_digest(feed_kpis_yesterday(feed, run_date))
+    # The trend covers D, so one scan of the log serves both outputs.
+    trend = feed_kpis_trend(feed, run_date, max(days, 1)).cache()
+    digest = feed_digest(yesterday_from_trend(trend, run_date))
     write_partitions(digest, f"{out_dir}/feed_digest", "overwrite", "day")
-    series = feed_chart_series(feed_kpis_trend(feed, run_date, days)).withColumn(
-        "report_date", F.lit(day)
-    )
+    series = feed_chart_series(trend).withColumn("report_date", F.lit(day))
     write_partitions(series, f"{out_dir}/feed_chart_series", "overwrite", "report_date")
+    trend.unpersist()
     return spark.read.parquet(f"{out_dir}/feed_digest").where(F.col("day") == F.lit(day)).select(
         "day", "dau", "likes", "views", "ctr", "text"
     )

@@ -114,3 +114,10 @@ def test_chart_series_shapes(spark):
     assert aps.count() == 18
     panels = {(r["metric"], r["panel"]) for r in aps.collect()}
     assert ("sender_users", "dau") in panels and ("messages_per_user", "per_user") in panels
+
+
+def test_yesterday_row_from_trend_equals_direct_row(spark):
+    feed, _ = edge_logs(spark)
+    for run in (RUN_DATE, dt.date(2024, 1, 25), dt.date(2024, 1, 26)):
+        trend = kpis.feed_kpis_trend(feed, run)
+        assert rows(kpis.yesterday_from_trend(trend, run), ["day"]) == rows(kpis.feed_kpis_yesterday(feed, run), ["day"])
