@@ -4,6 +4,7 @@ from feedpulse.functions.columns import (
     as_date,
     day_after,
     day_range,
+    days_of,
     event_day,
     flag,
     format_ratio,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DateLike = dt.date | str
@@ -54,6 +54,20 @@ def within_days(first_day: DateLike, last_day: DateLike, column: str = "time") -
     return (c >= _ts(first)) & (c < _ts(last + dt.timedelta(days=1)))
 
 
+def days_of(df: DataFrame, first_day: DateLike, last_day: DateLike | None = None) -> DataFrame:
+    """Rows of ``df`` whose event day lies in [first_day, last_day] (one day by default).
+
+    The predicate on ``time`` reaches the Parquet scan; when ``df`` is a landed log
+    partitioned by ``event_date``, the same range on that column prunes partitions too,
+    which Spark cannot derive from the ``time`` predicate by itself.
+    """
+    last = first_day if last_day is None else last_day
+    selected = df.where(within_days(first_day, last))
+    if "event_date" in df.columns:
+        selected = selected.where(F.col("event_date").between(F.lit(as_date(first_day)), F.lit(as_date(last))))
+    return selected
+
+
 def on_day(day: DateLike, column: str = "time") -> Column:
     """Events of one calendar day."""
     return within_days(day, day, column)

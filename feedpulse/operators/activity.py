@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import (
+    days_of,
     DateLike,
     event_day,
     likes,
-    on_day,
     views,
-    within_days,
     yesterday,
 )
 from feedpulse.schemas import MEASURES, REPORT_DIMENSIONS
@@ -124,7 +123,7 @@ def activity_by_day(
 def user_feed_activity(feed: DataFrame, run_date: DateLike) -> DataFrame:
     """Likes and views on D per user and attribute tuple."""
     day = yesterday(run_date)
-    return feed_activity_by_day(feed.where(on_day(day))).select(
+    return feed_activity_by_day(days_of(feed, day)).select(
         *_keys(BASE_ATTRIBUTES), "likes", "views"
     )
 
@@ -132,25 +131,25 @@ def user_feed_activity(feed: DataFrame, run_date: DateLike) -> DataFrame:
 def user_messages_sent(messages: DataFrame, run_date: DateLike) -> DataFrame:
     """Messages sent and distinct receivers on D per sender tuple."""
     day = yesterday(run_date)
-    return messages_sent_by_day(messages.where(on_day(day)))
+    return messages_sent_by_day(days_of(messages, day))
 
 
 def user_messages_received(messages: DataFrame, run_date: DateLike) -> DataFrame:
     """Messages received and distinct senders on D per receiver (known account or not)."""
     day = yesterday(run_date)
-    return messages_received_by_day(messages.where(on_day(day)))
+    return messages_received_by_day(days_of(messages, day))
 
 
 def user_message_activity(messages: DataFrame, run_date: DateLike) -> DataFrame:
     """Messenger activity on D of users who both sent and received that day."""
     day = yesterday(run_date)
-    return message_activity_by_day(messages.where(on_day(day)))
+    return message_activity_by_day(days_of(messages, day))
 
 
 def user_activity(feed: DataFrame, messages: DataFrame, run_date: DateLike) -> DataFrame:
     """One row per user tuple active on D, feed and messenger counters side by side."""
     day = yesterday(run_date)
-    return activity_by_day(feed.where(on_day(day)), messages.where(on_day(day)))
+    return activity_by_day(days_of(feed, day), days_of(messages, day))
 
 
 def user_activity_complete(
@@ -161,8 +160,8 @@ def user_activity_complete(
     Unlike ``activity_by_day`` nobody is dropped: a user who only sent, only received or
     only used the feed still gets a row, with zeros for the rest.
     """
-    f = feed.where(within_days(first_day, last_day))
-    m = messages.where(within_days(first_day, last_day))
+    f = days_of(feed, first_day, last_day)
+    m = days_of(messages, first_day, last_day)
     zero = F.lit(0).cast("long")
     feed_side = (
         f.groupBy(event_day("time").alias("day"), "user_id")

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedpulse.functions.columns import (
+    days_of,
     DateLike,
     as_date,
     event_day,
     likes,
-    on_day,
     ratio,
     views,
-    within_days,
     yesterday,
 )
 from feedpulse.schemas import REPORT_DIMENSIONS
@@ -74,7 +73,7 @@ def feed_kpis_yesterday(feed: DataFrame, run_date: DateLike) -> DataFrame:
     """Exactly one row for D, zero counts and a NULL CTR when D has no feed rows."""
     day = yesterday(run_date)
     return (
-        feed.where(on_day(day))
+        days_of(feed, day)
         .agg(*_feed_aggs())
         .select(
             F.lit(day).alias("day"),
@@ -104,7 +103,7 @@ def yesterday_from_trend(trend: DataFrame, run_date: DateLike) -> DataFrame:
 
 def feed_kpis_trend(feed: DataFrame, run_date: DateLike, days: int = DEFAULT_DAYS) -> DataFrame:
     first, last = trailing_window(run_date, days)
-    return daily_feed_kpis(feed.where(within_days(first, last))).select(
+    return daily_feed_kpis(days_of(feed, first, last)).select(
         "day", "dau", "likes", "views", "ctr"
     )
 
@@ -114,7 +113,7 @@ def feed_engagement_trend(
 ) -> DataFrame:
     first, last = trailing_window(run_date, days)
     return (
-        feed.where(within_days(first, last))
+        days_of(feed, first, last)
         .groupBy(event_day("time").alias("day"))
         .agg(*_feed_aggs("users"))
         .select(
@@ -133,7 +132,7 @@ def messenger_kpis_trend(
     messages: DataFrame, run_date: DateLike, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     first, last = trailing_window(run_date, days)
-    return daily_messenger_kpis(messages.where(within_days(first, last)))
+    return daily_messenger_kpis(days_of(messages, first, last))
 
 
 def app_kpis_trend(
@@ -235,7 +234,7 @@ def feed_kpis_by_dimension(
     """Trailing-window feed KPIs per day and dimension value; a user on two devices counts
     under both values."""
     first, last = trailing_window(run_date, days)
-    return _by_dimension(feed.where(within_days(first, last)), _feed_aggs(), dimensions).select(
+    return _by_dimension(days_of(feed, first, last), _feed_aggs(), dimensions).select(
         "day", "dimension", "dimension_value", "dau", "likes", "views",
         ratio("likes", "views").alias("ctr"),
     )
@@ -247,7 +246,7 @@ def messenger_kpis_by_dimension(
     """Trailing-window messenger KPIs per day and sender dimension value."""
     first, last = trailing_window(run_date, days)
     aggs = [F.count_distinct("user_id").alias("sender_users"), F.count(F.lit(1)).alias("messages")]
-    return _by_dimension(messages.where(within_days(first, last)), aggs, dimensions).select(
+    return _by_dimension(days_of(messages, first, last), aggs, dimensions).select(
         "day", "dimension", "dimension_value", "sender_users", "messages",
         ratio("messages", "sender_users").alias("messages_per_user"),
     )
@@ -269,8 +268,8 @@ def headline_metrics(
 
     Empty days have zero counts and a NULL CTR.
     """
-    f = daily_feed_kpis(feed.where(within_days(first_day, last_day)))
-    m = daily_messenger_kpis(messages.where(within_days(first_day, last_day)))
+    f = daily_feed_kpis(days_of(feed, first_day, last_day))
+    m = daily_messenger_kpis(days_of(messages, first_day, last_day))
     days = calendar(feed.sparkSession, first_day, last_day)
     wide = days.join(f, "day", "left").join(m, "day", "left").select(
         "day",
@@ -344,7 +343,7 @@ def exp_group_feed_kpis(feed: DataFrame, run_date: DateLike, days: int = DEFAULT
     of per-user CTR over users who viewed - the inputs of an A/B comparison."""
     first, last = trailing_window(run_date, days)
     per_user = (
-        feed.where(within_days(first, last))
+        days_of(feed, first, last)
         .groupBy(event_day("time").alias("day"), "exp_group", "user_id")
         .agg(likes().alias("likes"), views().alias("views"))
         .withColumn("_ctr", ratio("likes", "views"))

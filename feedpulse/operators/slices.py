@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import (
+    days_of,
     DateLike,
     event_day,
     is_like,
     is_view,
-    on_day,
-    within_days,
     yesterday,
 )
 from feedpulse.operators.activity import (
@@ -97,7 +96,7 @@ def dimension_report_by_day(
 def slice_by(feed: DataFrame, messages: DataFrame, run_date: DateLike, dimension: str) -> DataFrame:
     """One dimension of the report for D."""
     day = yesterday(run_date)
-    return dimension_report_by_day(feed.where(on_day(day)), messages.where(on_day(day)), [dimension])
+    return dimension_report_by_day(days_of(feed, day), days_of(messages, day), [dimension])
 
 
 def slice_by_gender(feed: DataFrame, messages: DataFrame, run_date: DateLike) -> DataFrame:
@@ -121,7 +120,7 @@ def dimension_report(
     """The nightly report for D: gender, age and os slices stacked, no totals."""
     day = yesterday(run_date)
     return dimension_report_by_day(
-        feed.where(on_day(day)), messages.where(on_day(day)), dimensions
+        days_of(feed, day), days_of(messages, day), dimensions
     )
 
 
@@ -131,8 +130,8 @@ def dimension_report_range(
     """The nightly report of every day in [first_day, last_day] in one pass; days never mix
     because event_date is part of every key, the sent/received match included."""
     return dimension_report_by_day(
-        feed.where(within_days(first_day, last_day)),
-        messages.where(within_days(first_day, last_day)),
+        days_of(feed, first_day, last_day),
+        days_of(messages, first_day, last_day),
     )
 
 
@@ -145,7 +144,7 @@ def dimension_report_extended(
     """The report over all seven attributes: the per-user tuple holds all of them."""
     day = yesterday(run_date)
     return dimension_report_by_day(
-        feed.where(on_day(day)), messages.where(on_day(day)), dimensions, ATTRIBUTES
+        days_of(feed, day), days_of(messages, day), dimensions, ATTRIBUTES
     )
 
 
@@ -157,7 +156,7 @@ def crossed_dimension_cube(feed: DataFrame, messages: DataFrame, run_date: DateL
     """
     day = yesterday(run_date)
     dims = list(REPORT_DIMENSIONS)
-    rows = activity_rows(feed.where(on_day(day)), messages.where(on_day(day)))
+    rows = activity_rows(days_of(feed, day), days_of(messages, day))
     sets = [["event_date", *s] for n in range(len(dims) + 1) for s in combinations(dims, n)]
     grouped = rows.groupingSets(sets, "event_date", *dims).agg(
         *_sums(), *[F.grouping(d).alias(f"_g_{d}") for d in dims]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.functions.columns import DateLike, as_date, event_day, ratio, within_days
+from feedpulse.functions.columns import DateLike, as_date, days_of, event_day, ratio
 from feedpulse.operators.kpis import calendar
 from feedpulse.schemas import ATTRIBUTES
 
@@ -108,7 +108,7 @@ def rolling_active_users(
     first, last = as_date(first_day), as_date(last_day)
     lo = first - dt.timedelta(days=29)
     days = active_user_days(
-        feed.where(within_days(lo, last)), messages.where(within_days(lo, last))
+        days_of(feed, lo, last), days_of(messages, lo, last)
     )
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
 

@@ -7,6 +7,7 @@ from feedpulse.sources.logs import (
     read_users,
     table_path,
 )
+from feedpulse.sources.sql import append_jdbc, sql_source
 from feedpulse.sources.report_table import (
     ensure_report_table,
     read_report_table,
@@ -15,6 +16,8 @@ from feedpulse.sources.report_table import (
 )
 
 __all__ = [
+    "append_jdbc",
+    "sql_source",
     "ensure_report_table",
     "read_feed_actions",
     "read_message_actions",

@@ -11,8 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedpulse.schemas import FEED_SCHEMA, POSTS_SCHEMA, USERS_SCHEMA, message_schema
 
@@ -76,12 +74,3 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POSTS_SCHEMA).parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when Spark can list ``path`` (works for any Hadoop file system)."""
-    try:
-        spark.read.format("binaryFile").load(path).select(F.lit(1)).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False

@@ -8,7 +8,6 @@ checkpoint folder, waits for it, and returns the sink read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedpulse.schemas import FEED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 from feedpulse.sources.logs import table_path

@@ -76,3 +76,21 @@ def test_top_posts_limits_each_day_before_the_shuffle(logs):
     feed, _ = logs
     text = plan(posts.top_posts_daily(feed))
     assert "WindowGroupLimit" in text
+
+
+def test_landed_log_prunes_partitions_and_gives_same_report(spark, logs, tmp_path):
+    from feedpulse.plans import jobs
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    feed_target, msg_target = str(tmp_path / "feed"), str(tmp_path / "msg")
+    jobs.feed_actions_ingest(spark, table_path(d, "feed_actions"), feed_target)
+    jobs.message_actions_ingest(spark, table_path(d, "message_actions"), msg_target)
+    landed_feed = read_feed_actions(spark, feed_target)
+    landed_msgs = read_message_actions(spark, msg_target)
+    assert "event_date" in landed_feed.columns
+    report = slices.dimension_report(landed_feed, landed_msgs, RUN)
+    text = formatted(report)
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", text)
+    assert filters and all("event_date" in f for f in filters)
+    expected = slices.dimension_report(*logs, RUN)
+    assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
