@@ -37,54 +37,65 @@ def _keys(attributes: Sequence[str]) -> list[str]:
     return ["event_date", "user_id", *attributes]
 
 
+def with_event_date(df: DataFrame) -> DataFrame:
+    """``df`` with its event day as ``event_date`` (kept when already present, as in a
+    landed log, where it is the date part of ``time`` by construction)."""
+    return df if "event_date" in df.columns else df.withColumn("event_date", event_day("time"))
+
+
+def _count(weight: str | None):
+    """Row count, or the sum of a count column for pre-aggregated rows."""
+    return F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
+
+
 def feed_activity_by_day(feed: DataFrame, attributes: Sequence[str] = BASE_ATTRIBUTES) -> DataFrame:
     """Likes and views per (event_date, user_id, attributes); a tuple with only other
     actions still gets a row of zeros."""
     return (
-        feed.withColumn("event_date", event_day("time"))
+        with_event_date(feed)
         .groupBy(*_keys(attributes))
         .agg(likes().alias("likes"), views().alias("views"))
     )
 
 
 def messages_sent_by_day(
-    messages: DataFrame, attributes: Sequence[str] = BASE_ATTRIBUTES
+    messages: DataFrame, attributes: Sequence[str] = BASE_ATTRIBUTES, weight: str | None = None
 ) -> DataFrame:
     """Messages sent (every row, NULL receivers and self-messages included) and distinct
-    non-NULL receivers per sender tuple and day."""
+    non-NULL receivers per sender tuple and day. With ``weight``, each row stands for that
+    many messages (rows already counted per sender tuple and receiver)."""
     return (
-        messages.withColumn("event_date", event_day("time"))
+        with_event_date(messages)
         .groupBy(*_keys(attributes))
         .agg(
-            F.count(F.lit(1)).alias("messages_sent"),
+            _count(weight).alias("messages_sent"),
             F.count_distinct("receiver_id").alias("users_sent"),
         )
     )
 
 
-def messages_received_by_day(messages: DataFrame) -> DataFrame:
+def messages_received_by_day(messages: DataFrame, weight: str | None = None) -> DataFrame:
     """Messages received and distinct senders per receiver and day.
 
     A very popular receiver is a hot key, but Spark plans the distinct count as a first
     aggregation on (day, receiver, sender), which spreads it before the final one.
     """
     return (
-        messages.where(F.col("receiver_id").isNotNull())
-        .withColumn("event_date", event_day("time"))
+        with_event_date(messages.where(F.col("receiver_id").isNotNull()))
         .groupBy("event_date", F.col("receiver_id").alias("user_id"))
         .agg(
-            F.count(F.lit(1)).alias("messages_received"),
+            _count(weight).alias("messages_received"),
             F.count_distinct("user_id").alias("users_received"),
         )
     )
 
 
 def message_activity_by_day(
-    messages: DataFrame, attributes: Sequence[str] = BASE_ATTRIBUTES
+    messages: DataFrame, attributes: Sequence[str] = BASE_ATTRIBUTES, weight: str | None = None
 ) -> DataFrame:
     """Sent counts matched with received counts of the same user and day (inner match)."""
-    sent = messages_sent_by_day(messages, attributes)
-    received = messages_received_by_day(messages)
+    sent = messages_sent_by_day(messages, attributes, weight)
+    received = messages_received_by_day(messages, weight)
     return sent.join(received, ["event_date", "user_id"], "inner").select(
         *_keys(attributes), "messages_received", "messages_sent", "users_received", "users_sent"
     )

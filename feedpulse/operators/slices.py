@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import (
     days_of,
     DateLike,
-    event_day,
     is_like,
     is_view,
     yesterday,
@@ -31,6 +30,7 @@ from feedpulse.operators.activity import (
     YESTERDAY_SQL,
     activity_sql,
     message_activity_by_day,
+    with_event_date,
 )
 from feedpulse.schemas import ATTRIBUTES, MEASURES, REPORT_COLUMNS, REPORT_DIMENSIONS
 
@@ -50,14 +50,29 @@ def activity_rows(
     activity table would.
     """
     attrs = list(attributes)
-    zero = F.lit(0).cast("long")
-    feed_side = (
-        feed.withColumn("event_date", event_day("time"))
-        .groupBy("event_date", *attrs)
+    return rows_from_parts(feed_counts(feed, attrs), message_activity_by_day(messages, attrs), attrs)
+
+
+def feed_counts(feed: DataFrame, attributes: Sequence[str] = REPORT_DIMENSIONS) -> DataFrame:
+    """Views and likes per (event_date, attributes): sums that can be added up again."""
+    return (
+        with_event_date(feed)
+        .groupBy("event_date", *attributes)
         .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
-        .select("event_date", *attrs, "views", "likes", *[zero.alias(m) for m in MEASURES[2:]])
     )
-    message_side = message_activity_by_day(messages, attrs).select(
+
+
+def rows_from_parts(
+    feed_part: DataFrame, message_activity: DataFrame, attributes: Sequence[str] = REPORT_DIMENSIONS
+) -> DataFrame:
+    """Union of feed counts per attribute tuple and per-user messenger activity, with
+    zeros for the other side's measures."""
+    attrs = list(attributes)
+    zero = F.lit(0).cast("long")
+    feed_side = feed_part.select(
+        "event_date", *attrs, "views", "likes", *[zero.alias(m) for m in MEASURES[2:]]
+    )
+    message_side = message_activity.select(
         "event_date", *attrs, zero.alias("views"), zero.alias("likes"), *MEASURES[2:]
     )
     return feed_side.unionByName(message_side)
