@@ -338,6 +338,33 @@ def kpi_anomaly_flags(
     )
 
 
+def weekly_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per ISO week (starting Monday) of either log: distinct feed users and senders over
+    the week - not summed daily counts - with likes, views, CTR and messages."""
+    week = F.to_date(F.date_trunc("week", F.col("time"))).alias("week_start")
+    zero = F.lit(0).cast("long")
+    feed_side = feed.groupBy(week).agg(*_feed_aggs("feed_users")).select(
+        "week_start", "feed_users", "likes", "views", zero.alias("sender_users"), zero.alias("messages")
+    )
+    message_side = messages.groupBy(week).agg(
+        zero.alias("feed_users"),
+        zero.alias("likes"),
+        zero.alias("views"),
+        F.count_distinct("user_id").alias("sender_users"),
+        F.count(F.lit(1)).alias("messages"),
+    )
+    cols = ("feed_users", "likes", "views", "sender_users", "messages")
+    return (
+        feed_side.unionByName(message_side)
+        .groupBy("week_start")
+        .agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+        .select(
+            "week_start", "feed_users", "likes", "views", ratio("likes", "views").alias("ctr"),
+            "sender_users", "messages",
+        )
+    )
+
+
 def exp_group_feed_kpis(feed: DataFrame, run_date: DateLike, days: int = DEFAULT_DAYS) -> DataFrame:
     """Trailing-window feed KPIs per day and experiment bucket, with the mean and variance
     of per-user CTR over users who viewed - the inputs of an A/B comparison."""
@@ -513,3 +540,17 @@ SELECT day, exp_group, count(*) AS dau, CAST(sum(likes) AS BIGINT) AS likes,
        CAST(sum(likes) AS DOUBLE) / nullif(sum(views), 0) AS ctr
 FROM u GROUP BY 1, 2
 """
+
+WEEKLY_KPIS_SQL = f"""
+WITH f AS (SELECT CAST(date_trunc('week', time) AS DATE) AS week_start,
+                  count(DISTINCT user_id) AS feed_users, {_LIKES} AS likes, {_VIEWS} AS views
+           FROM feed_actions GROUP BY 1),
+m AS (SELECT CAST(date_trunc('week', time) AS DATE) AS week_start,
+             count(DISTINCT user_id) AS sender_users, count(*) AS messages
+      FROM message_actions GROUP BY 1)
+SELECT coalesce(f.week_start, m.week_start) AS week_start,
+       coalesce(feed_users, 0) AS feed_users, coalesce(likes, 0) AS likes,
+       coalesce(views, 0) AS views, CAST(likes AS DOUBLE) / nullif(views, 0) AS ctr,
+       coalesce(sender_users, 0) AS sender_users, coalesce(messages, 0) AS messages
+FROM f FULL OUTER JOIN m ON f.week_start = m.week_start
+"""

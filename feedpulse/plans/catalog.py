@@ -260,6 +260,10 @@ def kpi_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_anomaly_flags(_feed(spark, data_dir), _messages(spark, data_dir), first, last)
 
 
+def weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.weekly_kpis(_feed(spark, data_dir), _messages(spark, data_dir))
+
+
 def exp_group_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.exp_group_feed_kpis(_feed(spark, data_dir), run_date(spark, data_dir))
 

@@ -44,6 +44,7 @@ CASES = {
     "kpi_period_change": kpis.KPI_PERIOD_CHANGE_SQL,
     "kpi_anomaly_flags": kpis.KPI_ANOMALY_FLAGS_SQL,
     "exp_group_feed_kpis": kpis.EXP_GROUP_FEED_KPIS_SQL,
+    "weekly_kpis": kpis.WEEKLY_KPIS_SQL,
     "feed_digest": reports.FEED_DIGEST_SQL,
     "app_digest": reports.APP_DIGEST_SQL,
     "feed_chart_series": reports.FEED_CHART_SERIES_SQL,
