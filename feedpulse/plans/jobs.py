@@ -50,9 +50,10 @@ def daily_dimension_load(
     day = yesterday(run_date)
     feed = read_feed_actions(spark, feed_path)
     messages = read_message_actions(spark, messages_path)
-    ensure_report_table(spark, target)
-    # A day's report is a few hundred rows: one file per day.
+    # A day's report is a few hundred rows: one file per day. Writing creates the table;
+    # an empty day still leaves an (empty) table behind.
     write_partitions(dimension_report(feed, messages, run_date).repartition("event_date"), target, mode)
+    ensure_report_table(spark, target)
     return read_report_table(spark, target).where(F.col("event_date") == F.lit(day))
 
 
@@ -223,7 +224,11 @@ def user_dimension_merge_job(
 ) -> DataFrame:
     """Upsert the user table with the latest attributes seen in the logs and write the
     merged table to ``target``. Merging is a pure function of the user table and the logs,
-    so rerunning it writes the same table."""
+    so rerunning it writes the same table, and merging the result again changes nothing.
+    Spark cannot overwrite a table it is reading, so ``target`` is a new location (for
+    example the next version folder of the user table)."""
+    if target.rstrip("/") == users_path.rstrip("/"):
+        raise ValueError("write the merged user table to a new location, not over its input")
     merged = user_dimension_merge(
         read_users(spark, users_path),
         read_feed_actions(spark, feed_path),
