@@ -125,7 +125,7 @@ def message_reply_latency(
         .orderBy("_t")
         .rangeBetween(1, Window.unboundedFollowing)
     )
-    rows = rows.withColumn("_next_up", F.min(F.when(F.col("_up"), F.col("time"))).over(after)).withColumn(
+    nexts = rows.withColumn("_next_up", F.min(F.when(F.col("_up"), F.col("time"))).over(after)).withColumn(
         "_next_down", F.min(F.when(~F.col("_up"), F.col("time"))).over(after)
     )
     # First message of each direction in any later bucket of the pair.
@@ -141,7 +141,7 @@ def message_reply_latency(
         F.min("_first_up").over(later).alias("_later_up"),
         F.min("_first_down").over(later).alias("_later_down"),
     )
-    judged = rows.join(ahead, ["_lo", "_hi", "_bucket"], "left")
+    judged = nexts.join(ahead, ["_lo", "_hi", "_bucket"], "left")
     in_bucket = F.when(F.col("_up"), F.col("_next_down")).otherwise(F.col("_next_up"))
     later_reply = F.when(F.col("_up"), F.col("_later_down")).otherwise(F.col("_later_up"))
     reply = F.coalesce(in_bucket, later_reply)
