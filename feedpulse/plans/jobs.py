@@ -186,12 +186,8 @@ def _validate(tagged: DataFrame, out_dir: str) -> DataFrame:
     ``status=quarantined`` of ``out_dir``; returns the quarantined rows read back."""
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     columns = tagged.columns
-    (
-        tagged.withColumn("status", status)
-        .write.mode("overwrite")
-        .partitionBy("status")
-        .parquet(out_dir)
-    )
+    # Replaces only the status partitions it writes, so a rerun leaves one copy.
+    write_partitions(tagged.withColumn("status", status), out_dir, "overwrite", "status")
     spark = tagged.sparkSession
     schema = T.StructType([*tagged.schema.fields, T.StructField("status", T.StringType())])
     return (
@@ -225,16 +221,15 @@ def user_dimension_merge_job(
     """Upsert the user table with the latest attributes seen in the logs and write the
     merged table to ``target``. Merging is a pure function of the user table and the logs,
     so rerunning it writes the same table, and merging the result again changes nothing.
-    Spark cannot overwrite a table it is reading, so ``target`` is a new location (for
-    example the next version folder of the user table)."""
-    if target.rstrip("/") == users_path.rstrip("/"):
-        raise ValueError("write the merged user table to a new location, not over its input")
+    ``target`` must be a new location (for example the next version folder of the user
+    table): Spark cannot overwrite a table it is reading, and existing data is never
+    replaced."""
     merged = user_dimension_merge(
         read_users(spark, users_path),
         read_feed_actions(spark, feed_path),
         read_message_actions(spark, messages_path),
     )
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.schema(merged.schema).parquet(target)
 
 

@@ -125,3 +125,20 @@ def test_user_merge_rerun_is_idempotent(spark, small, tmp_path):
     assert sorted_rows(first) == sorted_rows(second)
     assert first.select("user_id").distinct().count() == first.count()
     assert first.count() >= read_users(spark, users_path).count()
+
+
+def test_validation_rerun_keeps_one_copy(spark, small, tmp_path):
+    feed_path, _ = paths(small)
+    out = str(tmp_path / "checked")
+    first = jobs.feed_actions_validate(spark, feed_path, out).count()
+    jobs.feed_actions_validate(spark, feed_path, out)
+    assert spark.read.parquet(out).count() == read_feed_actions(spark, feed_path).count()
+    assert spark.read.parquet(out).where(F.col("status") == "quarantined").count() == first
+
+
+def test_user_merge_never_writes_over_existing_data(spark, small, tmp_path):
+    feed_path, msg_path = paths(small)
+    target = str(tmp_path / "u")
+    jobs.user_dimension_merge_job(spark, table_path(small, "users"), feed_path, msg_path, target)
+    with pytest.raises(Exception):
+        jobs.user_dimension_merge_job(spark, table_path(small, "users"), feed_path, msg_path, target)
