@@ -22,7 +22,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _estimate(column) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, LG_CONFIG_K)).cast("long")
+    """The sketch's estimate, rounded to the nearest count."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(column, LG_CONFIG_K))).cast("long")
 
 
 def feed_dau_approx(feed: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def feed_dau_sketches(feed: DataFrame) -> DataFrame:
 
 def distinct_users_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated distinct users over all days of a table of daily sketches."""
-    return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("long").alias("users_estimate"))
+    estimate = F.round(F.hll_sketch_estimate(F.hll_union_agg("users_sketch"))).cast("long")
+    return sketches.agg(estimate.alias("users_estimate"))
 
 
 def messenger_dau_approx(messages: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def feed_users_sketch_rollup(feed: DataFrame) -> DataFrame:
 
     def roll(period: str, start: F.Column) -> DataFrame:
         return daily.groupBy(start.alias("period_start")).agg(
-            F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("long").alias("users_estimate"),
+            F.round(F.hll_sketch_estimate(F.hll_union_agg("users_sketch"))).cast("long").alias("users_estimate"),
             F.count(F.lit(1)).alias("days"),
         ).select(F.lit(period).alias("period"), "period_start", "users_estimate", "days")
 

@@ -12,7 +12,7 @@ from feedpulse.operators import sketches
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, table_path
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def logs(spark, request):
     import os
 
