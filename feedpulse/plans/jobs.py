@@ -29,6 +29,7 @@ from feedpulse.sources.logs import (
 )
 from feedpulse.sources.report_table import (
     ensure_report_table,
+    is_table_name,
     read_report_table,
     write_partitions,
 )
@@ -44,16 +45,22 @@ def daily_dimension_load(
 ) -> DataFrame:
     """The nightly ETL: D's dimension report written into the report table.
 
-    Creates the table if absent, replaces only D's partition (or appends with
-    ``mode="append"``), and returns the table's rows for D after the run.
+    ``target`` is a storage path or a catalog table name. Creates the table if absent,
+    replaces only D's partition (or appends with ``mode="append"``), and returns the
+    table's rows for D after the run.
     """
     day = yesterday(run_date)
     feed = read_feed_actions(spark, feed_path)
     messages = read_message_actions(spark, messages_path)
-    # A day's report is a few hundred rows: one file per day. Writing creates the table;
-    # an empty day still leaves an (empty) table behind.
+    # A catalog table must exist before an insert; a path is created by the write itself,
+    # and created empty afterwards when the day has no rows.
+    table = is_table_name(target)
+    if table:
+        ensure_report_table(spark, target)
+    # A day's report is a few hundred rows: one file per day.
     write_partitions(dimension_report(feed, messages, run_date).repartition("event_date"), target, mode)
-    ensure_report_table(spark, target)
+    if not table:
+        ensure_report_table(spark, target)
     return read_report_table(spark, target).where(F.col("event_date") == F.lit(day))
 
 

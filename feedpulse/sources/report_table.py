@@ -1,10 +1,12 @@
-"""The report table: Parquet partitioned by ``event_date``, with safe reruns.
-
-A daily job replaces only the partitions of the days it computed (dynamic partition
-overwrite), so a rerun or a retry after a failed write leaves exactly one copy of its days
-and never touches other days. ``mode="append"`` keeps the plain-insert behaviour, where a
-rerun adds a second copy. Spark's commit protocol makes each write all-or-nothing, and
-tasks lost with an executor are simply rerun.
+"""The report table: partitioned by ``event_date``, with safe reruns.
+
+A target is either a storage path (Parquet files) or the name of a catalog table; a name
+has no ``/`` or ``:`` in it (``db.report`` or ``report``). A daily job replaces only the
+partitions of the days it computed (dynamic partition overwrite), so a rerun or a retry
+after a failed write leaves exactly one copy of its days and never touches other days.
+``mode="append"`` keeps the plain-insert behaviour, where a rerun adds a second copy.
+Spark's commit protocol makes each write all-or-nothing, and tasks lost with an executor
+are simply rerun.
 """
 
 from __future__ import annotations
@@ -19,42 +21,84 @@ from feedpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 WRITE_MODES = ("overwrite", "append")
 
 
-def ensure_report_table(spark: SparkSession, path: str) -> None:
-    """Create the nine-column report table at ``path`` if it does not exist yet."""
+def is_table_name(target: str) -> bool:
+    """A catalog table name rather than a storage path."""
+    return "/" not in target and ":" not in target
+
+
+def ensure_report_table(spark: SparkSession, target: str) -> None:
+    """Create the nine-column report table at ``target`` if it does not exist yet."""
+    if is_table_name(target):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in REPORT_SCHEMA.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
+            "USING parquet PARTITIONED BY (event_date)",
+            args={"name": target},
+        )
+        return
     try:
-        spark.read.schema(REPORT_SCHEMA).parquet(path).limit(0).collect()
+        spark.read.schema(REPORT_SCHEMA).parquet(target).limit(0).collect()
     except AnalysisException:
         (
             spark.createDataFrame([], REPORT_SCHEMA)
             .write.mode("append")
             .partitionBy("event_date")
-            .parquet(path)
+            .parquet(target)
         )
 
 
-def read_report_table(spark: SparkSession, path: str) -> DataFrame:
+def read_report_table(spark: SparkSession, target: str) -> DataFrame:
     """The report table with its declared schema and column order."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
+    if is_table_name(target):
+        spark.catalog.refreshTable(target)
+        return spark.table(target).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(target).select(*REPORT_COLUMNS)
 
 
 def write_partitions(
     df: DataFrame,
-    path: str,
+    target: str,
     mode: str = "overwrite",
     partition_column: str = "event_date",
 ) -> None:
-    """Write ``df`` partitioned by ``partition_column``.
+    """Write ``df`` partitioned by ``partition_column`` to a path or an existing table.
 
-    ``overwrite`` replaces only the partitions present in ``df``; ``append`` adds files.
+    ``overwrite`` replaces only the partitions present in ``df``; ``append`` adds rows.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    if is_table_name(target):
+        _insert_into_table(df, target, overwrite=(mode == "overwrite"))
+        return
     writer = df.write.partitionBy(partition_column)
     if mode == "overwrite":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
-    writer.parquet(path)
+    writer.parquet(target)
+
+
+OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+
+
+def _insert_into_table(df: DataFrame, table: str, overwrite: bool) -> None:
+    """Insert into a catalog table, replacing only the partitions present in ``df``.
+
+    A table insert takes its overwrite mode from the session, not from write options, so
+    the setting is switched to dynamic for this one insert and then restored.
+    """
+    spark = df.sparkSession
+    # insertInto matches columns by position: follow the table's own order.
+    ordered = df.select(*spark.table(table).columns)
+    previous = spark.conf.get(OVERWRITE_MODE_SETTING, None)
+    spark.conf.set(OVERWRITE_MODE_SETTING, "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=overwrite)
+    finally:
+        if previous is None:
+            spark.conf.unset(OVERWRITE_MODE_SETTING)
+        else:
+            spark.conf.set(OVERWRITE_MODE_SETTING, previous)
 
 
 def shared_dir(spark: SparkSession) -> str:

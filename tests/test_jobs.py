@@ -142,3 +142,19 @@ def test_user_merge_never_writes_over_existing_data(spark, small, tmp_path):
     jobs.user_dimension_merge_job(spark, table_path(small, "users"), feed_path, msg_path, target)
     with pytest.raises(Exception):
         jobs.user_dimension_merge_job(spark, table_path(small, "users"), feed_path, msg_path, target)
+
+
+def test_daily_load_into_a_catalog_table(spark, small):
+    feed_path, msg_path = paths(small)
+    name = "feedpulse_report_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    first = sorted_rows(jobs.daily_dimension_load(spark, feed_path, msg_path, RUN, name))
+    jobs.daily_dimension_load(spark, feed_path, msg_path, dt.date(2024, 2, 11), name)
+    again = sorted_rows(jobs.daily_dimension_load(spark, feed_path, msg_path, RUN, name))
+    assert first == again and len(first) > 0
+    assert spark.table(name).select("event_date").distinct().count() == 2
+    expected = slices.dimension_report(read_feed_actions(spark, feed_path), read_message_actions(spark, msg_path), RUN)
+    assert first == sorted_rows(expected)
+    doubled = jobs.daily_dimension_load(spark, feed_path, msg_path, RUN, name, mode="append")
+    assert doubled.count() == 2 * len(first)
+    spark.sql(f"DROP TABLE {name}")
