@@ -9,7 +9,7 @@ Layout:
 
 - ``schemas``    declared input and output schemas, the key and measure lists
 - ``functions``  column builders: event days, action predicates, safe ratios, rounding, text
-- ``sources``    readers for the two logs and their reference tables, the report-table sink
+- ``sources``    readers for the two logs and the user and post tables, the report-table sink
 - ``operators``  the report and analytics operators
 - ``plans``      whole jobs: the nightly load, the morning reports, resume and backfill,
                  ingest and validation, and ``(spark, data_dir)`` entry points

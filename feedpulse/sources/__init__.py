@@ -1,4 +1,4 @@
-"""Readers for the event logs and their reference tables, and the report-table sink."""
+"""Readers for the event logs and the user and post tables, and the report-table sink."""
 
 from feedpulse.sources.logs import (
     read_feed_actions,
