@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import (
-    days_of,
     DateLike,
+    days_of,
     event_day,
     likes,
     views,

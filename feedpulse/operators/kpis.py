@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedpulse.functions.columns import (
-    days_of,
     DateLike,
     as_date,
+    days_of,
     event_day,
     likes,
     ratio,
