@@ -4,7 +4,8 @@ The viral post is a hot key: a tenth of all feed rows at the test scale and poss
 more elsewhere. Counts are partially aggregated before any shuffle, and distinct counts
 are planned by Spark as a first aggregation on (key, user), which spreads the hot post
 over many tasks. Joins to the post table run on rows already reduced to one per
-(day, post, user), so the hot post never meets the join as raw events.
+(day, post, user) where the result allows it, and go through ``join_hot_keys``, which
+sends the rows of the few hottest posts to a bounded broadcast instead of one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedpulse.functions.columns import event_day, is_like, is_view, likes, ratio, views
+from feedpulse.operators.joins import join_hot_keys
 
 
 def post_daily_stats(feed: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def _per_post_user_day(feed: DataFrame) -> DataFrame:
 
 def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement received by each author over their posts (own actions included)."""
-    rows = _per_post_user_day(feed).join(posts.select("post_id", "author_id"), "post_id", "inner")
+    rows = join_hot_keys(_per_post_user_day(feed), posts.select("post_id", "author_id"), "post_id")
     return (
         rows.groupBy("day", "author_id")
         .agg(
@@ -85,7 +87,7 @@ def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
 
 def post_topic_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement per post topic (NULL is a topic of its own)."""
-    rows = _per_post_user_day(feed).join(posts.select("post_id", "topic"), "post_id", "inner")
+    rows = join_hot_keys(_per_post_user_day(feed), posts.select("post_id", "topic"), "post_id")
     return (
         rows.groupBy("day", "topic")
         .agg(
@@ -101,9 +103,7 @@ def post_topic_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
 def engagement_by_post_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Views, likes and posts by whole hours between publication and action; negative
     ages (actions logged before publication) are kept."""
-    rows = feed.select("post_id", "time", "action").join(
-        posts.select("post_id", "created_at"), "post_id", "inner"
-    )
+    rows = join_hot_keys(feed.select("post_id", "time", "action"), posts.select("post_id", "created_at"), "post_id")
     micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("time"))
     age_hours = F.floor(micros / F.lit(3_600_000_000)).cast("long")
     return (
