@@ -7,9 +7,15 @@ MapReduce and Beyond" (SoCC 2014), which converges in O(log^2 n) rounds on any g
 Each round is a pair of grouped minimums and joins on the edge list - no node's
 neighbourhood is ever collected into one task - and the edge list is checkpointed after
 each round to the shared checkpoint folder, so lineage stays short and a lost executor
-only reruns the current round. Edges stay hash-partitioned by their first node across
-rounds, so each round shuffles twice. Convergence is detected with an order-free
-fingerprint of the edge set and confirmed exactly once.
+only reruns the current round.
+
+Once a component collapses towards a star, its centre has an edge to every other member,
+so the centre is a hot key holding a whole component. No step relies on a partitioning
+kept between rounds: the per-node minimum is partially aggregated before its shuffle,
+the join of edges to those minima is an inner shuffle join that adaptive execution
+splits when one node's edges dominate a partition, and duplicate edges are dropped with a
+map-side partial aggregate keyed on both ends. Convergence is detected with an
+order-free fingerprint of the edge set and confirmed exactly once.
 
 At convergence every component is a star around its smallest node.
 """
@@ -23,14 +29,13 @@ MAX_ROUNDS = 64
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, without self-loops or repeats, hash-partitioned by u.
+    """Both directions of every edge, without self-loops or repeats.
 
-    The partitioning survives the checkpoint, so the next round's per-node minimum and its
-    join back to the edges on u need no shuffle of their own.
+    The repeats are dropped by an aggregate on (u, v), partially applied before its
+    shuffle, so a node with many edges is spread over partitions by its neighbours.
     """
     e = edges.where(F.col("u") != F.col("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.repartition("u").dropDuplicates(["u", "v"])
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
 def _signature(edges: DataFrame) -> tuple[int, int]:
@@ -60,12 +65,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def contact_edges(messages: DataFrame) -> DataFrame:
-    """Undirected contact edges (u, v), both directions, self-messages and NULLs dropped."""
-    return _undirected(
-        messages.where(F.col("receiver_id").isNotNull()).select(
-            F.col("user_id").alias("u"), F.col("receiver_id").alias("v")
+    """Undirected contact edges (u, v), both directions, self-messages and NULLs dropped.
+
+    Messages are first reduced to distinct unordered pairs, partially aggregated where
+    they are read, so repeated messages and a much-messaged account's traffic are not
+    shuffled row by row.
+    """
+    pairs = (
+        messages.where(F.col("receiver_id").isNotNull() & (F.col("user_id") != F.col("receiver_id")))
+        .select(
+            F.least("user_id", "receiver_id").alias("u"),
+            F.greatest("user_id", "receiver_id").alias("v"),
         )
+        .distinct()
     )
+    return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
 def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
