@@ -9,6 +9,7 @@ one row per user and day, never on raw events.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,33 +152,45 @@ def rolling_active_users(
     )
 
 
-def retention_cohorts(feed: DataFrame, max_n: int = 28) -> DataFrame:
+def retention_cohorts(feed: DataFrame, max_n: int = 28, by: Sequence[str] = ()) -> DataFrame:
     """Of the users first active in the feed on a day, how many came back n days later.
 
-    One row per cohort day and n in 0..max_n with cohort_day + n <= the last feed day;
-    rows with retained = 0 are kept.
+    One row per cohort day (and value of each ``by`` column) and n in 0..max_n with
+    cohort_day + n <= the last feed day; rows with retained = 0 are kept. A ``by`` column
+    is a user attribute taken from the feed rows, such as ``source``; should one user's
+    rows disagree, the smallest value is the user's. NULL is a value of its own.
     """
-    days = feed.select("user_id", event_day("time").alias("day")).distinct()
-    cohorted = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    by = list(by)
+    user_days = feed.groupBy("user_id", event_day("time").alias("day"))
+    days = user_days.agg(*[F.min(c).alias(c) for c in by]) if by else user_days.count().drop("count")
+    per_user = Window.partitionBy("user_id")
+    cohorted = days.withColumns(
+        {"cohort_day": F.min("day").over(per_user), **{c: F.min(c).over(per_user) for c in by}}
+    )
     counts = (
         cohorted.withColumn("day_n", F.datediff("day", "cohort_day"))
-        .groupBy("cohort_day", "day_n")
+        .groupBy("cohort_day", *by, "day_n")
         .agg(F.count(F.lit(1)).alias("retained"))
     )
-    cohorts = counts.groupBy("cohort_day").agg(
+    cohorts = counts.groupBy("cohort_day", *by).agg(
         F.max(F.when(F.col("day_n") == 0, F.col("retained"))).alias("cohort_size"),
         F.max(F.date_add("cohort_day", F.col("day_n"))).alias("_seen"),
     )
-    # One row per cohort day: the table is bounded by the calendar, not by the data.
+    # One row per cohort day and group: bounded by the calendar and the attribute values.
     last_day = F.max("_seen").over(Window.partitionBy(F.lit(0)))
     horizon = F.least(F.lit(max_n), F.datediff(F.col("_last"), F.col("cohort_day")))
     grid = cohorts.withColumn("_last", last_day).select(
-        "cohort_day", "cohort_size", F.explode(F.sequence(F.lit(0), horizon)).alias("day_n")
+        "cohort_day", *by, "cohort_size", F.explode(F.sequence(F.lit(0), horizon)).alias("day_n")
+    )
+    kept = counts.where(F.col("day_n") <= max_n).select(
+        *[F.col(c).alias(f"_r_{c}") for c in ("cohort_day", *by, "day_n")], "retained"
     )
+    same = [grid[c].eqNullSafe(kept[f"_r_{c}"]) for c in ("cohort_day", *by, "day_n")]
     return (
-        grid.join(counts.where(F.col("day_n") <= max_n), ["cohort_day", "day_n"], "left")
+        grid.join(kept, same, "left")
         .select(
             "cohort_day",
+            *by,
             F.col("day_n").cast("int").alias("day_n"),
             F.col("cohort_size").cast("long").alias("cohort_size"),
             F.coalesce("retained", F.lit(0)).cast("long").alias("retained"),
@@ -186,6 +199,11 @@ def retention_cohorts(feed: DataFrame, max_n: int = 28) -> DataFrame:
     )
 
 
+def retention_by_source(feed: DataFrame, max_n: int = 28) -> DataFrame:
+    """Feed retention cohorts split by how the users were acquired (``source``)."""
+    return retention_cohorts(feed, max_n, by=("source",))
+
+
 def user_attribute_conflicts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """(day, user) pairs whose feed and sent-message rows disagree on gender, age or os;
     NULL counts as one value and values are compared as stored."""
@@ -301,6 +319,21 @@ SELECT g.cohort_day, g.day_n, g.cohort_size, coalesce(r.retained, 0) AS retained
 FROM grid g LEFT JOIN r ON g.cohort_day = r.cohort_day AND g.day_n = r.day_n
 """
 
+RETENTION_BY_SOURCE_SQL = """
+WITH a AS (SELECT user_id, CAST(time AS DATE) AS day, min(source) AS source FROM feed_actions GROUP BY 1, 2),
+c AS (SELECT user_id, min(day) AS cohort_day, min(source) AS source FROM a GROUP BY 1),
+sizes AS (SELECT cohort_day, source, count(*) AS cohort_size FROM c GROUP BY 1, 2),
+grid AS (SELECT s.cohort_day, s.source, CAST(n AS INTEGER) AS day_n, s.cohort_size
+         FROM sizes s, range(0, {max_n} + 1) t(n)
+         WHERE s.cohort_day + CAST(n AS INTEGER) <= (SELECT max(day) FROM a)),
+r AS (SELECT c.cohort_day, c.source, CAST(a.day - c.cohort_day AS INTEGER) AS day_n, count(*) AS retained
+      FROM a JOIN c USING (user_id) GROUP BY 1, 2, 3)
+SELECT g.cohort_day, g.source, g.day_n, g.cohort_size, coalesce(r.retained, 0) AS retained,
+       CAST(coalesce(r.retained, 0) AS DOUBLE) / g.cohort_size AS retention
+FROM grid g LEFT JOIN r ON g.cohort_day = r.cohort_day AND g.source IS NOT DISTINCT FROM r.source
+                       AND g.day_n = r.day_n
+"""
+
 USER_ATTRIBUTE_CONFLICTS_SQL = """
 WITH r AS (SELECT user_id, time, gender, age, os FROM feed_actions
            UNION ALL SELECT user_id, time, gender, age, os FROM message_actions),

@@ -359,6 +359,10 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.retention_cohorts(_feed(spark, data_dir))
 
 
+def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.retention_by_source(_feed(spark, data_dir))
+
+
 def user_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.user_activity_segments(_feed(spark, data_dir), _messages(spark, data_dir))
 

@@ -65,6 +65,7 @@ CASES = {
     "new_users_daily": users.NEW_USERS_DAILY_SQL,
     "rolling_active_users": users.ROLLING_ACTIVE_USERS_SQL,
     "retention_cohorts": users.RETENTION_COHORTS_SQL,
+    "retention_by_source": users.RETENTION_BY_SOURCE_SQL,
     "user_attribute_conflicts": users.USER_ATTRIBUTE_CONFLICTS_SQL,
     "user_dimension_merge": users.USER_DIMENSION_MERGE_SQL,
     "orphan_receivers": messenger.ORPHAN_RECEIVERS_SQL,
