@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import (
     activity,
+    experiments,
     forecast,
     graph,
     kpis,
@@ -268,6 +269,12 @@ def exp_group_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.exp_group_feed_kpis(_feed(spark, data_dir), run_date(spark, data_dir))
 
 
+def ab_test_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket 0 as control against each of buckets 1-4, month to date."""
+    first, last = report_range(spark, data_dir)
+    return experiments.ab_test_ctr(_feed(spark, data_dir), first, last, [(0, b) for b in range(1, 5)])
+
+
 def dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.dau_forecast(_feed(spark, data_dir), _messages(spark, data_dir))
 
