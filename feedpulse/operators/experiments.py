@@ -1,21 +1,24 @@
 """A/B comparison of feed click-through rate between experiment buckets.
 
 Users carry an experiment bucket (``exp_group``). ``ab_test_ctr`` compares the CTR of a
-treatment bucket with a control bucket over a date range with Welch's t-test, in three
+treatment bucket with a control bucket over a date range with Welch's t-test, in four
 common ways:
 
 - ``user_ctr``: each user's likes / views, one unit per user who viewed;
-- ``smoothed_ctr``: (likes + a * g) / (views + a), where g is the bucket's overall CTR,
-  which pulls users with few views towards the bucket mean;
+- ``smoothed_ctr``: (likes + a * g) / (views + a), where g is the user's bucket's overall
+  CTR, which pulls users with few views towards the bucket mean;
+- ``linearized_likes``: likes - k * views with k the control bucket's overall CTR, a
+  per-user metric whose difference in means has the sign of the difference in CTR
+  (Budylin et al., WSDM 2018);
 - ``bucket_ctr``: users hashed into sub-buckets, one unit per sub-bucket with the
   sub-bucket's total likes / total views.
 
 The feed is reduced once, partially aggregated, to per-user counts, and those to sums per
-(bucket, sub-bucket): a table no larger than buckets x sub-buckets. All three methods
-are derived from these sums. The smoothed CTR depends on the bucket's CTR g, but its
-mean and variance are linear and quadratic in g, so they come from per-user sums computed
-before g is known - no per-user row is ever joined back to its bucket, which would put a
-whole bucket on one key.
+(bucket, sub-bucket): a table no larger than buckets x sub-buckets. Every method is
+derived from these sums. The smoothed and linearized metrics depend on a bucket's CTR,
+but their means and variances are linear and quadratic in it, so they come from per-user
+sums computed before it is known - no per-user row is ever joined back to its bucket,
+which would put a whole bucket on one key.
 """
 
 from __future__ import annotations
@@ -28,27 +31,31 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import DateLike, days_of, likes, views
 from feedpulse.functions.stats import two_sided_p_value
 
-METHODS = ("user_ctr", "smoothed_ctr", "bucket_ctr")
+METHODS = ("user_ctr", "smoothed_ctr", "linearized_likes", "bucket_ctr")
 DEFAULT_SMOOTHING = 5.0
 DEFAULT_SUB_BUCKETS = 50
 
+_SUMS = ("n", "sx", "sxx", "sw", "sy", "sww", "syy", "syw", "l", "v", "sll", "slv", "svv", "k", "sc", "scc")
+
 
 def _sample_variance(n: Column, total: Column, squares: Column) -> Column:
     """Sample variance from a count, a sum and a sum of squares (NULL below two units)."""
     return F.when(n > 1, F.greatest(F.lit(0.0), (squares - total * total / n) / (n - 1)))
 
 
-def experiment_moments(
+def experiment_sums(
     feed: DataFrame,
     first_day: DateLike,
     last_day: DateLike,
     smoothing: float = DEFAULT_SMOOTHING,
     sub_buckets: int = DEFAULT_SUB_BUCKETS,
 ) -> DataFrame:
-    """method, exp_group, units, mean, variance for every experiment bucket and method.
+    """One row per experiment bucket with the sums every method is derived from.
 
-    Units are users with at least one view in the range (or sub-buckets holding such
-    users); likes and views count rows whose action is exactly 'like' or 'view'.
+    Units are users with at least one view in the range; likes and views count rows whose
+    action is exactly 'like' or 'view'. n users, sums of x = l / v and x^2; of
+    w = 1 / (v + a), y = l * w and their products; of l, v, l^2, l * v and v^2; and k
+    sub-buckets with sums of their CTR c and c^2.
     """
     a = F.lit(float(smoothing))
     per_user = (
@@ -60,6 +67,7 @@ def experiment_moments(
     w = F.lit(1.0) / (F.col("v") + a)
     y = F.col("l") * w
     x = F.col("l") / F.col("v")
+    l, v = F.col("l").cast("double"), F.col("v").cast("double")
     per_sub_bucket = per_user.groupBy(
         "exp_group", F.pmod(F.xxhash64("user_id"), F.lit(sub_buckets)).alias("sub_bucket")
     ).agg(
@@ -73,40 +81,42 @@ def experiment_moments(
         F.sum(y * w).alias("syw"),
         F.sum("l").alias("l"),
         F.sum("v").alias("v"),
+        F.sum(l * l).alias("sll"),
+        F.sum(l * v).alias("slv"),
+        F.sum(v * v).alias("svv"),
     )
     c = F.col("l") / F.col("v")
-    g = per_sub_bucket.groupBy("exp_group").agg(
-        F.sum("n").alias("n"),
-        *[F.sum(k).alias(k) for k in ("sx", "sxx", "sw", "sy", "sww", "syy", "syw", "l", "v")],
+    return per_sub_bucket.groupBy("exp_group").agg(
+        *[F.sum(k).alias(k) for k in _SUMS[:13]],
         F.count(F.lit(1)).alias("k"),
         F.sum(c).alias("sc"),
         F.sum(c * c).alias("scc"),
     )
-    group_ctr = F.col("l") / F.col("v")
-    smoothed_sum = F.col("sy") + a * group_ctr * F.col("sw")
-    smoothed_squares = (
-        F.col("syy") + F.lit(2.0) * a * group_ctr * F.col("syw") + a * a * group_ctr * group_ctr * F.col("sww")
-    )
 
-    def method(name: str, n: Column, total: Column, squares: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("method"),
-            n.cast("long").alias("units"),
-            (total / n).alias("mean"),
-            _sample_variance(n, total, squares).alias("variance"),
-        )
 
-    rows = g.select(
-        "exp_group",
-        F.explode(
-            F.array(
-                method("user_ctr", F.col("n"), F.col("sx"), F.col("sxx")),
-                method("smoothed_ctr", F.col("n"), smoothed_sum, smoothed_squares),
-                method("bucket_ctr", F.col("k"), F.col("sc"), F.col("scc")),
-            )
-        ).alias("m"),
-    )
-    return rows.select("m.method", "exp_group", "m.units", "m.mean", "m.variance")
+def _method_rows(side: str, smoothing: float) -> dict[str, tuple[Column, Column, Column]]:
+    """(units, sum, sum of squares) of each method for one side of a pair ('c' or 't')."""
+    a = F.lit(float(smoothing))
+
+    def col(name: str) -> Column:
+        return F.col(f"{side}_{name}")
+
+    ctr = col("l") / col("v")
+    kappa = F.col("c_l") / F.col("c_v")
+    return {
+        "user_ctr": (col("n"), col("sx"), col("sxx")),
+        "smoothed_ctr": (
+            col("n"),
+            col("sy") + a * ctr * col("sw"),
+            col("syy") + F.lit(2.0) * a * ctr * col("syw") + a * a * ctr * ctr * col("sww"),
+        ),
+        "linearized_likes": (
+            col("n"),
+            col("l") - kappa * col("v"),
+            col("sll") - F.lit(2.0) * kappa * col("slv") + kappa * kappa * col("svv"),
+        ),
+        "bucket_ctr": (col("k"), col("sc"), col("scc")),
+    }
 
 
 def ab_test_ctr(
@@ -117,34 +127,36 @@ def ab_test_ctr(
     smoothing: float = DEFAULT_SMOOTHING,
     sub_buckets: int = DEFAULT_SUB_BUCKETS,
 ) -> DataFrame:
-    """Welch's t-test of treatment against control CTR for each (control, treatment) pair.
+    """Welch's t-test of treatment against control for each (control, treatment) pair.
 
-    One row per pair and method whose two buckets both have units. ``difference`` is
-    treatment mean minus control mean; ``t_stat``, ``dof`` and the two-sided ``p_value``
-    are NULL when a bucket has fewer than two units or both variances are 0.
+    One row per pair and method when both buckets have units. ``difference`` is treatment
+    mean minus control mean; ``t_stat``, ``dof`` and the two-sided ``p_value`` are NULL
+    when a bucket has fewer than two units or both variances are 0.
     """
     asked = feed.sparkSession.createDataFrame(
-        [(int(c), int(t), m) for c, t in pairs for m in METHODS],
-        "control_group INT, treatment_group INT, method STRING",
-    )
-    moments = experiment_moments(feed, first_day, last_day, smoothing, sub_buckets)
-    control = moments.select(
-        F.col("method").alias("_cm"),
-        F.col("exp_group").alias("_cg"),
-        F.col("units").alias("control_units"),
-        F.col("mean").alias("control_mean"),
-        F.col("variance").alias("_cv"),
+        [(int(c), int(t)) for c, t in pairs], "control_group INT, treatment_group INT"
     )
-    treatment = moments.select(
-        F.col("method").alias("_tm"),
-        F.col("exp_group").alias("_tg"),
-        F.col("units").alias("treatment_units"),
-        F.col("mean").alias("treatment_mean"),
-        F.col("variance").alias("_tv"),
-    )
-    joined = asked.join(
-        control, (asked["method"] == control["_cm"]) & (asked["control_group"] == control["_cg"])
-    ).join(treatment, (asked["method"] == treatment["_tm"]) & (asked["treatment_group"] == treatment["_tg"]))
+    sums = experiment_sums(feed, first_day, last_day, smoothing, sub_buckets)
+    control = sums.select(F.col("exp_group").alias("control_group"), *[F.col(k).alias(f"c_{k}") for k in _SUMS])
+    treatment = sums.select(F.col("exp_group").alias("treatment_group"), *[F.col(k).alias(f"t_{k}") for k in _SUMS])
+    joined = asked.join(control, "control_group").join(treatment, "treatment_group")
+    c_side, t_side = _method_rows("c", smoothing), _method_rows("t", smoothing)
+
+    def unit(name: str) -> Column:
+        (cn, cs, css), (tn, ts, tss) = c_side[name], t_side[name]
+        return F.struct(
+            F.lit(name).alias("method"),
+            cn.cast("long").alias("control_units"),
+            tn.cast("long").alias("treatment_units"),
+            (cs / cn).alias("control_mean"),
+            (ts / tn).alias("treatment_mean"),
+            _sample_variance(cn, cs, css).alias("_cv"),
+            _sample_variance(tn, ts, tss).alias("_tv"),
+        )
+
+    per_method = joined.select(
+        "control_group", "treatment_group", F.explode(F.array(*[unit(m) for m in METHODS])).alias("m")
+    ).select("control_group", "treatment_group", "m.*")
     se_c = F.col("_cv") / F.col("control_units")
     se_t = F.col("_tv") / F.col("treatment_units")
     se2 = se_c + se_t
@@ -154,7 +166,7 @@ def ab_test_ctr(
         se2 * se2
         / (se_c * se_c / (F.col("control_units") - 1) + se_t * se_t / (F.col("treatment_units") - 1)),
     )
-    tested = joined.select(
+    tested = per_method.select(
         "control_group",
         "treatment_group",
         "method",

@@ -76,13 +76,16 @@ def test_ab_test_matches_brute_force(spark):
     users = pdf.groupby(["exp_group", "user_id", "sub_bucket"])[["l", "v"]].sum().reset_index()
     users = users[users.v > 0]
 
-    def units(group: int, method: str) -> np.ndarray:
+    def units(group: int, method: str, control_group: int = 0) -> np.ndarray:
         u = users[users.exp_group == group]
         if method == "user_ctr":
             return (u.l / u.v).to_numpy()
         if method == "smoothed_ctr":
             g = u.l.sum() / u.v.sum()
             return ((u.l + smoothing * g) / (u.v + smoothing)).to_numpy()
+        if method == "linearized_likes":
+            control = users[users.exp_group == control_group]
+            return (u.l - control.l.sum() / control.v.sum() * u.v).to_numpy()
         b = u.groupby("sub_bucket")[["l", "v"]].sum()
         return (b.l / b.v).to_numpy()
 
@@ -93,8 +96,8 @@ def test_ab_test_matches_brute_force(spark):
         row = got[(0, 1, method)]
         t, dof = _welch(a, b)
         assert (row.control_units, row.treatment_units) == (len(a), len(b))
-        assert math.isclose(row.control_mean, a.mean(), rel_tol=1e-9)
-        assert math.isclose(row.treatment_mean, b.mean(), rel_tol=1e-9)
+        assert math.isclose(row.control_mean, a.mean(), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row.treatment_mean, b.mean(), rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(row.difference, b.mean() - a.mean(), rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(row.t_stat, t, rel_tol=1e-7)
         assert math.isclose(row.dof, dof, rel_tol=1e-7)
