@@ -2,11 +2,13 @@
 
 ``join_hot_keys`` joins a large table to a table with at most one row per key (posts by
 post_id, for instance). A key is *hot* when it holds at least ``1 / max_hot_keys`` of the
-large side's rows, so there can be at most ``max_hot_keys`` hot keys - a size bound that
-holds at any scale. Rows with a hot key are joined to a broadcast of just those keys' rows
-(at most ``max_hot_keys`` of them), so no task receives all rows of a hot key; all other
-rows take the ordinary shuffled join. Finding the hot keys costs one partially aggregated
-count of the key column.
+rows of a key source - the large side itself, or a narrow column of the raw log it was
+derived from - so there can be at most ``max_hot_keys`` hot keys, a bound that holds at
+any scale. Finding them costs one partially aggregated count of the key column, and the
+at most ``max_hot_keys`` values come back as a list. Rows with a hot key are joined to a
+broadcast of just those keys' rows, so no task receives all rows of a hot key; all other
+rows take the ordinary shuffled join. Any set of hot keys gives the same result, so the
+key source only decides which keys are split off.
 """
 
 from __future__ import annotations
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_HOT_KEYS = 1000
 
 
-def hot_keys(big: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding at least 1/max_hot_keys of ``big``'s rows: at most max_hot_keys rows."""
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("total")).first()["total"] or 0
+def hot_keys(source: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> list:
+    """Non-NULL values of ``key`` holding at least 1/max_hot_keys of ``source``'s rows.
+
+    At most ``max_hot_keys`` values, whatever the size of ``source``.
+    """
+    total = source.count()
     threshold = max(1, -(-total // max_hot_keys))
-    return counts.where(F.col("_n") >= F.lit(threshold)).select(key)
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.where(F.col("_n") >= F.lit(threshold)).select(key).collect()]
 
 
 def join_hot_keys(
@@ -31,13 +36,16 @@ def join_hot_keys(
     key: str,
     how: str = "inner",
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` for a ``small`` unique on ``key``, with hot keys
-    joined through a bounded broadcast. ``how`` is 'inner' or 'left'."""
+    joined through a bounded broadcast. ``how`` is 'inner' or 'left'. Hot keys are
+    counted on ``key_source`` (a DataFrame with the ``key`` column; ``big`` by default)."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = F.broadcast(hot_keys(big, key, max_hot_keys))
-    hot_small = small.join(hot, key, "left_semi")
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
-    return big_hot.join(F.broadcast(hot_small), key, how).unionByName(big_cold.join(small, key, how))
+    hot = hot_keys(big if key_source is None else key_source, key, max_hot_keys)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_rows = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+    return hot_rows.unionByName(big.where(~is_hot).join(small, key, how))

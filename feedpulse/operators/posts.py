@@ -5,7 +5,8 @@ more elsewhere. Counts are partially aggregated before any shuffle, and distinct
 are planned by Spark as a first aggregation on (key, user), which spreads the hot post
 over many tasks. Joins to the post table run on rows already reduced to one per
 (day, post, user) where the result allows it, and go through ``join_hot_keys``, which
-sends the rows of the few hottest posts to a bounded broadcast instead of one task.
+sends the rows of the few hottest posts to a bounded broadcast instead of one task; the
+hot posts are found by counting the raw log's post_id column alone.
 """
 
 from __future__ import annotations
@@ -72,7 +73,9 @@ def _per_post_user_day(feed: DataFrame) -> DataFrame:
 
 def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement received by each author over their posts (own actions included)."""
-    rows = join_hot_keys(_per_post_user_day(feed), posts.select("post_id", "author_id"), "post_id")
+    rows = join_hot_keys(
+        _per_post_user_day(feed), posts.select("post_id", "author_id"), "post_id", key_source=feed.select("post_id")
+    )
     return (
         rows.groupBy("day", "author_id")
         .agg(
@@ -87,7 +90,9 @@ def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
 
 def post_topic_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement per post topic (NULL is a topic of its own)."""
-    rows = join_hot_keys(_per_post_user_day(feed), posts.select("post_id", "topic"), "post_id")
+    rows = join_hot_keys(
+        _per_post_user_day(feed), posts.select("post_id", "topic"), "post_id", key_source=feed.select("post_id")
+    )
     return (
         rows.groupBy("day", "topic")
         .agg(

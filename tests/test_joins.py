@@ -22,7 +22,23 @@ def test_hot_key_join_equals_plain_join(spark):
 
 def test_hot_keys_are_bounded(spark):
     big = spark.range(0, 1000).select((F.col("id") % 100).alias("k"))
-    assert hot_keys(big, "k", max_hot_keys=10).count() == 0
+    assert hot_keys(big, "k", max_hot_keys=10) == []
     skewed = big.unionByName(spark.range(0, 5000).select(F.lit(7).cast("long").alias("k")))
-    assert [r["k"] for r in hot_keys(skewed, "k", max_hot_keys=10).collect()] == [7]
-    assert hot_keys(skewed, "k", max_hot_keys=1000).count() <= 1000
+    assert hot_keys(skewed, "k", max_hot_keys=10) == [7]
+    assert len(hot_keys(skewed, "k", max_hot_keys=1000)) <= 1000
+
+
+def test_hot_keys_counted_on_another_source(spark):
+    # Made-up rows: keys counted on a raw log, joined on a reduced table of it; NULL keys
+    # never match and are kept by the left join.
+    raw = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(5)).when(F.col("id") % 97 == 1, F.lit(None)).otherwise(F.col("id") % 50)
+        .cast("long").alias("k")
+    )
+    reduced = raw.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    small = spark.createDataFrame([(k, k * 10) for k in range(0, 40)], "k long, w long")
+    assert hot_keys(raw, "k", max_hot_keys=4) == [5]
+    for how in ("inner", "left"):
+        expected = sorted(map(tuple, reduced.join(small, "k", how).collect()), key=str)
+        got = join_hot_keys(reduced, small, "k", how, max_hot_keys=4, key_source=raw)
+        assert sorted(map(tuple, got.collect()), key=str) == expected
