@@ -9,7 +9,8 @@ Each user who acted in either product gets three labels from their whole history
   ``percentile_approx``, a mergeable aggregate, so no task sees all users;
 - ``liker``: true when the user's likes per view is at or above the median liker's.
 
-``segment`` joins product mix and intensity, e.g. 'both_heavy'.
+``segment`` joins product mix and intensity, e.g. 'both_heavy'. The per-user table is
+checkpointed to the shared checkpoint folder before the cut points are computed.
 """
 
 from __future__ import annotations
@@ -50,6 +51,9 @@ def user_activity_segments(feed: DataFrame, messages: DataFrame) -> DataFrame:
         "actions_per_day",
         ratio(F.col("feed_actions") + F.col("messages_sent"), "active_days"),
     ).withColumn("like_rate", ratio("likes", "views"))
+    # The per-user table feeds both the cut points and the labels; writing it once to the
+    # checkpoint folder (one row per user) spares a second scan of both logs.
+    per_user = per_user.checkpoint()
     # Three cut points from one global, partially aggregated quantile sketch.
     cuts = per_user.agg(
         F.percentile_approx("actions_per_day", [0.5, 0.9], QUANTILE_ACCURACY).alias("apd"),
