@@ -13,6 +13,10 @@ common ways:
 - ``bucket_ctr``: users hashed into sub-buckets, one unit per sub-bucket with the
   sub-bucket's total likes / total views.
 
+``aa_test_ctr`` checks the split itself: two buckets that received the same treatment are
+compared many times on random halves of their users, and the share of comparisons that
+come out significant should stay near the test's level.
+
 The feed is reduced once, partially aggregated, to per-user counts, and those to sums per
 (bucket, sub-bucket): a table no larger than buckets x sub-buckets. Every method is
 derived from these sums. The smoothed and linearized metrics depend on a bucket's CTR,
@@ -148,34 +152,101 @@ def ab_test_ctr(
             F.lit(name).alias("method"),
             cn.cast("long").alias("control_units"),
             tn.cast("long").alias("treatment_units"),
-            (cs / cn).alias("control_mean"),
-            (ts / tn).alias("treatment_mean"),
-            _sample_variance(cn, cs, css).alias("_cv"),
-            _sample_variance(tn, ts, tss).alias("_tv"),
+            cs.alias("_cs"),
+            css.alias("_css"),
+            ts.alias("_ts"),
+            tss.alias("_tss"),
         )
 
     per_method = joined.select(
         "control_group", "treatment_group", F.explode(F.array(*[unit(m) for m in METHODS])).alias("m")
     ).select("control_group", "treatment_group", "m.*")
-    se_c = F.col("_cv") / F.col("control_units")
-    se_t = F.col("_tv") / F.col("treatment_units")
-    se2 = se_c + se_t
-    t_stat = F.when(se2 > 0, (F.col("treatment_mean") - F.col("control_mean")) / F.sqrt(se2))
-    dof = F.when(
-        se2 > 0,
-        se2 * se2
-        / (se_c * se_c / (F.col("control_units") - 1) + se_t * se_t / (F.col("treatment_units") - 1)),
-    )
+    cn, tn = F.col("control_units"), F.col("treatment_units")
+    t_stat, dof = _welch(cn, F.col("_cs"), F.col("_css"), tn, F.col("_ts"), F.col("_tss"))
     tested = per_method.select(
         "control_group",
         "treatment_group",
         "method",
         "control_units",
         "treatment_units",
-        "control_mean",
-        "treatment_mean",
-        (F.col("treatment_mean") - F.col("control_mean")).alias("difference"),
+        (F.col("_cs") / cn).alias("control_mean"),
+        (F.col("_ts") / tn).alias("treatment_mean"),
+        (F.col("_ts") / tn - F.col("_cs") / cn).alias("difference"),
         t_stat.alias("t_stat"),
         dof.alias("dof"),
     )
     return tested.withColumn("p_value", two_sided_p_value(F.col("t_stat"), F.col("dof")))
+
+
+def _welch(
+    a_units: Column, a_sum: Column, a_squares: Column, b_units: Column, b_sum: Column, b_squares: Column
+) -> tuple[Column, Column]:
+    """Welch t statistic (b minus a) and degrees of freedom from counts, sums and squares."""
+    se_a = _sample_variance(a_units, a_sum, a_squares) / a_units
+    se_b = _sample_variance(b_units, b_sum, b_squares) / b_units
+    se2 = se_a + se_b
+    t_stat = F.when(se2 > 0, (b_sum / b_units - a_sum / a_units) / F.sqrt(se2))
+    dof = F.when(se2 > 0, se2 * se2 / (se_a * se_a / (a_units - 1) + se_b * se_b / (b_units - 1)))
+    return t_stat, dof
+
+
+def aa_test_ctr(
+    feed: DataFrame,
+    first_day: DateLike,
+    last_day: DateLike,
+    group_a: int,
+    group_b: int,
+    replicates: int = 100,
+    fraction: float = 0.5,
+    alpha: float = 0.05,
+    seed: int = 0,
+) -> DataFrame:
+    """Repeated A/A tests of per-user CTR between two buckets on random user subsamples.
+
+    Replicate r keeps a user when a hash of (user_id, r, seed) falls in the lowest
+    ``fraction`` of its range, independently per replicate, and runs Welch's t-test of
+    per-user CTR (users who viewed in the range) between ``group_a`` and ``group_b``.
+    One row per replicate with units in both buckets; ``significant`` is p_value < alpha.
+
+    Each user's row is expanded into its replicate flags and partially aggregated in the
+    same stage, so only (replicate, bucket) sums are shuffled.
+    """
+    if not 0.0 < fraction <= 1.0:
+        raise ValueError("fraction must lie in (0, 1]")
+    resolution = 1_000_000
+    per_user = (
+        days_of(feed, first_day, last_day)
+        .where(F.col("exp_group").isin(int(group_a), int(group_b)))
+        .groupBy("exp_group", "user_id")
+        .agg(likes().alias("l"), views().alias("v"))
+        .where(F.col("v") > 0)
+    )
+    x = F.col("l") / F.col("v")
+    replicate = F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1))).alias("replicate")
+    sampled = per_user.select("exp_group", "user_id", x.alias("x"), replicate).where(
+        F.pmod(F.xxhash64("user_id", "replicate", F.lit(int(seed))), F.lit(resolution))
+        < F.lit(int(round(fraction * resolution)))
+    )
+    sums = sampled.groupBy("replicate", "exp_group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss")
+    )
+
+    def side(group: int, prefix: str) -> DataFrame:
+        return sums.where(F.col("exp_group") == F.lit(int(group))).select(
+            "replicate", *[F.col(c).alias(f"{prefix}_{c}") for c in ("n", "s", "ss")]
+        )
+
+    joined = side(group_a, "a").join(side(group_b, "b"), "replicate")
+    t_stat, dof = _welch(F.col("a_n"), F.col("a_s"), F.col("a_ss"), F.col("b_n"), F.col("b_s"), F.col("b_ss"))
+    tested = joined.select(
+        F.col("replicate").cast("int").alias("replicate"),
+        F.lit(int(group_a)).alias("group_a"),
+        F.lit(int(group_b)).alias("group_b"),
+        F.col("a_n").alias("units_a"),
+        F.col("b_n").alias("units_b"),
+        (F.col("a_s") / F.col("a_n")).alias("mean_a"),
+        (F.col("b_s") / F.col("b_n")).alias("mean_b"),
+        t_stat.alias("t_stat"),
+        dof.alias("dof"),
+    ).withColumn("p_value", two_sided_p_value(F.col("t_stat"), F.col("dof")))
+    return tested.withColumn("significant", F.col("p_value") < F.lit(float(alpha)))

@@ -275,6 +275,12 @@ def ab_test_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ab_test_ctr(_feed(spark, data_dir), first, last, [(0, b) for b in range(1, 5)])
 
 
+def aa_test_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 A/A comparisons of buckets 1 and 2 on random halves of their users, month to date."""
+    first, last = report_range(spark, data_dir)
+    return experiments.aa_test_ctr(_feed(spark, data_dir), first, last, 1, 2)
+
+
 def dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.dau_forecast(_feed(spark, data_dir), _messages(spark, data_dir))
 

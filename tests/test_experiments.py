@@ -115,3 +115,49 @@ def test_ab_test_runs_python_only_on_result_rows(spark):
     exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
     # One Python evaluation, printed above every exchange: it runs after all shuffles.
     assert len(python) == 1 and all(python[0] < i for i in exchanges)
+
+
+def test_aa_test_on_every_user_repeats_the_ab_user_ctr_test(spark):
+    feed = _made_up_feed(spark)
+    whole = experiments.aa_test_ctr(feed, "2024-02-01", "2024-02-10", 0, 1, replicates=5, fraction=1.0).collect()
+    ab = [
+        r for r in experiments.ab_test_ctr(feed, "2024-02-01", "2024-02-10", [(0, 1)]).collect()
+        if r.method == "user_ctr"
+    ][0]
+    assert sorted(r.replicate for r in whole) == [0, 1, 2, 3, 4]
+    for r in whole:
+        assert (r.units_a, r.units_b) == (ab.control_units, ab.treatment_units)
+        assert math.isclose(r.t_stat, ab.t_stat, rel_tol=1e-9)
+        assert math.isclose(r.p_value, ab.p_value, rel_tol=1e-9)
+        assert r.significant == (ab.p_value < 0.05)
+
+
+def test_aa_test_matches_brute_force_subsamples(spark):
+    feed = _made_up_feed(spark)
+    got = {r.replicate: r for r in experiments.aa_test_ctr(
+        feed, "2024-02-01", "2024-02-10", 0, 1, replicates=6, fraction=0.5, alpha=0.2, seed=3
+    ).collect()}
+    pdf = feed.toPandas()
+    pdf = pdf[(pdf.time >= "2024-02-01") & (pdf.time < "2024-02-11") & pdf.exp_group.isin([0, 1])]
+    pdf["l"] = (pdf.action == "like").astype(int)
+    pdf["v"] = (pdf.action == "view").astype(int)
+    users = pdf.groupby(["exp_group", "user_id"])[["l", "v"]].sum().reset_index()
+    users = users[users.v > 0]
+    # Which users each replicate keeps, by the same hash the job uses.
+    keys = spark.createDataFrame([(int(u), r) for u in users.user_id for r in range(6)], "user_id BIGINT, replicate INT")
+    kept = {
+        (row.user_id, row.replicate)
+        for row in keys.where(F.pmod(F.xxhash64("user_id", "replicate", F.lit(3)), F.lit(1_000_000)) < 500_000).collect()
+    }
+    assert set(got) == set(range(6))
+    for r in range(6):
+        mask = [(int(u), r) in kept for u in users.user_id]
+        chosen = users[mask]
+        a = (chosen[chosen.exp_group == 0].l / chosen[chosen.exp_group == 0].v).to_numpy()
+        b = (chosen[chosen.exp_group == 1].l / chosen[chosen.exp_group == 1].v).to_numpy()
+        t, dof = _welch(a, b)
+        row = got[r]
+        assert (row.units_a, row.units_b) == (len(a), len(b))
+        assert math.isclose(row.t_stat, t, rel_tol=1e-7)
+        assert math.isclose(row.dof, dof, rel_tol=1e-7)
+        assert row.significant == (student_t_two_sided_p(t, dof) < 0.2)
