@@ -48,18 +48,27 @@ def _signature(edges: DataFrame) -> tuple[int, int]:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
+    """Link every neighbour larger than u to the smallest node of u's closed neighbourhood.
+
+    Takes undirected edges and returns each new link once, from the larger node down to
+    the smaller: the only direction the following small-star step reads.
+    """
     low = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _undirected(
-        edges.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return (
+        edges.where(F.col("v") > F.col("u"))
+        .join(low, "u")
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    smaller = edges.where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+def _small_star(down: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them.
+
+    Takes each edge once, from its larger node u down to v, and returns undirected edges.
+    """
+    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    linked = down.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = low.select("u", F.col("m").alias("v"))
     return _undirected(linked.unionByName(centre))
 
