@@ -42,3 +42,17 @@ def test_hot_keys_counted_on_another_source(spark):
         expected = sorted(map(tuple, reduced.join(small, "k", how).collect()), key=str)
         got = join_hot_keys(reduced, small, "k", how, max_hot_keys=4, key_source=raw)
         assert sorted(map(tuple, got.collect()), key=str) == expected
+
+
+def test_hot_rows_take_a_bounded_broadcast(spark):
+    # Made-up rows: key 3 holds most of the big side.
+    big = spark.range(0, 4000).select(
+        F.when(F.col("id") % 5 != 0, F.lit(3)).otherwise(F.col("id")).cast("long").alias("k")
+    )
+    small = spark.range(0, 4000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
+    df = join_hot_keys(big, small, "k", max_hot_keys=10)
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    # The hot branch broadcasts only the small side's rows of the hot key 3.
+    below_broadcast = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "BroadcastExchange" in line]
+    assert any("Union" in line for line in lines)
+    assert any("Filter" in line and "= 3)" in line and "CASE" not in line for line in below_broadcast)
