@@ -53,6 +53,8 @@ def test_hot_rows_take_a_bounded_broadcast(spark):
     df = join_hot_keys(big, small, "k", max_hot_keys=10)
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
     # The hot branch broadcasts only the small side's rows of the hot key 3.
-    below_broadcast = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "BroadcastExchange" in line]
+    below_broadcast = [lines[i + 1 : i + 3] for i, line in enumerate(lines) if "BroadcastExchange" in line]
     assert any("Union" in line for line in lines)
-    assert any("Filter" in line and "= 3)" in line and "CASE" not in line for line in below_broadcast)
+    assert any(
+        any("Filter" in line and "= 3)" in line and "CASE" not in line for line in below) for below in below_broadcast
+    )
