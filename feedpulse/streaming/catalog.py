@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.schemas import FEED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 from feedpulse.sources.logs import table_path
 from feedpulse.sources.report_table import scratch_dir
-from feedpulse.streaming import hourly, ingest, kpis, report
+from feedpulse.streaming import hourly, ingest, kpis, report, sessions
 from feedpulse.streaming.sources import stream_feed_actions, stream_message_actions
 
 
@@ -64,3 +64,13 @@ def streaming_hourly_kpis_watermark(spark: SparkSession, data_dir: str) -> DataF
     hourly.start_hourly_kpis(_feed(spark, data_dir), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     schema = "hour TIMESTAMP_NTZ, feed_users BIGINT, likes BIGINT, views BIGINT, ctr DOUBLE, actions BIGINT"
     return spark.read.schema(schema).parquet(f"{root}/sink")
+
+
+def streaming_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "streaming_feed_sessions")
+    sessions.start_feed_sessions(_feed(spark, data_dir), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    schema = (
+        "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
+        "actions BIGINT, views BIGINT, likes BIGINT"
+    )
+    return spark.read.schema(schema).parquet(f"{root}/sink")

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedpulse.operators import kpis, slices
+from feedpulse.operators import sessions as batch_sessions
 from feedpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, table_path
-from feedpulse.streaming import hourly, ingest
+from feedpulse.streaming import hourly, ingest, sessions
 from feedpulse.streaming import kpis as stream_kpis
 from feedpulse.streaming import report
 from feedpulse.streaming.sources import stream_feed_actions, stream_message_actions
@@ -170,3 +171,37 @@ def test_hourly_stream_finalises_hours_and_drops_rows_past_the_bound(spark, tmp_
     assert (got[h10]["feed_users"], got[h10]["likes"], got[h10]["views"], got[h10]["actions"]) == (2, 1, 1, 2)
     assert (got[h11]["feed_users"], got[h11]["actions"]) == (1, 1)
     assert all(h.year == 2024 for h in got)
+
+
+def test_stream_sessions_equal_batch_sessions_once_final(spark, tmp_path):
+    # Made-up rows in two files, run as two restarts of one query. User 1: gaps of 20 and
+    # exactly 30 minutes (one session), then 30 minutes and 1 microsecond (a new one);
+    # repeats count. The second file moves the watermark past them, drops a row for
+    # 10:15 that arrives after it, skips a clock set a year ahead, and opens a session of
+    # user 3 that is not final yet.
+    t = dt.datetime(2024, 2, 1)
+    first = [
+        (1, "view", t.replace(hour=10), t.replace(hour=10)),
+        (1, "like", t.replace(hour=10, minute=20), t.replace(hour=10, minute=20)),
+        (1, "like", t.replace(hour=10, minute=20), t.replace(hour=10, minute=20)),
+        (1, "view", t.replace(hour=10, minute=50), t.replace(hour=10, minute=50)),
+        (1, None, t.replace(hour=11, minute=20, microsecond=1), t.replace(hour=11, minute=21)),
+        (2, "view", t.replace(hour=10, minute=10), t.replace(hour=10, minute=12)),
+        (2, "share", t.replace(hour=12), t.replace(hour=12)),
+    ]
+    second = [
+        (2, "view", t.replace(hour=10, minute=15), t.replace(hour=15)),
+        (4, "view", t.replace(year=2025, hour=9), t.replace(hour=15)),
+        (3, "view", t.replace(hour=15, minute=30), t.replace(hour=15, minute=30)),
+    ]
+    src = tmp_path / "in"
+    src.mkdir()
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    pq.write_table(_hour_rows(first), str(src / "a.parquet"))
+    sessions.start_feed_sessions(stream_feed_actions(spark, str(src)), sink, ckpt).awaitTermination()
+    pq.write_table(_hour_rows(second), str(src / "b.parquet"))
+    sessions.start_feed_sessions(stream_feed_actions(spark, str(src)), sink, ckpt).awaitTermination()
+    got = sorted_rows(spark.read.parquet(sink).select(*sessions.SESSION_COLUMNS))
+    expected = sorted_rows(batch_sessions.feed_sessions(read_feed_actions(spark, str(src / "a.parquet"))))
+    assert got == expected
+    assert [r[3] for r in sorted(got)] == [4, 1, 1, 1]
