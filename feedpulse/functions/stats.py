@@ -4,17 +4,25 @@ Spark has no Student t distribution, so the two-sided p-value of a t statistic i
 computed here from the regularized incomplete beta function, evaluated with its
 continued fraction (modified Lentz method). It runs as an Arrow-batched pandas UDF over
 result rows - one per compared pair - never over events.
+
+The module is pickled by value, so the UDF's code travels with each task and executors
+need only ``math`` and ``pandas``, not this package.
 """
 
 from __future__ import annotations
 
 import math
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TINY = 1e-300
 _EPS = 1e-15
 _MAX_TERMS = 500

@@ -209,7 +209,7 @@ def aa_test_ctr(
     One row per replicate with units in both buckets; ``significant`` is p_value < alpha.
 
     Each user's row is expanded into its replicate flags and partially aggregated in the
-    same stage, so only (replicate, bucket) sums are shuffled.
+    same stage, so only per-replicate sums of both buckets are shuffled.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
@@ -227,16 +227,16 @@ def aa_test_ctr(
         F.pmod(F.xxhash64("user_id", "replicate", F.lit(int(seed))), F.lit(resolution))
         < F.lit(int(round(fraction * resolution)))
     )
-    sums = sampled.groupBy("replicate", "exp_group").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss")
-    )
-
-    def side(group: int, prefix: str) -> DataFrame:
-        return sums.where(F.col("exp_group") == F.lit(int(group))).select(
-            "replicate", *[F.col(c).alias(f"{prefix}_{c}") for c in ("n", "s", "ss")]
-        )
-
-    joined = side(group_a, "a").join(side(group_b, "b"), "replicate")
+    in_a, in_b = F.col("exp_group") == F.lit(int(group_a)), F.col("exp_group") == F.lit(int(group_b))
+    # Both buckets' sums in one aggregate per replicate: one scan of the log, no join.
+    joined = sampled.groupBy("replicate").agg(
+        F.count_if(in_a).alias("a_n"),
+        F.sum(F.when(in_a, F.col("x"))).alias("a_s"),
+        F.sum(F.when(in_a, F.col("x") * F.col("x"))).alias("a_ss"),
+        F.count_if(in_b).alias("b_n"),
+        F.sum(F.when(in_b, F.col("x"))).alias("b_s"),
+        F.sum(F.when(in_b, F.col("x") * F.col("x"))).alias("b_ss"),
+    ).where((F.col("a_n") > 0) & (F.col("b_n") > 0))
     t_stat, dof = _welch(F.col("a_n"), F.col("a_s"), F.col("a_ss"), F.col("b_n"), F.col("b_s"), F.col("b_ss"))
     tested = joined.select(
         F.col("replicate").cast("int").alias("replicate"),

@@ -161,3 +161,30 @@ def test_aa_test_matches_brute_force_subsamples(spark):
         assert math.isclose(row.t_stat, t, rel_tol=1e-7)
         assert math.isclose(row.dof, dof, rel_tol=1e-7)
         assert row.significant == (student_t_two_sided_p(t, dof) < 0.2)
+
+
+def test_p_values_compute_where_workers_cannot_import_the_package(tmp_path):
+    # A fresh driver whose working folder is elsewhere: only the driver can import the
+    # package, as on executors where it is not installed.
+    import ast
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys\n"
+        f"sys.path.insert(0, {root!r})\n"
+        "from pyspark.sql import SparkSession, functions as F\n"
+        "from feedpulse.functions.stats import two_sided_p_value\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "df = spark.createDataFrame([(2.0, 10.0), (None, 3.0)], 't DOUBLE, dof DOUBLE')\n"
+        "print(sorted(str(r[0]) for r in df.select(two_sided_p_value(F.col('t'), F.col('dof'))).collect()))\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    value, missing = ast.literal_eval(out.stdout.strip().splitlines()[-1])
+    assert missing == "None" and math.isclose(float(value), 0.0733880347707404, rel_tol=1e-9)

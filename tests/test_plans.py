@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from feedpulse.operators import activity, kpis, messenger, posts, sessions, slices
+from feedpulse.operators import activity, experiments, kpis, messenger, posts, sessions, slices
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, table_path
 
 RUN = dt.date(2024, 2, 15)
@@ -46,6 +46,30 @@ def test_scan_reads_only_needed_columns(logs):
     assert schemas == ["struct<user_id:bigint,action:string,time:timestamp_ntz>"]
 
 
+def test_experiment_scan_reads_four_columns_of_the_range(logs):
+    feed, _ = logs
+    text = formatted(experiments.ab_test_ctr(feed, "2024-02-01", "2024-02-14", [(0, 1)]))
+    assert set(re.findall(r"ReadSchema: (struct<[^>]*>)", text)) == {
+        "struct<user_id:bigint,action:string,time:timestamp_ntz,exp_group:int>"
+    }
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
+    assert pushed and all("GreaterThanOrEqual(time,2024-02-01T00:00)" in p for p in pushed)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda f: experiments.ab_test_ctr(f, "2024-02-01", "2024-02-14", [(0, 1), (0, 2)]),
+        lambda f: experiments.aa_test_ctr(f, "2024-02-01", "2024-02-14", 1, 2, replicates=10),
+    ],
+)
+def test_experiments_scan_the_log_once(logs, build):
+    df = build(logs[0])
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+
+
 @pytest.mark.parametrize(
     "build",
     [
