@@ -5,7 +5,8 @@ week-over-week change divided by seven, which no weekly pattern can bias; each w
 level is the mean of its detrended values; the forecast continues the trend from that
 level, with a band of +/- 1.96 standard deviations of the detrended values around it.
 Everything runs as Spark aggregates over the per-day series, which holds one row per
-product and day whatever the size of the logs.
+product and day whatever the size of the logs; the series is computed in one pass over
+each log and checkpointed to the shared checkpoint folder before the model steps.
 
 The history ends on the last day that the logs have closed: the latest event day among
 rows whose device time is not after their arrival time, so a device clock set years
@@ -41,12 +42,20 @@ def dau_forecast(
     """product, day, dau_forecast, lower, upper for the ``horizon`` days after the history,
     plus the trend per day."""
     events = _daily_users(feed, messages)
-    closed = events.where(F.col("time") <= F.col("received_at")).groupBy("product").agg(
-        F.max(event_day("time")).alias("_end")
+    # One pass over each log: users per product and day, and whether the day has a row
+    # whose device time is not after its arrival. The series - one row per product and
+    # day - is checkpointed, so the many small steps below read it, not the logs.
+    per_day = (
+        events.groupBy("product", event_day("time").alias("day"))
+        .agg(
+            F.count_distinct("user_id").alias("dau"),
+            F.max((F.col("time") <= F.col("received_at")).cast("int")).alias("_closed"),
+        )
+        .checkpoint()
     )
+    closed = per_day.where(F.col("_closed") == 1).groupBy("product").agg(F.max("day").alias("_end"))
     daily = (
-        events.groupBy("product", event_day("time").alias("day"))
-        .agg(F.count_distinct("user_id").alias("dau"))
+        per_day.select("product", "day", "dau")
         .join(closed, "product")
         .where((F.col("day") <= F.col("_end")) & (F.col("day") > F.date_sub("_end", history_days)))
         .withColumn("t", F.datediff("day", "_end"))
