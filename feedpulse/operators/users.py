@@ -182,9 +182,9 @@ def retention_cohorts(feed: DataFrame, max_n: int = 28, by: Sequence[str] = ())
     grid = cohorts.withColumn("_last", last_day).select(
         "cohort_day", *by, "cohort_size", F.explode(F.sequence(F.lit(0), horizon)).alias("day_n")
     )
-    kept = counts.where(F.col("day_n") <= max_n).select(
-        *[F.col(c).alias(f"_r_{c}") for c in ("cohort_day", *by, "day_n")], "retained"
-    )
+    # No filter on day_n here: the grid already stops at max_n, and an unfiltered copy of
+    # counts lets Spark reuse its shuffle instead of scanning the log a second time.
+    kept = counts.select(*[F.col(c).alias(f"_r_{c}") for c in ("cohort_day", *by, "day_n")], "retained")
     same = [grid[c].eqNullSafe(kept[f"_r_{c}"]) for c in ("cohort_day", *by, "day_n")]
     return (
         grid.join(kept, same, "left")
