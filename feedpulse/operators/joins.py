@@ -5,10 +5,15 @@ post_id, for instance). A key is *hot* when it holds at least ``1 / max_hot_keys
 rows of a key source - the large side itself, or a narrow column of the raw log it was
 derived from - so there can be at most ``max_hot_keys`` hot keys, a bound that holds at
 any scale. Finding them costs one partially aggregated count of the key column, and the
-at most ``max_hot_keys`` values come back as a list. Rows with a hot key are joined to a
-broadcast of just those keys' rows, so no task receives all rows of a hot key; all other
-rows take the ordinary shuffled join. Any set of hot keys gives the same result, so the
-key source only decides which keys are split off.
+at most ``max_hot_keys`` values come back as a list.
+
+The join is salted: a row of the large side with a hot key gets a salt from a hash of
+the whole row (deterministic, so a recomputed task after a lost executor salts alike),
+and the small side's row of that key is repeated once per salt; every other row has salt
+0. One shuffle join on (key, salt) then spreads each hot key over ``salts`` tasks, reads
+the large side once, and sends at most ``max_hot_keys * salts`` extra small-side rows.
+Rows identical in every column share a salt. Adaptive execution can still split a
+partition that remains skewed.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT_KEYS = 1000
+DEFAULT_SALTS = 64
 
 
 def hot_keys(source: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> list:
@@ -37,15 +43,19 @@ def join_hot_keys(
     how: str = "inner",
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     key_source: DataFrame | None = None,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """``big.join(small, key, how)`` for a ``small`` unique on ``key``, with hot keys
-    joined through a bounded broadcast. ``how`` is 'inner' or 'left'. Hot keys are
-    counted on ``key_source`` (a DataFrame with the ``key`` column; ``big`` by default)."""
+    spread over ``salts`` tasks. ``how`` is 'inner' or 'left'. Hot keys are counted on
+    ``key_source`` (a DataFrame with the ``key`` column; ``big`` by default)."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     hot = hot_keys(big if key_source is None else key_source, key, max_hot_keys)
-    if not hot:
+    if not hot or salts <= 1:
         return big.join(small, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_rows = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    return hot_rows.unionByName(big.where(~is_hot).join(small, key, how))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    salted_big = big.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
+    fan_out = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_salt", F.explode(fan_out))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -5,8 +5,8 @@ more elsewhere. Counts are partially aggregated before any shuffle, and distinct
 are planned by Spark as a first aggregation on (key, user), which spreads the hot post
 over many tasks. Joins to the post table run on rows already reduced to one per
 (day, post, user) where the result allows it, and go through ``join_hot_keys``, which
-sends the rows of the few hottest posts to a bounded broadcast instead of one task; the
-hot posts are found by counting the raw log's post_id column alone.
+salts the rows of the few hottest posts so that each is spread over many tasks; the hot
+posts are found by counting the raw log's post_id column alone.
 """
 
 from __future__ import annotations

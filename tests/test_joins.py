@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from feedpulse.operators.joins import hot_keys, join_hot_keys
@@ -44,17 +46,26 @@ def test_hot_keys_counted_on_another_source(spark):
         assert sorted(map(tuple, got.collect()), key=str) == expected
 
 
-def test_hot_rows_take_a_bounded_broadcast(spark):
+def test_hot_keys_are_salted_and_the_big_side_read_once(spark):
     # Made-up rows: key 3 holds most of the big side.
     big = spark.range(0, 4000).select(
         F.when(F.col("id") % 5 != 0, F.lit(3)).otherwise(F.col("id")).cast("long").alias("k")
     )
-    small = spark.range(0, 4000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
-    df = join_hot_keys(big, small, "k", max_hot_keys=10)
-    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
-    # The hot branch broadcasts only the small side's rows of the hot key 3.
-    below_broadcast = [lines[i + 1 : i + 3] for i, line in enumerate(lines) if "BroadcastExchange" in line]
-    assert any("Union" in line for line in lines)
-    assert any(
-        any("Filter" in line and "= 3)" in line and "CASE" not in line for line in below) for below in below_broadcast
+    small = spark.range(0, 3999).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
+    df = join_hot_keys(big, small, "k", max_hot_keys=10, salts=8)
+    text = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert text.count("Range (0, 4000") == 1 and "Union" not in text
+    assert re.search(r"Join \[k#\d+L, _salt#\d+\]", text)
+    assert df.count() == big.join(small, "k").count()
+
+
+def test_salted_join_keeps_every_row_of_a_varied_big_side(spark):
+    # Made-up rows: two columns, so a hot key's rows hash to different salts.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 4 != 0, F.lit(11)).otherwise(F.col("id") % 50).cast("long").alias("k"),
+        F.col("id").alias("v"),
     )
+    small = spark.range(0, 40).select(F.col("id").alias("k"), F.col("id").cast("string").alias("name"))
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, join_hot_keys(big, small, "k", how, max_hot_keys=5, salts=16).collect()))
+        assert got == sorted(map(tuple, big.join(small, "k", how).collect()))
