@@ -141,9 +141,26 @@ def ab_test_ctr(
         [(int(c), int(t)) for c, t in pairs], "control_group INT, treatment_group INT"
     )
     sums = experiment_sums(feed, first_day, last_day, smoothing, sub_buckets)
-    control = sums.select(F.col("exp_group").alias("control_group"), *[F.col(k).alias(f"c_{k}") for k in _SUMS])
-    treatment = sums.select(F.col("exp_group").alias("treatment_group"), *[F.col(k).alias(f"t_{k}") for k in _SUMS])
-    joined = asked.join(control, "control_group").join(treatment, "treatment_group")
+    # Each pair as two role rows joined to the bucket sums once, then folded back to one
+    # row per pair: the sums - and the log under them - are read once.
+    roles = asked.select(
+        "control_group",
+        "treatment_group",
+        F.explode(
+            F.array(
+                F.struct(F.lit("c").alias("role"), F.col("control_group").alias("exp_group")),
+                F.struct(F.lit("t").alias("role"), F.col("treatment_group").alias("exp_group")),
+            )
+        ).alias("r"),
+    ).select("control_group", "treatment_group", "r.role", "r.exp_group")
+    both = roles.join(sums, "exp_group")
+    joined = (
+        both.groupBy("control_group", "treatment_group")
+        .agg(
+            *[F.max(F.when(F.col("role") == side, F.col(k))).alias(f"{side}_{k}") for side in ("c", "t") for k in _SUMS]
+        )
+        .where(F.col("c_n").isNotNull() & F.col("t_n").isNotNull())
+    )
     c_side, t_side = _method_rows("c", smoothing), _method_rows("t", smoothing)
 
     def unit(name: str) -> Column:
