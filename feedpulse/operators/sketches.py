@@ -108,13 +108,20 @@ def feed_users_sketch_rollup(feed: DataFrame) -> DataFrame:
     """Distinct feed users per ISO week and per calendar month, estimated by unioning the
     daily sketches - the stored form a long history keeps instead of raw events."""
     daily = feed_dau_sketches(feed)
-
-    def roll(period: str, start: F.Column) -> DataFrame:
-        return daily.groupBy(start.alias("period_start")).agg(
-            F.round(F.hll_sketch_estimate(F.hll_union_agg("users_sketch"))).cast("long").alias("users_estimate"),
-            F.count(F.lit(1)).alias("days"),
-        ).select(F.lit(period).alias("period"), "period_start", "users_estimate", "days")
-
+    # Each day's sketch joins its week and its month in one aggregate, so the daily
+    # sketches - and the log under them - are computed once.
     week = F.to_date(F.date_trunc("week", F.col("day")))
     month = F.to_date(F.date_trunc("month", F.col("day")))
-    return roll("week", week).unionByName(roll("month", month))
+    periods = F.array(
+        F.struct(F.lit("week").alias("period"), week.alias("period_start")),
+        F.struct(F.lit("month").alias("period"), month.alias("period_start")),
+    )
+    return (
+        daily.select("users_sketch", F.explode(periods).alias("p"))
+        .groupBy("p.period", "p.period_start")
+        .agg(
+            F.round(F.hll_sketch_estimate(F.hll_union_agg("users_sketch"))).cast("long").alias("users_estimate"),
+            F.count(F.lit(1)).alias("days"),
+        )
+        .select("period", "period_start", "users_estimate", "days")
+    )
