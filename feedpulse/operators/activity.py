@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedpulse.functions.columns import (
     DateLike,
@@ -93,11 +94,56 @@ def messages_received_by_day(messages: DataFrame, weight: str | None = None) ->
 def message_activity_by_day(
     messages: DataFrame, attributes: Sequence[str] = BASE_ATTRIBUTES, weight: str | None = None
 ) -> DataFrame:
-    """Sent counts matched with received counts of the same user and day (inner match)."""
-    sent = messages_sent_by_day(messages, attributes, weight)
-    received = messages_received_by_day(messages, weight)
-    return sent.join(received, ["event_date", "user_id"], "inner").select(
-        *_keys(attributes), "messages_received", "messages_sent", "users_received", "users_sent"
+    """Sent counts matched with received counts of the same user and day (inner match).
+
+    The same rows as joining ``messages_sent_by_day`` to ``messages_received_by_day`` on
+    (event_date, user_id), from one read of the log: each message becomes a sent row,
+    keyed by the sender and their attributes, and a received row keyed by the receiver.
+    One aggregate counts both (its distinct counts spread a much-messaged account over
+    its partners first); a window over each (day, user) - the user's few sender tuples
+    and one received row - then puts the received counts beside every sender tuple and
+    keeps users who did both.
+    """
+    m = with_event_date(messages)
+    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    no_attributes = [F.lit(None).cast(m.schema[a].dataType).alias(a) for a in attributes]
+    roles = F.array(
+        F.struct(
+            F.lit(True).alias("_sent"), F.col("user_id").alias("_key"), *[F.col(a) for a in attributes],
+            F.col("receiver_id").alias("_partner"), w.alias("_w"),
+        ),
+        F.struct(
+            F.lit(False).alias("_sent"), F.col("receiver_id").alias("_key"), *no_attributes,
+            F.col("user_id").alias("_partner"), w.alias("_w"),
+        ),
+    )
+    counted = (
+        m.select("event_date", F.explode(roles).alias("_r"))
+        .select("event_date", "_r.*")
+        .where(F.col("_sent") | F.col("_key").isNotNull())
+        .groupBy("event_date", "_key", "_sent", *attributes)
+        .agg(F.sum("_w").cast("long").alias("_messages"), F.count_distinct("_partner").alias("_partners"))
+    )
+    per_user = Window.partitionBy("event_date", "_key")
+
+    def received(c: str) -> Column:
+        return F.max(F.when(~F.col("_sent"), F.col(c))).over(per_user)
+
+    return (
+        counted.select(
+            "event_date", "_key", "_sent", *attributes, "_messages", "_partners",
+            received("_messages").alias("messages_received"), received("_partners").alias("users_received"),
+        )
+        .where(F.col("_sent") & F.col("messages_received").isNotNull())
+        .select(
+            "event_date",
+            F.col("_key").alias("user_id"),
+            *attributes,
+            "messages_received",
+            F.col("_messages").alias("messages_sent"),
+            "users_received",
+            F.col("_partners").alias("users_sent"),
+        )
     )
 
 

@@ -9,8 +9,8 @@ import re
 
 import pytest
 
-from feedpulse.operators import activity, experiments, kpis, messenger, posts, sessions, slices
-from feedpulse.sources.logs import read_feed_actions, read_message_actions, table_path
+from feedpulse.operators import activity, experiments, forecast, kpis, messenger, posts, sessions, sketches, slices, users
+from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, table_path
 
 RUN = dt.date(2024, 2, 15)
 
@@ -56,6 +56,27 @@ def test_experiment_scan_reads_four_columns_of_the_range(logs):
     assert pushed and all("GreaterThanOrEqual(time,2024-02-01T00:00)" in p for p in pushed)
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda f, m, p: forecast.dau_forecast(f, m),
+        lambda f, m, p: users.retention_cohorts(f),
+        lambda f, m, p: users.retention_by_source(f),
+        lambda f, m, p: sketches.feed_users_sketch_rollup(f),
+        lambda f, m, p: posts.author_daily_engagement(f, p),
+        lambda f, m, p: posts.post_topic_engagement(f, p),
+        lambda f, m, p: posts.engagement_by_post_age(f, p),
+    ],
+)
+def test_jobs_read_each_table_at_most_once(spark, logs, build):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    df = build(*logs, read_posts(spark, table_path(d, "posts")))
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    for table in ("feed_actions", "message_actions", "posts"):
+        assert final.count(f"{table}.parquet") <= 1, table
+
+
 @pytest.mark.parametrize(
     "build",
     [
@@ -86,13 +107,13 @@ def test_no_python_in_plans(logs, build):
         assert node not in text
 
 
-def test_feed_side_of_report_is_one_scan_and_one_grouping_sets_pass(logs):
+def test_report_reads_each_log_once_with_one_grouping_sets_pass(logs):
     feed, messages = logs
     text = formatted(slices.dimension_report(feed, messages, RUN))
     scans = re.findall(r"^\(\d+\) Scan parquet", text, re.M)
     expands = re.findall(r"^\(\d+\) Expand", text, re.M)
-    # The feed once; the message log once for sent and once for received counts.
-    assert len(scans) == 3
+    # Each log once: sent and received counts come from one read of the message log.
+    assert len(scans) == 2
     assert len(expands) == 1
 
 
