@@ -44,20 +44,31 @@ def user_lifetime_stats(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def dormant_users(users: DataFrame, feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Registered accounts with no feed row and no sent message, with messages received."""
-    actors = feed.select("user_id").unionByName(messages.select("user_id")).distinct()
-    received = (
-        messages.where(F.col("receiver_id").isNotNull())
-        .groupBy(F.col("receiver_id").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("messages_received"))
+    """Registered accounts with no feed row and no sent message, with messages received.
+
+    One read of each log: every feed row and sent message marks its user as acting, and
+    every message also counts once for its receiver, in one partially aggregated count per
+    account that is then matched to the user table.
+    """
+    one, zero = F.lit(1), F.lit(0)
+    roles = F.array(
+        F.struct(F.col("user_id").alias("_key"), one.alias("_acted"), zero.alias("_received")),
+        F.struct(F.col("receiver_id").alias("_key"), zero.alias("_acted"), one.alias("_received")),
+    )
+    per_account = (
+        feed.select(F.col("user_id").alias("_key"), one.alias("_acted"), zero.alias("_received"))
+        .unionByName(messages.select(F.explode(roles).alias("_r")).select("_r.*"))
+        .where(F.col("_key").isNotNull())
+        .groupBy("_key")
+        .agg(F.max("_acted").alias("_acted"), F.sum("_received").alias("_received"))
     )
+    accounts = users.select("user_id", "registered_at", "source", "os")
     return (
-        users.select("user_id", "registered_at", "source", "os")
-        .join(actors, "user_id", "left_anti")
-        .join(received, "user_id", "left")
+        accounts.join(per_account, accounts["user_id"] == per_account["_key"], "left")
+        .where(F.coalesce(F.col("_acted"), zero) == 0)
         .select(
             "user_id", "registered_at", "source", "os",
-            F.coalesce("messages_received", F.lit(0)).cast("long").alias("messages_received"),
+            F.coalesce("_received", zero).cast("long").alias("messages_received"),
         )
     )
 

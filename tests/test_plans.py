@@ -10,7 +10,7 @@ import re
 import pytest
 
 from feedpulse.operators import activity, experiments, forecast, kpis, messenger, posts, sessions, sketches, slices, users
-from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, table_path
+from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, read_users, table_path
 
 RUN = dt.date(2024, 2, 15)
 
@@ -59,21 +59,23 @@ def test_experiment_scan_reads_four_columns_of_the_range(logs):
 @pytest.mark.parametrize(
     "build",
     [
-        lambda f, m, p: forecast.dau_forecast(f, m),
-        lambda f, m, p: users.retention_cohorts(f),
-        lambda f, m, p: users.retention_by_source(f),
-        lambda f, m, p: sketches.feed_users_sketch_rollup(f),
-        lambda f, m, p: posts.author_daily_engagement(f, p),
-        lambda f, m, p: posts.post_topic_engagement(f, p),
-        lambda f, m, p: posts.engagement_by_post_age(f, p),
+        lambda f, m, p, u: forecast.dau_forecast(f, m),
+        lambda f, m, p, u: users.retention_cohorts(f),
+        lambda f, m, p, u: users.retention_by_source(f),
+        lambda f, m, p, u: sketches.feed_users_sketch_rollup(f),
+        lambda f, m, p, u: posts.author_daily_engagement(f, p),
+        lambda f, m, p, u: posts.post_topic_engagement(f, p),
+        lambda f, m, p, u: posts.engagement_by_post_age(f, p),
+        lambda f, m, p, u: users.dormant_users(u, f, m),
+        lambda f, m, p, u: activity.user_activity(f, m, RUN),
     ],
 )
 def test_jobs_read_each_table_at_most_once(spark, logs, build):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    df = build(*logs, read_posts(spark, table_path(d, "posts")))
+    df = build(*logs, read_posts(spark, table_path(d, "posts")), read_users(spark, table_path(d, "users")))
     df.collect()
     final = plan(df).split("Initial Plan")[0]
-    for table in ("feed_actions", "message_actions", "posts"):
+    for table in ("feed_actions", "message_actions", "posts", "users"):
         assert final.count(f"{table}.parquet") <= 1, table
 
 
