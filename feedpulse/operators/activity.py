@@ -226,20 +226,29 @@ def user_activity_complete(
         .select("day", "user_id", "views", "likes", zero.alias("messages_received"),
                 zero.alias("messages_sent"), zero.alias("users_received"), zero.alias("users_sent"))
     )
-    sent_side = (
-        m.groupBy(event_day("time").alias("day"), "user_id")
-        .agg(F.count(F.lit(1)).alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent"))
-        .select("day", "user_id", zero.alias("views"), zero.alias("likes"),
-                zero.alias("messages_received"), "messages_sent", zero.alias("users_received"), "users_sent")
+    # Sent and received counts from one read of the log: each message counts once for its
+    # sender and once for its (non-NULL) receiver, distinct partners per role.
+    roles = F.array(
+        F.struct(F.lit(True).alias("_sent"), F.col("user_id").alias("_key"), F.col("receiver_id").alias("_partner")),
+        F.struct(F.lit(False).alias("_sent"), F.col("receiver_id").alias("_key"), F.col("user_id").alias("_partner")),
     )
-    received_side = (
-        messages_received_by_day(m)
-        .select(F.col("event_date").alias("day"), "user_id", zero.alias("views"), zero.alias("likes"),
-                "messages_received", zero.alias("messages_sent"), "users_received", zero.alias("users_sent"))
+    sent, got = F.col("_sent"), ~F.col("_sent")
+    message_side = (
+        m.select(event_day("time").alias("day"), F.explode(roles).alias("_r"))
+        .select("day", "_r.*")
+        .where(F.col("_sent") | F.col("_key").isNotNull())
+        .groupBy("day", "_key", "_sent")
+        .agg(F.count(F.lit(1)).alias("_messages"), F.count_distinct("_partner").alias("_partners"))
+        .select(
+            "day", F.col("_key").alias("user_id"), zero.alias("views"), zero.alias("likes"),
+            F.when(got, F.col("_messages")).otherwise(zero).alias("messages_received"),
+            F.when(sent, F.col("_messages")).otherwise(zero).alias("messages_sent"),
+            F.when(got, F.col("_partners")).otherwise(zero).alias("users_received"),
+            F.when(sent, F.col("_partners")).otherwise(zero).alias("users_sent"),
+        )
     )
     return (
-        feed_side.unionByName(sent_side)
-        .unionByName(received_side)
+        feed_side.unionByName(message_side)
         .groupBy("day", "user_id")
         .agg(*[F.sum(c).cast("long").alias(c) for c in
                ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")])

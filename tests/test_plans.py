@@ -68,6 +68,7 @@ def test_experiment_scan_reads_four_columns_of_the_range(logs):
         lambda f, m, p, u: posts.engagement_by_post_age(f, p),
         lambda f, m, p, u: users.dormant_users(u, f, m),
         lambda f, m, p, u: activity.user_activity(f, m, RUN),
+        lambda f, m, p, u: activity.user_activity_complete(f, m, "2024-02-01", "2024-02-29"),
     ],
 )
 def test_jobs_read_each_table_at_most_once(spark, logs, build):
