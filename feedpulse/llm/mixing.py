@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.text import first_words, text_of
+from feedpulse.llm.text import first_words, n_words, text_of
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -121,16 +121,19 @@ def mix(
     )
 
 
-def write_out(mixed: DataFrame, text: str = "text") -> DataFrame:
-    """The mix as documents: each one as often as it is taken whole, then the part of it at
-    which its shard's last block ends, cut after a word. Columns of ``mix`` are kept."""
-    whole = F.when(F.col("size") > 0, F.expr("CAST(taken DIV size AS INT)")).otherwise(0)
-    rest = F.when(F.col("size") > 0, F.expr("taken % size")).otherwise(0)
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The mix itself, with the documents' own columns: each document as often as it is taken
+    whole, then the part of it at which its shard's last block ends, cut after a word."""
+    body = text_of()
+    mixed = mix(docs.select("doc_id", "source", n_words(body).alias("size"), F.struct(*docs.columns).alias("_row")), **settings)
+    whole, rest = F.expr("CAST(taken DIV size AS INT)"), F.expr("taken % size")
     copies = F.concat(
         F.array_repeat(F.lit(0).cast("long"), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>"))
     )
+    part = F.when(F.col("_cut") > 0, first_words(F.col("_row.text"), F.col("_cut"))).otherwise(F.col("_row.text"))
     return (
-        mixed.withColumn("_cut", F.explode(copies))
-        .withColumn(text, F.when(F.col("_cut") > 0, first_words(text_of(text), F.col("_cut"))).otherwise(F.col(text)))
-        .drop("_cut")
+        mixed.where("taken > 0")
+        .withColumn("_cut", F.explode(copies))
+        .select(F.col("_row").withField("text", part).alias("_row"))
+        .select("_row.*")
     )

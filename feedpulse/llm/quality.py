@@ -102,6 +102,18 @@ def passes(policy: str) -> Column:
     return F.col("failures").bitwiseAND(F.lit(mask(POLICIES[policy]))) == 0
 
 
+def keep(docs: DataFrame, policy: str = "standard") -> DataFrame:
+    """The documents that pass a policy, with their own columns only.
+
+    The number of documents judged is observed under the name ``quality_ledger``. This also
+    keeps the optimiser from moving the filter below the measurements, where it would take
+    them anew for every reference.
+    """
+    entries = ledger(docs.select("text", F.struct(*docs.columns).alias("_row")))
+    entries = entries.observe("quality_ledger", F.count(F.lit(1)).alias("documents"))
+    return entries.where(passes(policy)).select("_row.*")
+
+
 def ablation(entries: DataFrame, policy: str) -> DataFrame:
     """rule, n_failed, n_only: documents that fail each rule of a policy, and those that no
     other rule of it would reject, so that dropping the rule would bring them back."""

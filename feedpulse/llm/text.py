@@ -28,4 +28,4 @@ def n_words(text: Column) -> Column:
 def first_words(text: Column, n: Column) -> Column:
     """The beginning of a text up to the end of its n-th word."""
     pattern = F.concat(F.lit("^(?:[ \\t-\\r]*+[^ \\t-\\r]++){"), n.cast("string"), F.lit("}+"))
-    return F.regexp_extract(text, pattern, 0)
+    return F.call_function("regexp_extract", text, pattern, F.lit(0))
