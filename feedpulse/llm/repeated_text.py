@@ -10,9 +10,9 @@ Prefix hashes give the hash of any stretch of a text in one step:
 1. An anchor together with all its strings is one stretch. If that stretch occurs twice, all
    its strings repeat. This settles the inside of every repeated passage.
 2. What is left are the ends of passages, where an anchor is known from elsewhere but stands in
-   different surroundings. There, and only there, strings are compared one by one.
-
-Two strings count as equal if both their anchors' and their own 64-bit hashes are.
+   different surroundings. Their strings are cut into groups of ``GROUP`` neighbours, and a group
+   is judged by the part that its strings have in common in the same way as by an anchor.
+3. Only in the few groups that are still open are strings compared one by one.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from feedpulse.llm.small_tables import broadcast_if_small
 from feedpulse.llm.text import text_of
 
 LENGTH = 400
+GROUP = 16
 PART = 1 << 16  # strings looked at together; bounds the memory for a very long text
 
 
@@ -65,8 +66,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_strings(data: np.ndarray, length: int, hashes: StretchHashes) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each part of a text: anchor and surroundings of its strings as hashes, and the first
-    and last start of the strings that share the anchor."""
+    """For each part of a text: anchor and surroundings of its strings as hashes, the first and
+    last start of the strings that share the anchor, and where it is."""
     half, place = length // 2, np.uint64(2 * PART - 1)
     for at in range(0, len(data) - length + 1, PART):
         part = data[at : at + PART + length - 1]
@@ -78,7 +79,10 @@ def anchored_strings(data: np.ndarray, length: int, hashes: StretchHashes) -> It
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(anchor)) - 1
         around = hashes.of(first, last + length) ^ mixed((anchor[first] - first).astype(np.uint64) + np.uint64(1))
-        yield halves[anchor[first]], around, first + at, last + at
+        yield halves[anchor[first]], around, first + at, last + at, anchor[first] + at
+
+
+PLACES = ("text_key", "anchor", "around", "first", "last", "at")
 
 
 def _longs(arrays: list[np.ndarray]) -> pa.Array:
@@ -86,7 +90,7 @@ def _longs(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
-    """text_key, anchor, around, first, last: one row per anchor of every text."""
+    """One row of PLACES per anchor of every text."""
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = StretchHashes(PART + length)
@@ -97,48 +101,63 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
             for key, a, b in zip(keys, offsets[:-1], offsets[1:]):
                 for part in anchored_strings(data[a:b], length, hashes):
                     found.append((np.full(len(part[0]), key), *part))
-            columns = list(zip(*found)) or [[]] * 5
-            yield pa.record_batch([_longs(list(c)) for c in columns], ["text_key", "anchor", "around", "first", "last"])
+            columns = list(zip(*found)) or [[]] * 6
+            yield pa.record_batch([_longs(list(c)) for c in columns], list(PLACES))
 
-    return texts.mapInArrow(anchored, "text_key long, anchor long, around long, first long, last long")
+    return texts.mapInArrow(anchored, ", ".join(f"{name} long" for name in PLACES))
 
 
-def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """text_key, string, start: every string that starts within the ``stretches`` of a text."""
+def _groups(texts: DataFrame, length: int, size: int) -> DataFrame:
+    """One row of PLACES per group of ``size`` strings within the ``stretches`` of a text.
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Groups lie at fixed distances from the stretch's anchor, so equal strings are in equal groups.
+    What all strings of a group have in common takes the anchor's part."""
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = StretchHashes(PART + length)
         for batch in batches:
             data, offsets = utf8(batch["text"])
+            found: list[tuple[np.ndarray, ...]] = []
             for key, a, stretches in zip(batch["text_key"].to_pylist(), offsets, batch["stretches"].to_pylist()):
-                strings, starts = [], []
                 for stretch in stretches:
-                    first, last = stretch["first"], stretch["last"]
-                    hashes.read(data[a + first : a + last + length])
-                    strings.append(hashes.of_all(length))
-                    starts.append(np.arange(first, last + 1))
-                columns = [_longs([np.full(sum(map(len, starts)), key)]), _longs(strings), _longs(starts)]
-                yield pa.record_batch(columns, ["text_key", "string", "start"])
-
-    return texts.mapInArrow(hashed, "text_key long, string long, start long")
+                    begin, last, at = stretch["first"], stretch["last"], stretch["at"]
+                    hashes.read(data[a + begin : a + last + length])
+                    group = (at - np.arange(begin, last + 1)) // size
+                    first = np.flatnonzero(np.diff(group, prepend=-1))
+                    final = np.append(first[1:], len(group)) - 1
+                    # A group may be cut short by its stretch; what its strings share is not.
+                    latest = at - begin - group[first] * size
+                    core = hashes.of(latest, latest - size + 1 + length) ^ mixed(group[first].astype(np.uint64) + np.uint64(1))
+                    around = hashes.of(first, final + length) ^ mixed((at - begin - first).astype(np.uint64) + np.uint64(1))
+                    found.append((np.full(len(first), key), core, around, first + begin, final + begin, np.full(len(first), at)))
+            columns = list(zip(*found)) or [[]] * 6
+            yield pa.record_batch([_longs(list(c)) for c in columns], list(PLACES))
+
+    return texts.mapInArrow(grouped, ", ".join(f"{name} long" for name in PLACES))
+
+
+def _settled(places: DataFrame, copies_count: bool) -> tuple[DataFrame, DataFrame]:
+    """Places whose surroundings occur twice, and one stretch for each of the surroundings of an
+    anchor that has several. With ``copies_count``, equal places in equal texts are two places."""
+    places = places.checkpoint()
+    stretch = F.struct("text_key", "first", "last", "at")
+    times = F.count(F.lit(1)) if copies_count else F.when(F.min(stretch) < F.max(stretch), 2).otherwise(1)
+    settings = places.groupBy("anchor", "around").agg(times.alias("n"), F.min(stretch).alias("s"))
+    shared = settings.groupBy("anchor").agg(F.sum("n").alias("n_anchor"), F.count(F.lit(1)).alias("n_settings")).where("n_anchor > 1")
+    settings = settings.join(shared, "anchor").checkpoint()
+    inside = places.join(settings.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
+    stretches = settings.where("n_settings > 1").groupBy("s.text_key").agg(F.collect_list(F.struct("s.first", "s.last", "s.at")).alias("stretches"))
+    return inside.select("text_key", "first", "last"), stretches
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """text_key, first, last: ranges of starts of strings that occur more than once."""
     texts = docs.select(F.xxhash64(text_of()).alias("text_key"), text_of().alias("text"))
-    anchors = _anchors(texts, length).checkpoint()
-    stretch = F.struct("text_key", "first", "last")
-    settings = anchors.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(stretch).alias("s"))
-    shared = settings.groupBy("anchor").agg(F.sum("n").alias("n_anchor"), F.count(F.lit(1)).alias("n_settings")).where("n_anchor > 1")
-    settings = settings.join(shared, "anchor").checkpoint()
-    inside = anchors.join(settings.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
-
-    stretches = settings.where("n_settings > 1").groupBy("s.text_key").agg(F.collect_list(F.struct("s.first", "s.last")).alias("stretches"))
-    strings = _strings(texts.join(broadcast_if_small(stretches), "text_key"), length).checkpoint()
-    place = F.struct("text_key", "start")
-    twice = strings.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("string")
-    ends = strings.join(twice, "string", "left_semi").select("text_key", F.col("start").alias("first"), F.col("start").alias("last"))
-    return inside.select("text_key", "first", "last").unionByName(ends)
+    found, stretches = _settled(_anchors(texts, length), copies_count=True)
+    for size in (GROUP, 1):
+        more, stretches = _settled(_groups(texts.join(broadcast_if_small(stretches), "text_key"), length, size), copies_count=False)
+        found = found.unionByName(more)
+    return found
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
