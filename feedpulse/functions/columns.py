@@ -42,6 +42,21 @@ def _ts(day: dt.date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def hour_start(column: str) -> Column:
+    """The hour a wall-clock time lies in, whatever the session's time zone."""
+    time = F.col(column)
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
+def wall_micros(column: str | Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time; differences of two don't depend on the
+    session's time zone, nor on hours that a zone skips or repeats."""
+    time = F.col(column) if isinstance(column, str) else column
+    days = F.datediff(time.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = days * 1440 + F.hour(time) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 def event_day(column: str | Column = "time") -> Column:
     """Calendar day of an event time (no zone conversion for TIMESTAMP_NTZ)."""
     return F.to_date(F.col(column) if isinstance(column, str) else column)

@@ -25,8 +25,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, without self-loops or repeats.
@@ -91,18 +89,17 @@ def contact_edges(messages: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def star_edges(edges: DataFrame) -> DataFrame:
     """Rewrite an undirected edge list until every component is a star on its minimum."""
     current = edges.checkpoint()
     signature = _signature(current)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         nxt_signature = _signature(nxt)
         # Equal fingerprints almost surely mean equal sets; confirm exactly once.
         if nxt_signature == signature and nxt.exceptAll(current).limit(1).count() == 0:
             return nxt
         current, signature = nxt, nxt_signature
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def messenger_contact_components(messages: DataFrame) -> DataFrame:

@@ -1,19 +1,12 @@
 """A join that stays balanced when a few keys hold a large share of the rows.
 
-``join_hot_keys`` joins a large table to a table with at most one row per key (posts by
-post_id, for instance). A key is *hot* when it holds at least ``1 / max_hot_keys`` of the
-rows of a key source - the large side itself, or a narrow column of the raw log it was
-derived from - so there can be at most ``max_hot_keys`` hot keys, a bound that holds at
-any scale. Finding them costs one partially aggregated count of the key column, and the
-at most ``max_hot_keys`` values come back as a list.
+``join_hot_keys`` joins a large table to a narrow one with at most one row per key (posts by
+post_id, for instance). Every row of the large side gets one of a few salts from a hash of the
+whole row, and every row of the narrow side is repeated once per salt, so any key is spread over
+that many tasks. Nothing is counted first: the plan is the same whatever the keys hold.
 
-The join is salted: a row of the large side with a hot key gets a salt from a hash of
-the whole row (deterministic, so a recomputed task after a lost executor salts alike),
-and the small side's row of that key is repeated once per salt; every other row has salt
-0. One shuffle join on (key, salt) then spreads each hot key over ``salts`` tasks, reads
-the large side once, and sends at most ``max_hot_keys * salts`` extra small-side rows.
-Rows identical in every column share a salt. Adaptive execution can still split a
-partition that remains skewed.
+Salts are deterministic, so a task rerun after a lost executor salts alike. Rows identical in
+every column share a salt. Adaptive execution can still split a partition that remains skewed.
 """
 
 from __future__ import annotations
@@ -21,41 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_HOT_KEYS = 1000
-DEFAULT_SALTS = 64
+DEFAULT_SALTS = 8
 
 
-def hot_keys(source: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> list:
-    """Non-NULL values of ``key`` holding at least 1/max_hot_keys of ``source``'s rows.
-
-    At most ``max_hot_keys`` values, whatever the size of ``source``.
-    """
-    total = source.count()
-    threshold = max(1, -(-total // max_hot_keys))
-    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[key] for r in counts.where(F.col("_n") >= F.lit(threshold)).select(key).collect()]
-
-
-def join_hot_keys(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    key_source: DataFrame | None = None,
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
-    """``big.join(small, key, how)`` for a ``small`` unique on ``key``, with hot keys
-    spread over ``salts`` tasks. ``how`` is 'inner' or 'left'. Hot keys are counted on
-    ``key_source`` (a DataFrame with the ``key`` column; ``big`` by default)."""
+def join_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner", salts: int = DEFAULT_SALTS) -> DataFrame:
+    """``big.join(small, key, how)`` for a ``small`` unique on ``key``, with each key spread
+    over ``salts`` tasks. ``how`` is 'inner' or 'left'."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = hot_keys(big if key_source is None else key_source, key, max_hot_keys)
-    if not hot or salts <= 1:
-        return big.join(small, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
-    salted_big = big.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
-    fan_out = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn("_salt", F.explode(fan_out))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return big.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")

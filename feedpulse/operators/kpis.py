@@ -24,6 +24,7 @@ from feedpulse.functions.columns import (
     as_date,
     days_of,
     event_day,
+    hour_start,
     likes,
     ratio,
     views,
@@ -186,7 +187,7 @@ def kpi_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def hourly_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per hour (time truncated to the hour) with rows in either log."""
     zero = F.lit(0).cast("long")
-    hour = F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("hour")
+    hour = hour_start("time").alias("hour")
     feed_side = (
         feed.groupBy(hour)
         .agg(*_feed_aggs("feed_users"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.functions.columns import event_day, ratio
+from feedpulse.functions.columns import event_day, hour_start, ratio, wall_micros
 
 DEFAULT_REPLY_WINDOW_HOURS = 24
 
@@ -89,10 +89,6 @@ def orphan_receivers(messages: DataFrame, users: DataFrame) -> DataFrame:
     return per_receiver.join(known, "receiver_id", "left_anti")
 
 
-def _micros(a: Column, b: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", a, b)
-
-
 def message_reply_latency(
     messages: DataFrame, window_hours: int = DEFAULT_REPLY_WINDOW_HOURS
 ) -> DataFrame:
@@ -116,14 +112,15 @@ def message_reply_latency(
         high.alias("_hi"),
         (F.col("user_id") < F.col("receiver_id")).alias("_up"),
         "time",
-        F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("_bucket"),
-        _micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("time")).alias("_t"),
+        hour_start("time").alias("_bucket"),
+        wall_micros("time").alias("_t"),
     )
     # Next message of each direction strictly after this one, within the same bucket.
+    # Latest first, so that each frame grows from the one before instead of being read anew.
     after = (
         Window.partitionBy("_lo", "_hi", "_bucket")
-        .orderBy("_t")
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(F.desc("_t"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     nexts = rows.withColumn("_next_up", F.min(F.when(F.col("_up"), F.col("time"))).over(after)).withColumn(
         "_next_down", F.min(F.when(~F.col("_up"), F.col("time"))).over(after)
@@ -133,7 +130,7 @@ def message_reply_latency(
         F.min(F.when(F.col("_up"), F.col("time"))).alias("_first_up"),
         F.min(F.when(~F.col("_up"), F.col("time"))).alias("_first_down"),
     )
-    later = Window.partitionBy("_lo", "_hi").orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("_lo", "_hi").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     ahead = firsts.select(
         "_lo",
         "_hi",
@@ -145,7 +142,7 @@ def message_reply_latency(
     in_bucket = F.when(F.col("_up"), F.col("_next_down")).otherwise(F.col("_next_up"))
     later_reply = F.when(F.col("_up"), F.col("_later_down")).otherwise(F.col("_later_up"))
     reply = F.coalesce(in_bucket, later_reply)
-    delay = _micros(F.col("time"), reply)
+    delay = wall_micros(reply) - wall_micros("time")
     answered = reply.isNotNull() & (delay <= window_micros)
     return (
         judged.select(event_day("time").alias("day"), answered.alias("_ok"), delay.alias("_delay"))

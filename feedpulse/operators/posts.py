@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.functions.columns import event_day, is_like, is_view, likes, ratio, views
+from feedpulse.functions.columns import (
+    event_day,
+    is_like,
+    is_view,
+    likes,
+    ratio,
+    views,
+    wall_micros,
+)
 from feedpulse.operators.joins import join_hot_keys
 
 
@@ -74,7 +82,7 @@ def _per_post_user_day(feed: DataFrame) -> DataFrame:
 def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement received by each author over their posts (own actions included)."""
     rows = join_hot_keys(
-        _per_post_user_day(feed), posts.select("post_id", "author_id"), "post_id", key_source=feed.select("post_id")
+        _per_post_user_day(feed), posts.select("post_id", "author_id"), "post_id"
     )
     return (
         rows.groupBy("day", "author_id")
@@ -91,7 +99,7 @@ def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
 def post_topic_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement per post topic (NULL is a topic of its own)."""
     rows = join_hot_keys(
-        _per_post_user_day(feed), posts.select("post_id", "topic"), "post_id", key_source=feed.select("post_id")
+        _per_post_user_day(feed), posts.select("post_id", "topic"), "post_id"
     )
     return (
         rows.groupBy("day", "topic")
@@ -109,7 +117,7 @@ def engagement_by_post_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Views, likes and posts by whole hours between publication and action; negative
     ages (actions logged before publication) are kept."""
     rows = join_hot_keys(feed.select("post_id", "time", "action"), posts.select("post_id", "created_at"), "post_id")
-    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("time"))
+    micros = wall_micros("time") - wall_micros("created_at")
     age_hours = F.floor(micros / F.lit(3_600_000_000)).cast("long")
     return (
         rows.groupBy(age_hours.alias("age_hours"))

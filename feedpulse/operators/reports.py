@@ -16,24 +16,16 @@ from feedpulse.functions.columns import DateLike, format_ratio, round_half_even,
 # Digest wording: a printf template with the fields in order (ISO date, DAU, CTR text,
 # likes, views); override it with the ``template`` argument.
 FEED_DIGEST_TEMPLATE = (
-    "Good morning! Key news-feed metrics\n"
-    "Date: %s\n"
-    "DAU: %d\n"
-    "CTR: %s\n"
-    "Likes: %d\n"
-    "Views: %d"
+    "News feed, %s: %d people took part.\n"
+    "Likes per view came to %s,\n"
+    "from %d likes and %d views."
 )
 
 # Fields in order: ISO date, feed DAU, messenger DAU, CTR text, likes, views, messages.
 APP_DIGEST_TEMPLATE = (
-    "Good morning! Key metrics of the feed and the messenger\n"
-    "Date: %s\n"
-    "Feed DAU: %d\n"
-    "Messenger DAU: %d\n"
-    "Feed CTR: %s\n"
-    "Likes: %d\n"
-    "Views: %d\n"
-    "Messages sent: %d"
+    "Whole app, %s: %d people in the feed, %d writing messages.\n"
+    "Likes per view came to %s, from %d likes and %d views.\n"
+    "The messenger carried %d messages."
 )
 
 FEED_CHART_METRICS = ("dau", "ctr", "views", "likes")

@@ -7,7 +7,8 @@ Each user who acted in either product gets three labels from their whole history
 - ``intensity``: 'light', 'regular' or 'heavy' - at or below the median of actions per
   active day, up to the 90th percentile, or above it. Cut points come from one global
   ``percentile_approx``, a mergeable aggregate, so no task sees all users;
-- ``liker``: true when the user's likes per view is at or above the median liker's.
+- ``liker``: true when the user has liked, and their likes per view are at or above the median
+  of all who have; likes without any view count as above it.
 
 ``segment`` joins product mix and intensity, e.g. 'both_heavy'. The per-user table is
 checkpointed to the shared checkpoint folder before the cut points are computed.
@@ -57,7 +58,7 @@ def user_activity_segments(feed: DataFrame, messages: DataFrame) -> DataFrame:
     # Three cut points from one global, partially aggregated quantile sketch.
     cuts = per_user.agg(
         F.percentile_approx("actions_per_day", [0.5, 0.9], QUANTILE_ACCURACY).alias("apd"),
-        F.percentile_approx("like_rate", 0.5, QUANTILE_ACCURACY).alias("lr"),
+        F.percentile_approx(F.when(F.col("likes") > 0, F.col("like_rate")), 0.5, QUANTILE_ACCURACY).alias("lr"),
     ).first()
     median_apd, p90_apd = (cuts["apd"] or [0.0, 0.0])
     median_lr = cuts["lr"] if cuts["lr"] is not None else 0.0
@@ -72,7 +73,7 @@ def user_activity_segments(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .when(F.col("actions_per_day") <= F.lit(p90_apd), F.lit("regular"))
         .otherwise(F.lit("heavy"))
     )
-    liker = F.coalesce(F.col("like_rate") >= F.lit(median_lr), F.lit(False))
+    liker = (F.col("likes") > 0) & F.coalesce(F.col("like_rate") >= F.lit(median_lr), F.col("views") == 0)
     return labelled.select(
         "user_id",
         "active_days",

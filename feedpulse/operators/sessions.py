@@ -22,24 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.functions.columns import event_day, flag, is_like, is_view
+from feedpulse.functions.columns import event_day, flag, hour_start, is_like, is_view, wall_micros
 
 DEFAULT_GAP_MINUTES = 30
 BUCKET = "1 hour"
 
 
-def _micros(a: Column, b: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", a, b)
-
-
 def feed_sessions(feed: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """One row per session: user_id, session_start, session_end, actions, views, likes."""
     gap = F.lit(int(gap_minutes) * 60_000_000)
     rows = feed.where(F.col("time").isNotNull()).select(
         "user_id",
         "time",
-        F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("_bucket"),
-        _micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("time")).alias("_t"),
+        hour_start("time").alias("_bucket"),
+        wall_micros("time").alias("_t"),
         flag(is_view()).alias("_view"),
         flag(is_like()).alias("_like"),
     )
@@ -62,7 +58,7 @@ def feed_sessions(feed: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Da
     )
     by_user = Window.partitionBy("user_id").orderBy("_s")
     prev_end = F.lag("_e").over(by_user)
-    new_session = F.coalesce((_micros(prev_end, F.col("_s")) > gap).cast("int"), F.lit(1))
+    new_session = F.coalesce((wall_micros("_s") - wall_micros(prev_end) > gap).cast("int"), F.lit(1))
     return (
         fragments.withColumn("_new", new_session)
         .withColumn("_session", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
@@ -81,7 +77,7 @@ def feed_sessions(feed: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Da
 def session_stats_daily(feed: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Per day of session start: sessions, users, mean actions and mean length in seconds."""
     sessions = feed_sessions(feed, gap_minutes)
-    seconds = _micros(F.col("session_start"), F.col("session_end")) / F.lit(1_000_000.0)
+    seconds = (wall_micros("session_end") - wall_micros("session_start")) / F.lit(1_000_000.0)
     return sessions.groupBy(event_day("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("user_id").alias("users"),

@@ -41,8 +41,6 @@ from feedpulse.sources.logs import (
 )
 from feedpulse.sources.report_table import scratch_dir
 
-_RUN_DATES: dict[tuple[str, str | None], dt.date] = {}
-
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed_actions(spark, table_path(data_dir, "feed_actions"))
@@ -61,11 +59,8 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_date(spark: SparkSession, data_dir: str) -> dt.date:
-    """The run date of daily jobs on ``data_dir`` (resolved once per folder and setting)."""
-    key = (data_dir, spark.conf.get("feedpulse.run_date", None))
-    if key not in _RUN_DATES:
-        _RUN_DATES[key] = resolve_run_date(spark, _feed(spark, data_dir))
-    return _RUN_DATES[key]
+    """The run date of daily jobs on ``data_dir``, resolved anew for each job."""
+    return resolve_run_date(spark, _feed(spark, data_dir))
 
 
 def report_range(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:

@@ -35,6 +35,10 @@ from feedpulse.sources.report_table import (
 )
 
 
+def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+
+
 def daily_dimension_load(
     spark: SparkSession,
     feed_path: str,
@@ -58,7 +62,7 @@ def daily_dimension_load(
     if table:
         ensure_report_table(spark, target)
     # A day's report is a few hundred rows: one file per day.
-    write_partitions(dimension_report(feed, messages, run_date).repartition("event_date"), target, mode)
+    write_partitions(dimension_report(feed, messages, run_date).repartition("event_date"), target, mode, replaced=[day])
     if not table:
         ensure_report_table(spark, target)
     return read_report_table(spark, target).where(F.col("event_date") == F.lit(day))
@@ -87,8 +91,11 @@ def dimension_load_resume(
     if first <= day:
         feed = read_feed_actions(spark, feed_path)
         messages = read_message_actions(spark, messages_path)
-        report = dimension_report_range(feed, messages, first, day)
-        write_partitions(report.repartition("event_date"), target, "overwrite")
+        report = dimension_report_range(feed, messages, first, day).persist()
+        # In order, so that a run that stops half-way never leaves a gap before a loaded day.
+        for loaded in _days(first, day):
+            write_partitions(report.where(F.col("event_date") == F.lit(loaded)).coalesce(1), target, "overwrite")
+        report.unpersist()
     return read_report_table(spark, target)
 
 
@@ -103,14 +110,14 @@ def dimension_load_backfill(
     """Recompute the report for [first_day, last_day] from all rows of those days, late
     arrivals included, replacing exactly those days' partitions.
 
-    The report only ever holds days with events, and a day with events keeps them in an
-    append-only log, so every day of the range that has rows is rewritten here.
+    A day of the range that has no events any more ends up without rows.
     """
     ensure_report_table(spark, target)
     feed = read_feed_actions(spark, feed_path)
     messages = read_message_actions(spark, messages_path)
     report = dimension_report_range(feed, messages, first_day, last_day)
-    write_partitions(report.repartition("event_date"), target, "overwrite")
+    days = _days(as_date(first_day), as_date(last_day))
+    write_partitions(report.repartition("event_date"), target, "overwrite", replaced=days)
     return read_report_table(spark, target).where(
         F.col("event_date").between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))
     )
@@ -130,9 +137,9 @@ def feed_daily_report(
     # The trend covers D, so one scan of the log serves both outputs.
     trend = feed_kpis_trend(feed, run_date, max(days, 1)).cache()
     digest = feed_digest(yesterday_from_trend(trend, run_date))
-    write_partitions(digest, f"{out_dir}/feed_digest", "overwrite", "day")
+    write_partitions(digest, f"{out_dir}/feed_digest", "overwrite", "day", [day])
     series = feed_chart_series(trend).withColumn("report_date", F.lit(day))
-    write_partitions(series, f"{out_dir}/feed_chart_series", "overwrite", "report_date")
+    write_partitions(series, f"{out_dir}/feed_chart_series", "overwrite", "report_date", [day])
     trend.unpersist()
     return spark.read.parquet(f"{out_dir}/feed_digest").where(F.col("day") == F.lit(day)).select(
         "day", "dau", "likes", "views", "ctr", "text"
@@ -154,9 +161,9 @@ def app_daily_report(
     day = yesterday(run_date)
     trend = app_kpis_trend(feed, messages, run_date, days).cache()
     digest = app_digest(trend, run_date)
-    write_partitions(digest, f"{out_dir}/app_digest", "overwrite", "day")
+    write_partitions(digest, f"{out_dir}/app_digest", "overwrite", "day", [day])
     series = app_chart_series(trend).withColumn("report_date", F.lit(day))
-    write_partitions(series, f"{out_dir}/app_chart_series", "overwrite", "report_date")
+    write_partitions(series, f"{out_dir}/app_chart_series", "overwrite", "report_date", [day])
     trend.unpersist()
     written = spark.read.schema(
         "feed_dau BIGINT, messenger_dau BIGINT, ctr DOUBLE, likes BIGINT, views BIGINT, "
@@ -171,12 +178,18 @@ def _with_event_date(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
 
 
+def _by_day(landed: DataFrame) -> DataFrame:
+    """Bring a day's rows together before they are written, so that each day gets a few files;
+    adaptive execution splits days that are large."""
+    return landed.hint("rebalance", "event_date")
+
+
 def feed_actions_ingest(spark: SparkSession, feed_path: str, target: str) -> DataFrame:
     """Land the feed log unchanged, partitioned by event day; rows without a time are not
     written. A rerun replaces the days it lands, leaving one copy."""
     feed = read_feed_actions(spark, feed_path)
     landed = feed.where(F.col("time").isNotNull()).withColumn("event_date", event_day("time"))
-    write_partitions(landed, target, "overwrite")
+    write_partitions(_by_day(landed), target, "overwrite")
     return spark.read.schema(_with_event_date(FEED_SCHEMA)).parquet(target)
 
 
@@ -184,17 +197,20 @@ def message_actions_ingest(spark: SparkSession, messages_path: str, target: str)
     """Land the message log partitioned by event day, receiver column named receiver_id."""
     messages = read_message_actions(spark, messages_path)
     landed = messages.where(F.col("time").isNotNull()).withColumn("event_date", event_day("time"))
-    write_partitions(landed, target, "overwrite")
+    write_partitions(_by_day(landed), target, "overwrite")
     return spark.read.schema(_with_event_date(message_schema("receiver_id"))).parquet(target)
 
 
 def _validate(tagged: DataFrame, out_dir: str) -> DataFrame:
-    """One pass over the input: rows are written under ``status=valid`` or
+    """Two passes over the input: rows are written under ``status=valid`` or
     ``status=quarantined`` of ``out_dir``; returns the quarantined rows read back."""
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     columns = tagged.columns
-    # Replaces only the status partitions it writes, so a rerun leaves one copy.
-    write_partitions(tagged.withColumn("status", status), out_dir, "overwrite", "status")
+    # Replaces both parts, also one that has become empty, so a rerun leaves one copy. Each is
+    # written apart: the rows are tagged twice, but never held in memory.
+    rows = tagged.withColumn("status", status)
+    for part in ("valid", "quarantined"):
+        rows.where(F.col("status") == part).drop("status").write.mode("overwrite").parquet(f"{out_dir}/status={part}")
     spark = tagged.sparkSession
     schema = T.StructType([*tagged.schema.fields, T.StructField("status", T.StringType())])
     return (

@@ -28,14 +28,9 @@ def _check_columns(found: list[str], expected: list[str], path: str) -> None:
         raise ValueError(f"{path}: missing columns {missing}; found {found}")
 
 
-_STORED_COLUMNS: dict[str, tuple[str, ...]] = {}
-
-
 def stored_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names stored at ``path``, read from the Parquet footers once per process."""
-    if path not in _STORED_COLUMNS:
-        _STORED_COLUMNS[path] = tuple(spark.read.parquet(path).columns)
-    return _STORED_COLUMNS[path]
+    """Column names stored at ``path``, read from a Parquet footer."""
+    return tuple(spark.read.parquet(path).columns)
 
 
 def read_feed_actions(spark: SparkSession, path: str) -> DataFrame:

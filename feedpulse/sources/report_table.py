@@ -5,15 +5,17 @@ has no ``/`` or ``:`` in it (``db.report`` or ``report``). A daily job replaces
 partitions of the days it computed (dynamic partition overwrite), so a rerun or a retry
 after a failed write leaves exactly one copy of its days and never touches other days.
 ``mode="append"`` keeps the plain-insert behaviour, where a rerun adds a second copy.
-Spark's commit protocol makes each write all-or-nothing, and tasks lost with an executor
-are simply rerun.
+Tasks lost with an executor are simply rerun. A write of several days moves one day after
+another into place when it commits, so jobs that must not leave gaps write day by day.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from feedpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
@@ -60,13 +62,46 @@ def write_partitions(
     target: str,
     mode: str = "overwrite",
     partition_column: str = "event_date",
+    replaced: Sequence[object] = (),
 ) -> None:
     """Write ``df`` partitioned by ``partition_column`` to a path or an existing table.
 
-    ``overwrite`` replaces only the partitions present in ``df``; ``append`` adds rows.
+    ``overwrite`` replaces the partitions present in ``df`` and empties those of ``replaced``
+    that are not, so a day without rows ends up without rows; ``append`` adds rows.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    if mode == "overwrite" and replaced:
+        df = df.persist()
+        present = {str(r[0]) for r in df.select(partition_column).distinct().collect()}
+        _write(df, target, mode, partition_column)
+        _empty_partitions(df, target, partition_column, [v for v in replaced if str(v) not in present])
+        df.unpersist()
+    else:
+        _write(df, target, mode, partition_column)
+
+
+def _empty_partitions(df: DataFrame, target: str, column: str, values: Sequence[object]) -> None:
+    """Leave no row in the given partitions of a report table that hold any."""
+    spark = df.sparkSession
+    if not values:
+        return
+    if is_table_name(target):
+        held = spark.table(target)
+    else:
+        try:
+            held = spark.read.schema(df.schema).parquet(target)
+        except AnalysisException:  # nothing was ever written
+            return
+    stale = held.where(F.col(column).isin(list(values))).select(column).distinct().collect()
+    for (value,) in stale:
+        if is_table_name(target):
+            spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({column} = '{value}')")
+        else:
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{target}/{column}={value}")
+
+
+def _write(df: DataFrame, target: str, mode: str, partition_column: str) -> None:
     if is_table_name(target):
         _insert_into_table(df, target, overwrite=(mode == "overwrite"))
         return

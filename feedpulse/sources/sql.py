@@ -13,6 +13,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_options(query: str, jdbc_url: str, more: Mapping[str, str]) -> dict[str, str]:
+    """Options of a database read. Spark splits a read by ``partitionColumn`` only if the query
+    is given as a table, so it then becomes a named subquery."""
+    source = {"dbtable": f"({query}) AS source"} if "partitionColumn" in more else {"query": query}
+    return {"url": jdbc_url, **source, **more}
+
+
 def sql_source(
     spark: SparkSession,
     query: str,
@@ -23,10 +30,9 @@ def sql_source(
     """The result of ``query``; a JDBC read when ``jdbc_url`` is given."""
     if jdbc_url is None:
         return spark.sql(query, args=dict(args or {}))
-    reader = spark.read.format("jdbc").option("url", jdbc_url).option("query", query)
-    for key, value in (jdbc_options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    if args:
+        raise ValueError("a database query takes no args; write the values into the query")
+    return spark.read.format("jdbc").options(**read_options(query, jdbc_url, jdbc_options or {})).load()
 
 
 def append_jdbc(df: DataFrame, jdbc_url: str, table: str, jdbc_options: Mapping[str, str] | None = None) -> None:

@@ -13,17 +13,16 @@ from feedpulse.schemas import FEED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 from feedpulse.sources.logs import table_path
 from feedpulse.sources.report_table import scratch_dir
 from feedpulse.streaming import hourly, ingest, kpis, report, sessions
-from feedpulse.streaming.sources import stream_feed_actions, stream_message_actions
+from feedpulse.streaming.sources import stream_feed_actions, stream_message_actions, table_stream
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_feed_actions(spark, data_dir, "feed_actions.parquet")
+    return stream_feed_actions(spark, table_stream(table_path(data_dir, "feed_actions")))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_message_actions(
-        spark, data_dir, "message_actions.parquet", sample_file=table_path(data_dir, "message_actions")
-    )
+    path = table_path(data_dir, "message_actions")
+    return stream_message_actions(spark, table_stream(path), sample_file=path)
 
 
 def streaming_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

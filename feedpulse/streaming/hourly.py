@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.columns import flag, is_like, is_view, ratio
-from feedpulse.streaming.sources import event_time
+from feedpulse.streaming.sources import event_time, wall_clock
 
 DEFAULT_LATENESS = "30 minutes"
 
@@ -52,7 +52,7 @@ def hourly_feed_kpis_stream(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -
             F.sum("_row").alias("actions"),
         )
         .select(
-            F.col("_hour.start").cast("timestamp_ntz").alias("hour"),
+            wall_clock(F.col("_hour.start")).alias("hour"),
             "feed_users",
             "likes",
             "views",

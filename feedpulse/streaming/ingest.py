@@ -1,49 +1,38 @@
 """Streaming landing of the feed log without exact repeats, partitioned by event day.
 
-Re-sent batches repeat rows exactly, received_at included, and arrive together, so rows
-are deduplicated on every column under a watermark on ``received_at``: the state keeps a
-row only until the stream has moved ``lateness`` past its arrival time. The file sink
-commits each micro-batch through its own log, so restarts write every distinct row once.
-A row arriving more than ``lateness`` behind the newest arrival already seen would be
-dropped as late; the stream is read in arrival order, so none is.
+Each micro-batch drops its own repeats and then the rows that the sink already holds on the
+same event days, however long ago they arrived. A batch that is run again after a stop finds
+what it had written before, so every distinct row is landed once and none is lost as late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.columns import event_day
-from feedpulse.streaming.sources import event_time
-
-DEFAULT_LATENESS = "1 hour"
-
-
-def dedup_feed_stream(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    columns = feed.columns
-    return (
-        feed.withColumn("_arrival", event_time("received_at"))
-        .withWatermark("_arrival", lateness)
-        .dropDuplicates([*columns, "_arrival"])
-        .select(*columns, event_day("time").alias("event_date"))
-    )
-
-
-def start_dedup_ingest(
-    feed: DataFrame,
-    sink: str,
-    checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
-) -> StreamingQuery:
-    writer = (
-        dedup_feed_stream(feed, lateness)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("event_date")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
+
+
+def land_new_rows(batch: DataFrame, sink: str) -> None:
+    """Append the rows of a batch that ``sink`` doesn't hold yet; NULL equals NULL."""
+    rows = batch.withColumn("event_date", event_day("time")).distinct().persist()
+    days = [r["event_date"] for r in rows.select("event_date").distinct().collect()]
+    schema = T.StructType([*batch.schema.fields, T.StructField("event_date", T.DateType())])
+    # An empty append creates the sink, so that the first batch can read it too.
+    rows.limit(0).write.mode("append").partitionBy("event_date").parquet(sink)
+    same_days = F.col("event_date").isin([d for d in days if d is not None])
+    if None in days:
+        same_days = same_days | F.col("event_date").isNull()
+    landed = batch.sparkSession.read.schema(schema).parquet(sink).where(same_days)
+    new = rows.exceptAll(landed.select(*rows.columns))
+    new.repartition("event_date", F.pmod(F.xxhash64("user_id", "post_id"), F.lit(8))).write.mode("append").partitionBy("event_date").parquet(sink)
+    rows.unpersist()
+
+
+def start_dedup_ingest(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = feed.writeStream.foreachBatch(lambda batch, _: land_new_rows(batch, sink)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

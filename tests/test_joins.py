@@ -1,71 +1,31 @@
-"""The hot-key join equals a plain join and keeps hot keys out of the shuffle."""
+"""The salted join returns what a plain join returns, and reads the large side once."""
 
 from __future__ import annotations
 
-import re
-
+import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators.joins import hot_keys, join_hot_keys
-
-
-def test_hot_key_join_equals_plain_join(spark):
-    # Made-up rows: key 1 holds most of the big side; key 9 has no match.
-    big = spark.range(0, 5000).select(
-        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 10).cast("long").alias("k"),
-        F.col("id").alias("v"),
-    )
-    small = spark.createDataFrame([(k, f"name{k}") for k in range(0, 9)], "k long, name string")
-    for how in ("inner", "left"):
-        expected = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
-        got = sorted(map(tuple, join_hot_keys(big, small, "k", how, max_hot_keys=4).collect()), key=str)
-        assert got == expected
-
-
-def test_hot_keys_are_bounded(spark):
-    big = spark.range(0, 1000).select((F.col("id") % 100).alias("k"))
-    assert hot_keys(big, "k", max_hot_keys=10) == []
-    skewed = big.unionByName(spark.range(0, 5000).select(F.lit(7).cast("long").alias("k")))
-    assert hot_keys(skewed, "k", max_hot_keys=10) == [7]
-    assert len(hot_keys(skewed, "k", max_hot_keys=1000)) <= 1000
+from feedpulse.operators.joins import join_hot_keys
 
 
-def test_hot_keys_counted_on_another_source(spark):
-    # Made-up rows: keys counted on a raw log, joined on a reduced table of it; NULL keys
-    # never match and are kept by the left join.
-    raw = spark.range(0, 3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(5)).when(F.col("id") % 97 == 1, F.lit(None)).otherwise(F.col("id") % 50)
-        .cast("long").alias("k")
-    )
-    reduced = raw.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    small = spark.createDataFrame([(k, k * 10) for k in range(0, 40)], "k long, w long")
-    assert hot_keys(raw, "k", max_hot_keys=4) == [5]
-    for how in ("inner", "left"):
-        expected = sorted(map(tuple, reduced.join(small, "k", how).collect()), key=str)
-        got = join_hot_keys(reduced, small, "k", how, max_hot_keys=4, key_source=raw)
-        assert sorted(map(tuple, got.collect()), key=str) == expected
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_equals_a_plain_join(spark, how):
+    # Made-up keys: 7 holds most rows, some rows have no key and some keys no partner.
+    key = F.when(F.col("id") % 10 < 7, 7).when(F.col("id") % 10 == 8, None).otherwise(F.col("id") % 50)
+    big = spark.range(1000).select(key.alias("k"), (F.col("id") % 20).alias("x"))
+    small = spark.range(30).select(F.col("id").cast("int").alias("k"), (F.col("id") * 2).alias("y"))
+    got = sorted(map(str, join_hot_keys(big, small, "k", how).collect()))
+    assert got == sorted(map(str, big.join(small, "k", how).collect()))
 
 
-def test_hot_keys_are_salted_and_the_big_side_read_once(spark):
-    # Made-up rows: key 3 holds most of the big side.
-    big = spark.range(0, 4000).select(
-        F.when(F.col("id") % 5 != 0, F.lit(3)).otherwise(F.col("id")).cast("long").alias("k")
-    )
-    small = spark.range(0, 3999).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
-    df = join_hot_keys(big, small, "k", max_hot_keys=10, salts=8)
-    text = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert text.count("Range (0, 4000") == 1 and "Union" not in text
-    assert re.search(r"Join \[k#\d+L, _salt#\d+\]", text)
-    assert df.count() == big.join(small, "k").count()
+def test_a_hot_key_is_spread(spark):
+    big = spark.range(1000).select(F.lit(7).alias("k"), "id")
+    small = spark.createDataFrame([(7, "a")], "k int, y string")
+    plan = join_hot_keys(big, small, "k", salts=4)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan and plan.count("Range (") == 1
 
 
-def test_salted_join_keeps_every_row_of_a_varied_big_side(spark):
-    # Made-up rows: two columns, so a hot key's rows hash to different salts.
-    big = spark.range(0, 3000).select(
-        F.when(F.col("id") % 4 != 0, F.lit(11)).otherwise(F.col("id") % 50).cast("long").alias("k"),
-        F.col("id").alias("v"),
-    )
-    small = spark.range(0, 40).select(F.col("id").alias("k"), F.col("id").cast("string").alias("name"))
-    for how in ("inner", "left"):
-        got = sorted(map(tuple, join_hot_keys(big, small, "k", how, max_hot_keys=5, salts=16).collect()))
-        assert got == sorted(map(tuple, big.join(small, "k", how).collect()))
+def test_other_joins_are_refused(spark):
+    one = spark.range(1).toDF("k")
+    with pytest.raises(ValueError):
+        join_hot_keys(one, one, "k", "outer")
