@@ -22,13 +22,13 @@ CAPITALS = "[A-Z]+"
 
 #: Name of each rule and when a document fails it. A rule's bit is its place in this list,
 #: so new rules go to the end and none is ever removed.
-RULES: list[tuple[str, Column]] = [
-    ("few_words", F.expr("n_words < 50")),
-    ("repeated_windows", F.expr("100 * n_repeat_words > 50 * n_words")),
-    ("symbols", F.expr("10 * n_symbols > 3 * n_words")),
-    ("repeated_lines", F.expr("n_lines >= 4 AND 2 * n_dup_lines > n_lines")),
-    ("word_length", F.expr("word_chars < 2 * n_words OR word_chars > 15 * n_words")),
-    ("capitals", F.expr("2 * n_capitals > word_chars")),
+RULES: list[tuple[str, str]] = [
+    ("few_words", "n_words < 50"),
+    ("repeated_windows", "100 * n_repeat_words > 50 * n_words"),
+    ("symbols", "10 * n_symbols > 3 * n_words"),
+    ("repeated_lines", "n_lines >= 4 AND 2 * n_dup_lines > n_lines"),
+    ("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
+    ("capitals", "2 * n_capitals > word_chars"),
 ]
 
 #: Rules whose failure rejects a document, by version of the policy.
@@ -87,7 +87,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents with their measurements and ``failures``, one bit per failed rule."""
-    bits = [F.when(fails, F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, (_, fails) in enumerate(RULES)]
+    bits = [F.when(F.expr(fails), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, (_, fails) in enumerate(RULES)]
     return measure(docs, text).withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 

@@ -150,12 +150,19 @@ def _settled(places: DataFrame, copies_count: bool) -> tuple[DataFrame, DataFram
     return inside.select("text_key", "first", "last"), stretches
 
 
+def _joined(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """The few texts that have rows in ``found``, with them. Only the keys are ever broadcast, and
+    only the texts that match are shuffled."""
+    found = found.checkpoint()
+    return texts.join(broadcast_if_small(found.select("text_key")), "text_key", "left_semi").join(found.hint("merge"), "text_key")
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """text_key, first, last: ranges of starts of strings that occur more than once."""
     texts = docs.select(F.xxhash64(text_of()).alias("text_key"), text_of().alias("text"))
     found, stretches = _settled(_anchors(texts, length), copies_count=True)
     for size in (GROUP, 1):
-        more, stretches = _settled(_groups(texts.join(broadcast_if_small(stretches), "text_key"), length, size), copies_count=False)
+        more, stretches = _settled(_groups(_joined(texts, stretches), length, size), copies_count=False)
         found = found.unionByName(more)
     return found
 
@@ -191,5 +198,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), F.xxhash64(text_of()).alias("text_key"))
-    marked = keyed.join(broadcast_if_small(ranges, 200_000), "text_key", "left").select("doc_id", "text", "ranges")
+    ranges = ranges.checkpoint()
+    whole = keyed.join(broadcast_if_small(ranges.select("text_key")), "text_key", "left_anti")
+    marked = _joined(keyed, ranges).unionByName(whole, allowMissingColumns=True).select("doc_id", "text", "ranges")
     return marked.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
