@@ -22,8 +22,7 @@ from feedpulse.functions.columns import event_day
 
 DEFAULT_HORIZON = 7
 # Two weeks: every weekday is seen twice, and the trend stays local - user growth slows as
-# a product matures, and a longer fit overshoots it (held-out error 2.6% at 14 days, 7.6% at 28
-# on the test logs, against 4% for repeating the last value).
+# a product matures, and a longer fit overshoots it.
 DEFAULT_HISTORY_DAYS = 14
 
 
