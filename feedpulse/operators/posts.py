@@ -61,14 +61,19 @@ def top_posts_daily(feed: DataFrame, k: int = 10) -> DataFrame:
 
 def post_reach(feed: DataFrame) -> DataFrame:
     """Lifetime reach per acted-on post: distinct viewers and likers, views, likes and
-    the first and last action time."""
-    return feed.groupBy("post_id").agg(
-        F.count_distinct(F.when(is_view(), F.col("user_id"))).alias("reach"),
-        F.count_distinct(F.when(is_like(), F.col("user_id"))).alias("likers"),
-        views().alias("views"),
-        likes().alias("likes"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+    the first and last action time. Rows are reduced to one per (post, user) first, so the
+    users of a viral post are counted in many tasks."""
+    per_user = feed.groupBy("post_id", "user_id").agg(
+        views().alias("views"), likes().alias("likes"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+    known = F.col("user_id").isNotNull()
+    return per_user.groupBy("post_id").agg(
+        F.count_if(known & (F.col("views") > 0)).alias("reach"),
+        F.count_if(known & (F.col("likes") > 0)).alias("likers"),
+        F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
     )
 
 

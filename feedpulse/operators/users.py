@@ -217,16 +217,16 @@ def retention_by_source(feed: DataFrame, max_n: int = 28) -> DataFrame:
 
 def user_attribute_conflicts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """(day, user) pairs whose feed and sent-message rows disagree on gender, age or os;
-    NULL counts as one value and values are compared as stored."""
-    rows = feed.select("user_id", "time", "gender", "age", "os").unionByName(
-        messages.select("user_id", "time", "gender", "age", "os")
-    )
+    NULL counts as one value and values are compared as stored. Rows are reduced to distinct
+    attribute tuples before values are counted."""
+    columns = [event_day("time").alias("day"), "user_id", "gender", "age", "os"]
+    rows = feed.select(*columns).unionByName(messages.select(*columns)).distinct()
 
     def values(c: str):
         return (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).cast("long")
 
     return (
-        rows.groupBy(event_day("time").alias("day"), "user_id")
+        rows.groupBy("day", "user_id")
         .agg(values("gender").alias("gender_values"), values("age").alias("age_values"),
              values("os").alias("os_values"))
         .where((F.col("gender_values") > 1) | (F.col("age_values") > 1) | (F.col("os_values") > 1))
