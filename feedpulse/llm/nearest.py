@@ -2,7 +2,9 @@
 
 The graph starts from random hyperplanes: vectors on the same side of all of them are likely
 neighbours. Then each round joins every vector's neighbours, in both directions, with each
-other: a neighbour of a neighbour is likely a neighbour too. Rounds end when few lists change.
+other: a neighbour of a neighbour is likely a neighbour too. Only pairs of which one is new there
+are compared, and only those nearer than a list's last entry are kept. Rounds end when few lists
+change.
 A query walks the graph greedily, always from the nearest vectors found so far, until a step
 brings nothing nearer.
 
@@ -28,6 +30,7 @@ GROUP = 64  # nodes compared with each other at once
 PLANTINGS = 3  # groupings by hyperplanes that the graph starts from
 MAX_ROUNDS = 12
 SETTLED = 0.05  # share of changed links at which building ends
+ANY = -(2**39)  # less than any cosine in millionths
 BEAM = 96  # nearest vectors that a search walks on from
 RESCORED = 32  # nearest vectors by code that are scored exactly
 
@@ -71,7 +74,10 @@ def _grouped_nodes(nodes: DataFrame, dimensions: int, groups: int) -> DataFrame:
 
 
 def _compared(groups: DataFrame) -> DataFrame:
-    """Links (u, v, near) between all members of each bounded group, up to LINKS for each member."""
+    """New links (u, v, near) within each bounded group, up to LINKS for each member.
+
+    Members that were there before aren't compared with each other again, and a link has to be
+    nearer than the member's ``bar``."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,42 +87,47 @@ def _compared(groups: DataFrame) -> DataFrame:
                 code = np.frombuffer(b"".join(members.values.field("code").to_pylist()), np.int8).reshape(len(node), -1).astype(np.float32)
                 code /= np.linalg.norm(code, axis=1, keepdims=True)
                 near = np.rint(code @ code.T * 1e6).astype(np.int64)
-                near[node[:, None] == node] = -(2**40)
+                fresh, bar = (members.values.field(name).to_numpy(zero_copy_only=False) for name in ("fresh", "bar"))
+                near[(node[:, None] == node) | ~(fresh[:, None] | fresh)] = ANY
                 k = min(LINKS, len(node) - 1)
                 if k > 0:
                     best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                    found.append((np.repeat(node, k), node[best].ravel(), np.take_along_axis(near, best, axis=1).ravel()))
+                    links = np.take_along_axis(near, best, axis=1)
+                    row, column = np.nonzero(links > bar[:, None])
+                    found.append((node[row], node[best[row, column]], links[row, column]))
             columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in (zip(*found) if found else [[]] * 3)]
             yield pa.record_batch(columns, ["u", "v", "near"])
 
-    return groups.mapInArrow(compared, "u long, v long, near long").where("u <> v")
+    return groups.mapInArrow(compared, "u long, v long, near long").withColumn("fresh", F.lit(True))
 
 
 def _nearest_links(links: DataFrame) -> DataFrame:
-    """The LINKS nearest of each node's links."""
-    best = links.groupBy("u", "v").agg(F.max("near").alias("near"))
+    """The LINKS nearest of each node's links; ``fresh`` ones have not been there before."""
+    best = links.groupBy("u", "v").agg(F.max("near").alias("near"), F.bool_and("fresh").alias("fresh"))
     rank = F.row_number().over(Window.partitionBy("u").orderBy(F.desc("near"), "v"))
     return best.withColumn("_rank", rank).where(F.col("_rank") <= LINKS).drop("_rank")
 
 
 def _in_parts(rows: DataFrame, key: str) -> DataFrame:
-    """``members`` of each key, in parts of about GROUP nodes chosen at random."""
+    """``members`` of each key with a fresh one, in parts of about GROUP nodes chosen at random."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("_parts"))
     part = F.pmod(F.xxhash64("node", key), F.col("_parts"))
-    return rows.join(sizes, key).groupBy(key, part.alias("_part")).agg(F.collect_list(F.struct("node", "code")).alias("members"))
+    members = F.collect_list(F.struct("node", "code", "fresh", "bar")).alias("members")
+    return rows.join(sizes, key).groupBy(key, part.alias("_part")).agg(members).where(F.exists("members", lambda m: m["fresh"]))
 
 
 def neighbour_graph(coded: DataFrame, count: int) -> DataFrame:
     """Links (u, v, near) from every node to about its LINKS nearest ones."""
-    planted = coded.select("node", "code", F.posexplode("groups").alias("p", "g")).withColumn("key", F.struct("p", "g"))
-    graph = _nearest_links(_compared(_in_parts(planted, "key"))).checkpoint()
+    planted = coded.select("node", "code", F.posexplode("groups").alias("p", "g"), F.lit(True).alias("fresh"), F.lit(ANY).alias("bar"))
+    graph = _nearest_links(_compared(_in_parts(planted.withColumn("key", F.struct("p", "g")), "key"))).checkpoint()
     for _ in range(MAX_ROUNDS):
-        around = graph.select("u", "v").unionByName(graph.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-        members = around.withColumnRenamed("v", "node").join(coded.select("node", "code"), "node")
-        better = _nearest_links(graph.unionByName(_compared(_in_parts(members, "u")))).checkpoint()
-        changed = better.join(graph, ["u", "v"], "left_anti").count()
-        graph = better
-        if changed <= SETTLED * LINKS * count:
+        both_ways = graph.select("u", F.col("v").alias("node"), "fresh").unionByName(graph.select(F.col("v").alias("u"), F.col("u").alias("node"), "fresh"))
+        around = both_ways.groupBy("u", "node").agg(F.bool_or("fresh").alias("fresh"))
+        bars = graph.groupBy(F.col("u").alias("node")).agg(F.when(F.count(F.lit(1)) == LINKS, F.min("near")).otherwise(ANY).alias("bar"))
+        listed = coded.select("node", "code").join(bars, "node", "left").fillna(ANY, "bar")
+        new = _compared(_in_parts(around.join(listed, "node"), "u"))
+        graph = _nearest_links(graph.withColumn("fresh", F.lit(False)).unionByName(new)).checkpoint()
+        if graph.where("fresh").count() <= SETTLED * LINKS * count:
             break
     return graph
 
