@@ -1,7 +1,7 @@
 """Recognition of licences by the sentences that announce or spell them out.
 
-Every sentence of a document is normalised and looked up among known licence sentences. What
-remains of a document is a short sequence of sentence identifiers, and ordered rules name the
+A document is normalised and searched for known licence sentences, which may be wrapped over
+several lines and carry comment marks. What remains of a document is a short sequence of sentence identifiers, and ordered rules name the
 licence from it: the first rules ask for longer sequences, so a full text is not mistaken for
 the shorter licence that it contains.
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.text import text_of
 
 #: Every known sentence holds one of these.
-SIGNAL = r"(?i)licen[sc]e|permission|redistribution|warrant|public domain|all rights reserved"
+SIGNAL = r"(?i)licen[sc]e|permission|redistribution|warrant|public\W+domain|rights\W+reserved"
 
 #: Known sentences in normal form: lower-case words and numbers with single blanks.
 SENTENCES = {
@@ -84,26 +84,32 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of a text's known licence sentences, in order. A sentence ends at a line
-    break or after ``.``, ``!``, ``?``, ``:`` or ``;`` and a blank."""
-    sentences = F.split(text, r"\n+|(?<=[.!?:;])[ \t]+", -1)
-    normal = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    """Identifiers of a text's known licence sentences, in order.
+
+    A known sentence starts and ends at a line break, at an end of the text or where a blank
+    follows ``.``, ``!``, ``?``, ``:`` or ``;``. It may hold such places too, as wrapped lines do.
+    """
+    marked = F.regexp_replace(F.lower(text), r"(?<=[.!?:;])[ \t]", "\n")
+    normal = F.regexp_replace(F.regexp_replace(marked, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "|")
+    longest_first = sorted(SENTENCES.values(), key=len, reverse=True)
+    pattern = rf"(?<![^|]) ?(?:{'|'.join(s.replace(' ', '[ |]') for s in longest_first)})(?= ?(?:\||$))"
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    found = F.transform(F.filter(normal, lambda s: F.length(s) > 0), lambda s: F.try_element_at(known, s))
-    return F.when(text.rlike(SIGNAL), F.array_compact(found)).otherwise(F.array().cast("array<string>"))
+    found = F.transform(F.regexp_extract_all(normal, F.lit(pattern), F.lit(0)), lambda s: F.try_element_at(known, F.trim(F.translate(s, "|", " "))))
+    return F.when(text.rlike(SIGNAL), found).otherwise(F.array().cast("array<string>"))
 
 
 def recognise(docs: DataFrame) -> DataFrame:
     """Add ``sentences``, the known ones in order, and ``licenses``, all that the rules find.
 
     Each rule takes its sentences out of the sequence, so later and shorter ones don't find
-    them again. A NULL or empty text has no licence.
+    them again. Reserved rights count only without any other licence, since many licences follow
+    such a line. A NULL or empty text has no licence.
     """
     found = docs.withColumn("sentences", sentence_ids(text_of()))
     left = F.concat(F.lit(";"), F.array_join("sentences", ";;"), F.lit(";"))
 
     def apply(state: Column, rule: Column) -> Column:
-        hit = F.contains(state["left"], rule["sentences"])
+        hit = F.contains(state["left"], rule["sentences"]) & ((rule["license"] != "Proprietary") | (F.size(state["licenses"]) == 0))
         return F.struct(
             F.when(hit, F.replace(state["left"], rule["sentences"], F.lit("|"))).otherwise(state["left"]).alias("left"),
             F.when(hit, F.array_union(state["licenses"], F.array(rule["license"]))).otherwise(state["licenses"]).alias("licenses"),
