@@ -278,6 +278,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each component left; those without doc_id all stay."""
-    surplus = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_small(surplus), "doc_id", "left_anti").select(*docs.columns)
+    """The documents with exactly one row of each component left, whatever their doc_ids.
+
+    It is the one with the smallest doc_id, or any if none has one. Rows without a word all stay.
+    """
+    sketches = sketch(docs, shingle_words).checkpoint()
+    roots = components(docs, sketches, shingle_words, percent)
+    rows = sketches.where("set_id IS NOT NULL").join(roots, "set_id", "left").withColumn("row_key", F.xxhash64("text_key", "doc_id"))
+    rows = rows.groupBy("row_key", F.coalesce("root", "set_id").alias("root")).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key", "n"))
+    kept = rows.groupBy("root").agg(first.alias("first")).select("first.row_key", "first.n").checkpoint()
+    repeated = kept.where("n > 1").select("row_key")
+    surplus = rows.join(kept, "row_key", "left_anti").select("row_key")
+
+    key = F.xxhash64(F.xxhash64("text"), F.col("doc_id").cast("long"))
+    gone = broadcast_if_small(surplus.unionByName(repeated))
+    left = docs.join(gone, key == gone["row_key"], "left_anti")
+    if repeated.isEmpty():
+        return left
+    again = broadcast_if_small(repeated)
+    copies = docs.join(again, key == again["row_key"], "left_semi").select(key.alias("row_key"), F.struct(*docs.columns).alias("row"))
+    return left.unionByName(copies.groupBy("row_key").agg(F.first("row").alias("row")).select("row.*"))
