@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import language_model, licenses, mixing, near_duplicates, nearest, packing, quality, repeated_text
+from feedpulse.llm import alignment, exact_copies, fill_in_middle, language_model, licenses, mixing, near_duplicates, nearest, packing, quality, repeated_text
 from feedpulse.llm import personal_data as personal_data_spans
 from feedpulse.llm.text import n_words, text_of
 
@@ -81,3 +83,24 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states, and the sentences that show them."""
     found = licenses.recognise(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), F.array_join("licenses", ",").alias("licenses"), F.array_join("sentences", ",").alias("sentences"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut at line ends for filling in its middle, with digests of what is
+    written and of what it restores to."""
+    cut = fill_in_middle.rearrange(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def exact_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text, and which one of them stays."""
+    return exact_copies.copies(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in every document."""
+    vocabularies = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align(_table(spark, data_dir, "documents").select("doc_id", "text"), *vocabularies)
