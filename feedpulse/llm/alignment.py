@@ -29,8 +29,8 @@ from feedpulse.llm.chat import PATTERN
 from feedpulse.llm.text import text_of
 from feedpulse.sources.report_table import scratch_dir
 
-PART_CHARS = 1 << 20  # characters encoded together; a longer text is a part of its own
-PART_TOKENS = 1 << 20
+PART_CHARS = 1 << 18  # characters encoded together; a longer text is a part of its own
+PART_TOKENS = 1 << 17
 FREQUENT = 1 << 21
 
 
