@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 LINKS = 16  # neighbours kept per node
 BLOCK = 8192  # nodes of a leaf, about
+FIRST_SPLITS = 3  # a smaller table is split as well while leaves have SMALL_BLOCK nodes, for more tasks
+SMALL_BLOCK = 1024
 SAMPLE = 1 << 16  # nodes that trees are fitted to
 LEAF_SAMPLE = 16  # of these, least in a leaf; larger leaves are dealt into blocks at random
 MAX_ROUNDS = 12
@@ -141,8 +143,8 @@ def _nearest_in_block(block: pa.Table) -> pa.Table:
 
 def neighbour_graph(coded: DataFrame, count: int) -> DataFrame:
     """node, its LINKS nearest nodes found as ``links``, nearest first, and their cosines as ``near``."""
-    depth = max(0, int(np.ceil(np.log2(max(1, count) / BLOCK))))
-    depth = min(depth, int(np.log2(SAMPLE / LEAF_SAMPLE)))
+    splits = max(np.ceil(np.log2(max(1, count) / BLOCK)), min(FIRST_SPLITS, np.log2(max(1, count) / SMALL_BLOCK)), 0)
+    depth = int(min(splits, np.log2(SAMPLE / LEAF_SAMPLE)))
     sample = _directions(coded.orderBy("node").limit(SAMPLE).select("code").toArrow()["code"]) if count else np.zeros((0, 1), np.float32)
     graph = coded.select("node", F.array().cast("array<long>").alias("links"))
     for seed in range(MAX_ROUNDS):

@@ -13,11 +13,13 @@ Patterns and values are counted over all documents; texts stay where they are re
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.small_tables import broadcast_if_small
-from feedpulse.llm.text import text_of
+from feedpulse.llm.small_tables import BROADCAST_ROWS, broadcast_if_small
+from feedpulse.llm.text import let, running, text_of
 
 #: Formats, written so that a search never returns to characters it has read.
 #: An address starts where its run of characters does, or where the last match has ended.
@@ -36,7 +38,8 @@ MIN_SEEDS = 3  # distinct known values that a trusted pattern has
 MIN_KNOWN = 0.5  # share of them among all values in the pattern
 MIN_FOLLOWED = 0.2  # share of the word's occurrences that such a value follows
 
-SPANS = "array<struct<kind:int,start:int,end:int,value:string,context:string>>"
+SPANS = "array<struct<kind:int,start:int,end:int,value:string,context:string,end_byte:int>>"
+PLACES = "array<struct<kind:int,start:int,end:int,end_byte:int>>"
 
 
 def _digits(value: Column) -> Column:
@@ -64,25 +67,44 @@ def _holds(kind: str, value: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """Leftmost matches that don't overlap, with their place in code points and the word before."""
+    """Leftmost matches that don't overlap, with their places and the word before. Matches are ASCII."""
     before = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.zip_with(before, found, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"),
-        value.alias("value"),
-        F.lower(F.regexp_extract(F.right(gap, F.lit(48)), r"(\pL+)\PL*$", 1)).alias("context"),
-    ))
-
-    def place(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.length(part["value"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"), part["context"].alias("context")
+
+    def placed(gaps: Column, values: Column) -> Column:
+        def ends(length: Callable[[Column], Column]) -> Column:
+            steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: (length(gap) + F.length(value)).cast("long"))
+            return running(steps, lambda a, b: a + b)
+
+        return F.zip_with(
+            F.arrays_zip(gaps.alias("gap"), values.alias("value")), F.arrays_zip(ends(F.length).alias("end"), ends(F.octet_length).alias("end_byte")),
+            lambda part, place: F.struct(
+                F.lit(kind).alias("kind"), (place["end"] - F.length(part["value"])).cast("int").alias("start"), place["end"].cast("int").alias("end"),
+                part["value"].alias("value"), F.lower(F.regexp_extract(F.right(part["gap"], F.lit(48)), r"(\pL+)\PL*$", 1)).alias("context"),
+                place["end_byte"].cast("int").alias("end_byte"),
+            ),
         )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()), none, place, lambda done: done["spans"])
+    spans = let(before, lambda gaps: let(found, lambda values: placed(gaps, values)))
+    return F.filter(spans, lambda s: s["value"].isNotNull()).cast(SPANS)
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``others`` that overlap none of ``spans``, by start."""
+    far = 2**31 - 1
+
+    def chosen(both: Column) -> Column:
+        reached = running(F.transform(both, lambda b: F.when(b["own"], F.lit(0)).otherwise(b["end"]).cast("long")), F.greatest)
+        starts = F.transform(both, lambda b: F.when(b["own"], F.lit(far)).otherwise(b["start"]).cast("long"))
+        following = F.reverse(running(F.reverse(starts), F.least, far))
+        near = F.zip_with(both, F.zip_with(reached, following, lambda end, start: F.struct(end.alias("end"), start.alias("start"))), lambda b, n: F.struct(b.alias("b"), n.alias("n")))
+        free = F.filter(near, lambda x: x["b"]["own"] & (x["n"]["end"] <= x["b"]["start"]) & (x["n"]["start"] >= x["b"]["end"]))
+        return F.transform(free, lambda x: x["b"]["span"])
+
+    def marked(own: bool) -> Callable[[Column], Column]:
+        return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(own).alias("own"), s.alias("span"))
+
+    return let(F.sort_array(F.concat(F.transform(others, marked(True)), F.transform(spans, marked(False)))), chosen)
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -101,7 +123,7 @@ def scan(docs: DataFrame) -> DataFrame:
     )
     return docs.withColumn("seeds", F.concat(*map(valid, KINDS))).withColumn("_others", others).withColumn(
         "lookalikes",
-        F.filter("_others", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))),
+        F.when((F.size("seeds") > 0) & (F.size("_others") > 0), _apart(F.col("seeds"), F.col("_others"))).otherwise(F.col("_others")),
     ).drop("_others")
 
 
@@ -149,42 +171,51 @@ def known_values(docs: DataFrame, scanned: DataFrame) -> DataFrame:
 def find(docs: DataFrame) -> DataFrame:
     """Add ``seeds`` and ``spans``: all identifiers as (kind, start, end), by kind and start.
 
-    Places count code points from 0, the end is exclusive and ``kind`` is a place in KINDS.
+    Places count code points from 0, the end is exclusive and ``kind`` is a place in KINDS;
+    ``end_byte`` is the end in UTF-8.
     """
     keyed = docs.withColumn("_text_key", F.xxhash64(text_of()))
     scanned = scan(keyed.select("_text_key", "text")).select("_text_key", "seeds", "lookalikes").checkpoint()
     learned = known_values(docs, scanned)
-    added = (
+    places = (
         _values(scanned.select("_text_key", F.explode("lookalikes").alias("s")))
         .join(learned, ["kind", "value"])
-        .groupBy("_text_key", "s.start", "s.end").agg(F.min("kind").alias("kind"))
-        .groupBy("_text_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_added"))
+        .groupBy("_text_key", "s.start", "s.end", "s.end_byte").agg(F.min("kind").alias("kind")).checkpoint()
     )
-    bare = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    added = places.groupBy("_text_key").agg(F.collect_list(F.struct("kind", "start", "end", "end_byte")).alias("_added"))
+    if places.count() <= BROADCAST_ROWS:  # of a few numbers each
+        added = F.broadcast(added)
+    bare = F.transform("seeds", lambda s: F.struct(*[s[name].alias(name) for name in ("kind", "start", "end", "end_byte")]))
     return (
         scan(keyed).drop("lookalikes")
-        .join(broadcast_if_small(added), "_text_key", "left")
-        .withColumn("spans", F.sort_array(F.concat(bare, F.coalesce("_added", F.array().cast("array<struct<kind:int,start:int,end:int>>")))))
+        .join(added, "_text_key", "left")
+        .withColumn("spans", F.sort_array(F.concat(bare, F.coalesce("_added", F.array().cast(PLACES)))))
         .drop("_text_key", "_added")
     )
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """The documents with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` for every identifier.
-    Where two overlap, the first one's name stands for both."""
+def _cut(text: Column, spans: Column) -> Column:
+    """A text with the names of kinds for its spans."""
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
 
-    def cut(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        before = F.col("text").substr(done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["out"], before, F.element_at(names, span["kind"] + 1))).otherwise(done["out"]).alias("out"),
-        )
+    def joined(whole: Column, found: Column) -> Column:
+        # Matches are ASCII, so a span has as many bytes as code points.
+        ends = running(F.transform(found, lambda s: s["end_byte"].cast("long")), F.greatest)
+        before = F.concat(F.array(F.lit(0).cast("long")), ends)
+        pieces = F.zip_with(found, F.slice(before, F.lit(1), F.size(found)), lambda s, at: let(
+            s["end_byte"] - s["end"] + s["start"],
+            lambda start: F.when(start >= at, F.concat(F.substring(whole, (at + 1).cast("int"), (start - at).cast("int")).cast("string"), names[s["kind"]])).otherwise(""),
+        ))
+        rest = F.substring(whole, (F.element_at(before, -1) + 1).cast("int"), F.octet_length(whole)).cast("string")
+        return F.concat(F.array_join(pieces, ""), rest)
+
+    by_place = F.sort_array(F.transform(spans, lambda s: F.struct(*[s[name].alias(name) for name in ("start", "kind", "end", "end_byte")])))
+    return let(text.cast("binary"), lambda whole: let(by_place, lambda found: joined(whole, found)))
 
-    by_place = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(by_place, start, cut, lambda done: F.concat(done["out"], F.col("text").substr(done["at"] + 1, F.length("text"))))
+
+def redact(docs: DataFrame) -> DataFrame:
+    """The documents with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` for every identifier.
+    Where two overlap, the first one's name stands for both."""
     found = find(docs.select("text", F.struct(*docs.columns).alias("_row")))
-    text = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
+    text = F.when(F.size("spans") > 0, _cut(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     return found.select(F.col("_row").withField("text", text).alias("_row")).select("_row.*")
