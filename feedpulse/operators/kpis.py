@@ -253,6 +253,9 @@ def messenger_kpis_by_dimension(
     )
 
 
+ROUNDING = 1e-12  # relative error up to which a mean equals the values that it is of
+
+
 def calendar(spark, first_day: DateLike, last_day: DateLike) -> DataFrame:
     """One row per calendar day in [first_day, last_day]."""
     first, last = as_date(first_day), as_date(last_day)
@@ -320,7 +323,9 @@ def kpi_anomaly_flags(
     k: float = 3.0,
 ) -> DataFrame:
     """Flag (day, metric) values more than k population standard deviations from the
-    mean of the seven days before; the baseline needs three non-NULL values."""
+    mean of the seven days before; the baseline needs three non-NULL values.
+
+    A mean of equal values can differ from them by a rounding error, which is no departure."""
     first = as_date(first_day)
     long = headline_metrics(feed, messages, first - dt.timedelta(days=7), last_day)
     w = Window.partitionBy("metric").orderBy("day").rowsBetween(-7, -1)
@@ -328,10 +333,12 @@ def kpi_anomaly_flags(
     mean = F.when(enough, F.avg("value").over(w))
     std = F.when(enough, F.stddev_pop("value").over(w))
     flagged = long.select("day", "metric", "value", mean.alias("baseline_mean"), std.alias("baseline_std"))
+    departure = F.abs(F.col("value") - F.col("baseline_mean"))
     is_anomaly = (
         F.col("value").isNotNull()
         & F.col("baseline_mean").isNotNull()
-        & (F.abs(F.col("value") - F.col("baseline_mean")) > F.lit(float(k)) * F.col("baseline_std"))
+        & (departure > F.lit(float(k)) * F.col("baseline_std"))
+        & (departure > ROUNDING * F.abs("baseline_mean"))
     )
     return flagged.where(F.col("day") >= F.lit(first)).select(
         "day", "metric", "value", "baseline_mean", "baseline_std",
@@ -527,7 +534,8 @@ b AS (SELECT day, metric, value,
 SELECT day, metric, value,
        CASE WHEN n >= 3 THEN mean END AS baseline_mean,
        CASE WHEN n >= 3 THEN std END AS baseline_std,
-       coalesce(value IS NOT NULL AND n >= 3 AND abs(value - mean) > {{sigmas}} * std, false) AS is_anomaly
+       coalesce(value IS NOT NULL AND n >= 3 AND abs(value - mean) > {{sigmas}} * std
+                AND abs(value - mean) > 1e-12 * abs(mean), false) AS is_anomaly
 FROM b WHERE day >= {{first_day}}
 """
 

@@ -16,21 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import (
     activity,
+    churn,
     experiments,
     forecast,
     graph,
+    growth,
     kpis,
     messenger,
     posts,
     quality,
+    recommend,
     reports,
     segments,
     sessions,
     sketches,
     slices,
+    terms,
     users,
 )
-from feedpulse.plans import jobs
+from feedpulse.plans import erasure, jobs
 from feedpulse.plans.settings import month_to_date, resolve_run_date
 from feedpulse.sources.logs import (
     read_feed_actions,
@@ -429,6 +433,14 @@ def engagement_by_post_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.engagement_by_post_age(_feed(spark, data_dir), _posts(spark, data_dir))
 
 
+def trending_terms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.trending_terms_daily(_posts(spark, data_dir))
+
+
+def post_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.post_recommendations(_feed(spark, data_dir), _posts(spark, data_dir), run_date(spark, data_dir))
+
+
 # Sessions
 
 
@@ -461,3 +473,28 @@ def message_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messenger_contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.messenger_contact_components(_messages(spark, data_dir))
+
+
+# Growth and accounts
+
+
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.weekly_growth_accounting(_feed(spark, data_dir), _messages(spark, data_dir))
+
+
+def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.activation_funnel(_users(spark, data_dir), _feed(spark, data_dir), _messages(spark, data_dir))
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores, written beside a table with the model's quality on held-out users."""
+    scores, quality_of_model = churn.churn_scores(_feed(spark, data_dir), _messages(spark, data_dir), run_date(spark, data_dir))
+    target = scratch_dir(spark, "churn")
+    quality_of_model.write.parquet(f"{target}/quality")
+    scores.write.parquet(f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
+def user_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the two service accounts into a fresh folder and report what went."""
+    return erasure.erase_users(spark, data_dir, (202, 303), scratch_dir(spark, "erasure"))

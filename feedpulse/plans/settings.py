@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import DateLike, as_date, event_day, yesterday
 
 RUN_DATE_SETTING = "feedpulse.run_date"
+RECENT_DAYS = 31
 
 
 def closed_run_date(feed: DataFrame) -> dt.date:
-    """The day after the latest closed event day of a feed log."""
-    row = (
-        feed.where(F.col("time") <= F.col("received_at"))
-        .agg(F.max(event_day("time")).alias("last"))
-        .first()
-    )
-    if row is None or row["last"] is None:
-        return dt.date.today()
-    return row["last"] + dt.timedelta(days=1)
+    """The day after the latest closed event day of a feed log.
+
+    The last weeks are tried first: their filter reaches the scan, so of a log that is still
+    written only the newest part is read."""
+    closed = feed.where(F.col("time") <= F.col("received_at"))
+    recent = F.lit(dt.datetime.now() - dt.timedelta(days=RECENT_DAYS)).cast("timestamp_ntz")
+    for rows in (closed.where(F.col("time") >= recent), closed):
+        last = rows.agg(F.max(event_day("time")).alias("last")).first()["last"]
+        if last is not None:
+            return last + dt.timedelta(days=1)
+    return dt.date.today()
 
 
 def resolve_run_date(spark: SparkSession, feed: DataFrame, run_date: DateLike | None = None) -> dt.date:

@@ -9,7 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import event_day
-from feedpulse.operators import forecast, segments
+from feedpulse.operators import forecast, kpis, segments
 from feedpulse.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, table_path
 
@@ -86,3 +86,13 @@ def test_segments_against_brute_force(spark):
     ranked = sorted(seg.values(), key=lambda r: r["actions_per_day"])
     tiers = [order[r["intensity"]] for r in ranked]
     assert tiers == sorted(tiers)
+
+
+def test_constant_kpi_is_never_an_anomaly(spark):
+    days = [dt.datetime(2024, 1, d, 12) for d in range(1, 20)]
+    actions = [(u, 1, a, t, t) for t in days for u in range(10) for a in (["view", "like"] if u == 0 else ["view"])]
+    feed = spark.createDataFrame(actions, "user_id long, post_id long, action string, time timestamp_ntz, received_at timestamp_ntz")
+    messages = spark.createDataFrame([(1, 2, t, t) for t in days], "user_id long, receiver_id long, time timestamp_ntz, received_at timestamp_ntz")
+    rows = kpis.kpi_anomaly_flags(feed, messages, "2024-01-10", "2024-01-19").collect()
+    assert len(rows) == 60 and not any(r["is_anomaly"] for r in rows)
+    assert {r["value"] for r in rows if r["metric"] == "ctr"} == {0.1}

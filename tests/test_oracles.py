@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import pytest
 
-from feedpulse.operators import activity, graph, kpis, messenger, posts, quality, reports, sessions, sketches, slices, users
-from feedpulse.plans import catalog, jobs
+from feedpulse.operators import activity, graph, growth, kpis, messenger, posts, quality, reports, sessions, sketches, slices, terms, users
+from feedpulse.plans import catalog, erasure, jobs
 from feedpulse.plans.settings import sql_params
 
 from conftest import assert_same_rows
@@ -82,6 +82,10 @@ CASES = {
     "engagement_by_post_age": posts.ENGAGEMENT_BY_POST_AGE_SQL,
     "feed_sessions": sessions.FEED_SESSIONS_SQL,
     "session_stats_daily": sessions.SESSION_STATS_DAILY_SQL,
+    "weekly_growth_accounting": growth.WEEKLY_GROWTH_ACCOUNTING_SQL,
+    "activation_funnel": growth.ACTIVATION_FUNNEL_SQL,
+    "trending_terms_daily": terms.TRENDING_TERMS_DAILY_SQL,
+    "user_data_erasure": erasure.USER_DATA_ERASURE_SQL,
     "actions_per_user_histogram": sketches.ACTIONS_PER_USER_HISTOGRAM_SQL,
 }
 
