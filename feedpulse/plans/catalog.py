@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import (
     activity,
+    automation,
     churn,
     experiments,
     forecast,
@@ -498,3 +499,11 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the two service accounts into a fresh folder and report what went."""
     return erasure.erase_users(spark, data_dir, (202, 303), scratch_dir(spark, "erasure"))
+
+
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return automation.automated_accounts(_feed(spark, data_dir), _messages(spark, data_dir))
+
+
+def feed_kpis_without_automation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return automation.feed_kpis_without(_feed(spark, data_dir), automated_accounts(spark, data_dir))
