@@ -1,8 +1,9 @@
 """Recognition of licences by the sentences that announce or spell them out.
 
 A document is normalised and searched for known licence sentences, which may be wrapped over
-several lines and carry comment marks. What remains of a document is a short sequence of sentence identifiers, and ordered rules name the
-licence from it: the first rules ask for longer sequences, so a full text is not mistaken for
+several lines and carry comment marks, and for statements within any sentence that name a licence
+(``... is licensed under the MIT License``, ``SPDX-License-Identifier: MIT``). What remains of a
+document is a short sequence of identifiers, and ordered rules name the licences from it: the first rules ask for longer sequences, so a full text is not mistaken for
 the shorter licence that it contains.
 
 All of it is an expression over one row; texts without a word that each known sentence has in
@@ -11,13 +12,15 @@ common with the others are passed over.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.text import text_of
 
 #: Every known sentence holds one of these.
-SIGNAL = r"(?i)licen[sc]e|permission|redistribution|warrant|public\W+domain|rights\W+reserved"
+SIGNAL = r"(?i)licen[sc]e|permission|redistribution|warrant|public\W+domain|rights\W+reserved|neighbou?ring\W+rights"
 
 #: Known sentences in normal form: lower-case words and numbers with single blanks.
 SENTENCES = {
@@ -51,6 +54,59 @@ SENTENCES = {
     "reserved": "all rights reserved",
 }
 
+#: The notice of the GNU licences, with the kind of licence and its version.
+GNU_NOTICE = (
+    "this {} is free software you can redistribute it and or modify it under the terms of the gnu {}general public license "
+    "as published by the free software foundation either version {} of the license or at your option any later version"
+)
+GNU_NOTICES = {
+    "LGPL-2.1-or-later": ("lesser ", "2 1"),
+    "LGPL-3.0-or-later": ("lesser ", "3"),
+    "AGPL-3.0-or-later": ("affero ", "3"),
+}
+SENTENCES |= {
+    f"{name.lower()}-{work}": GNU_NOTICE.format(work, kind, version)
+    for name, (kind, version) in GNU_NOTICES.items() for work in ("program", "library")
+}
+
+#: Names of licences besides their SPDX identifiers, without the words in ``FILLING``.
+NAMES = {
+    "MIT": ("mit", "expat"),
+    "Apache-2.0": ("apache 2 0", "apache 2"),
+    "BSD-2-Clause": ("bsd 2 clause", "2 clause bsd", "simplified bsd"),
+    "BSD-3-Clause": ("bsd 3 clause", "3 clause bsd", "new bsd", "revised bsd"),
+    "GPL-2.0": ("general public 2", "general public 2 0", "gpl 2", "gpl 2 0", "gplv2"),
+    "GPL-2.0-or-later": ("general public 2 or later", "gpl 2 or later", "gplv2 or later"),
+    "GPL-3.0": ("general public 3", "general public 3 0", "gpl 3", "gpl 3 0", "gplv3"),
+    "GPL-3.0-or-later": ("general public 3 or later", "gpl 3 or later", "gplv3 or later"),
+    "LGPL-2.1": ("lesser general public 2 1", "lgpl 2 1", "lgplv2 1"),
+    "LGPL-2.1-or-later": ("lesser general public 2 1 or later",),
+    "LGPL-3.0": ("lesser general public 3", "lesser general public 3 0", "lgpl 3", "lgpl 3 0", "lgplv3"),
+    "LGPL-3.0-or-later": ("lesser general public 3 or later",),
+    "AGPL-3.0": ("affero general public 3", "affero general public 3 0", "agpl 3", "agpl 3 0", "agplv3"),
+    "AGPL-3.0-or-later": ("affero general public 3 or later",),
+    "MPL-2.0": ("mozilla public 2 0", "mpl 2 0"),
+    "EPL-2.0": ("eclipse public 2 0", "epl 2 0"),
+    "ISC": ("isc",),
+    "BSL-1.0": ("boost software 1 0",),
+    "Unlicense": ("unlicense",),
+    "Zlib": ("zlib",),
+    "CC0-1.0": ("cc0", "cc0 1 0", "public domain dedication"),
+    "CC-BY-4.0": ("cc by 4 0", "attribution 4 0"),
+    "CC-BY-SA-4.0": ("cc by sa 4 0", "attribution sharealike 4 0"),
+    "CC-BY-NC-4.0": ("cc by nc 4 0", "attribution noncommercial 4 0"),
+    "CC-BY-ND-4.0": ("cc by nd 4 0", "attribution noderivatives 4 0"),
+    "CC-BY-NC-SA-4.0": ("cc by nc sa 4 0", "attribution noncommercial sharealike 4 0"),
+    "CC-BY-NC-ND-4.0": ("cc by nc nd 4 0", "attribution noncommercial noderivatives 4 0"),
+}
+#: What a statement of a licence begins with, and words that may stand within it and mean nothing.
+OPENING = r"(?:licen[sc]ed|released|distributed|available|published|provided|covered|offered)[ |](?:under|by)|terms[ |]of|license[ |]identifier"
+FILLING = r"(?:the|a|an|terms|of|gnu|creative|commons|version|v|license|licence|only)"
+#: Part of the dedication to the public domain, which names whoever waives their rights.
+WAIVER = "waived all copyright and related or neighboring rights"
+
+STATED = {name: licence for licence, names in NAMES.items() for name in (re.sub("[^a-z0-9]+", " ", licence.lower()), *names)}
+
 #: Licence and the sentences that show it, in this order with no other known one between.
 RULES: list[tuple[str, tuple[str, ...]]] = [
     ("BSD-3-Clause", ("bsd-conditions", "bsd-source", "bsd-names")),
@@ -79,22 +135,38 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-4.0", ("cc-by-work",)),
     ("Unlicense", ("unlicense",)),
+    *((licence, (f"{licence.lower()}-{work}",)) for licence in GNU_NOTICES for work in ("program", "library")),
+    *((licence, (f"stated-{licence}",)) for licence in NAMES),
     ("Proprietary", ("reserved",)),
 ]
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of a text's known licence sentences, in order.
+    """Identifiers of a text's known licence sentences and statements, in order.
 
     A known sentence starts and ends at a line break, at an end of the text or where a blank
     follows ``.``, ``!``, ``?``, ``:`` or ``;``. It may hold such places too, as wrapped lines do.
+    A statement can stand anywhere.
     """
     marked = F.regexp_replace(F.lower(text), r"(?<=[.!?:;])[ \t]", "\n")
     normal = F.regexp_replace(F.regexp_replace(marked, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "|")
-    longest_first = sorted(SENTENCES.values(), key=len, reverse=True)
-    pattern = rf"(?<![^|]) ?(?:{'|'.join(s.replace(' ', '[ |]') for s in longest_first)})(?= ?(?:\||$))"
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    found = F.transform(F.regexp_extract_all(normal, F.lit(pattern), F.lit(0)), lambda s: F.try_element_at(known, F.trim(F.translate(s, "|", " "))))
+    normal = F.regexp_replace(normal, r"(?<![a-z0-9])v(?=[0-9])", "v ")
+
+    def any_of(phrases: list[str], gap: str) -> str:
+        return "|".join(p.replace(" ", gap) for p in sorted(phrases, key=len, reverse=True))
+
+    sentence = rf"(?<![^|]) ?(?:{any_of([*SENTENCES.values()], '[ |]')})(?= ?(?:\||$))"
+    filled = rf"(?:[ |]{FILLING})*[ |]"
+    statement = rf"(?<![a-z0-9])(?:{OPENING}){filled}(?:{any_of([*STATED], filled)})(?![a-z0-9])|{WAIVER.replace(' ', '[ |]')}"
+    known = {sentence: name for name, sentence in SENTENCES.items()} | {name: f"stated-{licence}" for name, licence in STATED.items()} | {WAIVER: "stated-CC0-1.0"}
+    ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+
+    def identified(match: Column) -> Column:
+        phrase = F.trim(F.translate(match, "|", " "))
+        name = F.regexp_replace(F.regexp_replace(phrase, f"^(?:{OPENING})", ""), f"(?<![a-z0-9]){FILLING}(?![a-z0-9])", "")
+        return F.coalesce(F.try_element_at(ids, phrase), F.try_element_at(ids, F.trim(F.regexp_replace(name, " +", " "))))
+
+    found = F.transform(F.regexp_extract_all(normal, F.lit(f"{sentence}|{statement}"), F.lit(0)), identified)
     return F.when(text.rlike(SIGNAL), found).otherwise(F.array().cast("array<string>"))
 
 
