@@ -22,6 +22,8 @@ from feedpulse.operators import (
     forecast,
     graph,
     growth,
+    history,
+    influence,
     kpis,
     messenger,
     posts,
@@ -507,3 +509,16 @@ def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_kpis_without_automation(spark: SparkSession, data_dir: str) -> DataFrame:
     return automation.feed_kpis_without(_feed(spark, data_dir), automated_accounts(spark, data_dir))
+
+
+def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history, written beside the messages with their receivers' attributes."""
+    messages, target = _messages(spark, data_dir), scratch_dir(spark, "attributes")
+    history.user_attribute_history(_feed(spark, data_dir), messages).write.parquet(f"{target}/history")
+    stretches = spark.read.parquet(f"{target}/history")
+    history.receiver_attributes(messages, stretches).write.parquet(f"{target}/messages")
+    return stretches
+
+
+def messenger_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return influence.messenger_influence(_messages(spark, data_dir))

@@ -1,14 +1,16 @@
-"""Churn, recommendations, erasure and automated accounts on rows made up here and on held-out weeks."""
+"""Churn, recommendations, erasure, influence and automated accounts on rows made up here and on held-out weeks."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
-from feedpulse.operators import automation, churn, recommend
+from feedpulse.operators import automation, churn, history, influence, recommend
 from feedpulse.plans import erasure
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, table_path
 
@@ -96,3 +98,24 @@ def test_scripts_are_told_from_people(spark):
     assert {(r["user_id"], r["restless"], r["periodic"]) for r in accounts.collect()} == {(1, True, False), (2, False, True)}
     first = automation.feed_kpis_without(feed, accounts).orderBy("day").first()
     assert (first["dau"], first["dau_people"], first["views"], first["views_people"]) == (3, 1, 119, 15)
+
+
+def test_messages_get_their_receivers_attributes(spark, odd, duck_odd):
+    feed, messages = (read(spark, table_path(odd, name)) for read, name in ((read_feed_actions, "feed_actions"), (read_message_actions, "message_actions")))
+    found = history.receiver_attributes(messages, history.user_attribute_history(feed, messages))
+    assert set(messages.columns) < set(found.columns)
+    assert_same_rows(found.select("user_id", "receiver_id", "time", "receiver_gender", "receiver_os", "receiver_city"), duck_odd, history.RECEIVER_ATTRIBUTES_SQL)
+
+
+def test_influence_solves_its_equations(spark, logs):
+    messages = logs[1]
+    found = {r["user_id"]: r["influence"] for r in influence.messenger_influence(messages).collect()}
+    place = {user: k for k, user in enumerate(found)}
+    weights = np.zeros((len(place), len(place)))
+    for r in messages.where("user_id <> receiver_id").groupBy("user_id", "receiver_id").count().collect():
+        weights[place[r["receiver_id"]], place[r["user_id"]]] = r["count"]
+    sent = weights.sum(axis=0)
+    passed = np.where(sent > 0, weights / np.maximum(sent, 1), 1 / len(place))
+    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * passed, np.full(len(place), 0.15 / len(place)))
+    assert np.abs(np.array([*found.values()]) / exact - 1).max() < 0.01
+    assert influence.messenger_influence(messages.limit(0)).count() == 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedpulse.operators import activity, graph, growth, kpis, messenger, posts, quality, reports, sessions, sketches, slices, terms, users
+from feedpulse.operators import activity, graph, growth, history, kpis, messenger, posts, quality, reports, sessions, sketches, slices, terms, users
 from feedpulse.plans import catalog, erasure, jobs
 from feedpulse.plans.settings import sql_params
 
@@ -85,6 +85,7 @@ CASES = {
     "weekly_growth_accounting": growth.WEEKLY_GROWTH_ACCOUNTING_SQL,
     "activation_funnel": growth.ACTIVATION_FUNNEL_SQL,
     "trending_terms_daily": terms.TRENDING_TERMS_DAILY_SQL,
+    "user_attribute_history": history.USER_ATTRIBUTE_HISTORY_SQL,
     "user_data_erasure": erasure.USER_DATA_ERASURE_SQL,
     "actions_per_user_histogram": sketches.ACTIONS_PER_USER_HISTOGRAM_SQL,
 }
