@@ -96,8 +96,9 @@ def pack(docs: DataFrame, lengths: Sequence[int] = LENGTHS, group_words: int = G
         out["doc_id"] = out["doc_id"].astype("Int64")
         return out
 
+    # The number of a row in its file spreads rows that are the same in all else.
     return (
-        sized.withColumn("_group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+        sized.withColumn("_group", F.pmod(F.xxhash64("doc_id", "text", F.monotonically_increasing_id()), F.lit(groups)))
         .groupBy("_group")
         .applyInPandas(
             pack_group,
