@@ -19,6 +19,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -30,7 +31,7 @@ from feedpulse.llm.text import text_of
 from feedpulse.sources.report_table import scratch_dir
 
 PART_CHARS = 1 << 18  # characters encoded together; a longer text is a part of its own
-PART_TOKENS = 1 << 17
+PART_BYTES = 1 << 18  # of ids looked at together
 FREQUENT = 1 << 21
 
 
@@ -50,13 +51,15 @@ class ByteLevelCoder:
         made = [model["model"]["vocab"]["".join(m)] for m in merges]
         if made != sorted(made):
             raise ValueError("the vocabulary's ids don't follow its merges")
+        if not {bytes([b]) for b in range(256)} <= vocabulary.keys():
+            raise ValueError("the vocabulary can't spell every byte")
         self.coder = tiktoken.Encoding("aligned", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.tokens[i] = token
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(self.coder.encode_ordinary(" " + text), np.int32) for text in texts]
+        return [self.coder.encode_to_numpy(" " + text, disallowed_special=()) for text in texts]
 
 
 class PieceCoder:
@@ -71,7 +74,7 @@ class PieceCoder:
         ]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int32) for ids in self.coder.encode(texts, num_threads=1)]
+        return [np.array(ids, np.uint32) for ids in self.coder.encode(texts, num_threads=1)]
 
 
 @lru_cache(maxsize=1)
@@ -87,7 +90,7 @@ def groups(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     starts = np.concatenate([np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes])
     from_b = np.repeat([0, 1], [len(a_sizes), len(b_sizes)])
-    order = np.lexsort((from_b, starts))
+    order = np.argsort(starts, kind="stable")  # tokens of a before those of b with the same start
     ends = np.maximum.accumulate((starts + np.concatenate([a_sizes, b_sizes]))[order])
     starts, from_b = starts[order], from_b[order]
     first = np.flatnonzero(np.append(True, starts[1:] >= ends[:-1])[: len(starts)])
@@ -98,8 +101,9 @@ def groups(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     return n_all - n_b, n_b, (latest - so_far[latest]), so_far[latest] - 1
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values, pa.int32()))
+def _width(vocabulary: list | np.ndarray) -> type[np.unsignedinteger]:
+    """The numbers that ids are stored as."""
+    return np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32
 
 
 def _parts(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
@@ -113,10 +117,11 @@ def _parts(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 
 def tokenise(docs: DataFrame, files: Broadcast) -> DataFrame:
-    """``row``, doc_id and the token ids ``a`` and ``b`` of every text with a blank before it.
+    """``row``, doc_id and the token ids ``a`` and ``b`` of every text with a blank before it, each as
+    the bytes of an array of ``_width``.
 
-    ``files`` holds what ``coders`` takes. A text that is NULL or empty, or that the tokens of
-    either side don't spell byte for byte, has no tokens.
+    ``files`` holds what ``coders`` takes. A text that is NULL or empty, or that the
+    pieces of ``b`` don't spell byte for byte, has no tokens; ``a`` can spell any text.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,26 +132,29 @@ def tokenise(docs: DataFrame, files: Broadcast) -> DataFrame:
                 texts = part["text"].to_pylist()
                 a, b = a_coder.encode(texts), b_coder.encode(texts)
                 for k, text in enumerate(texts):
-                    spelled = (b"".join(map(coder.tokens.__getitem__, ids[k].tolist())) for coder, ids in ((a_coder, a), (b_coder, b)))
-                    whole = (" " + text).encode()
-                    if not text or any(s != whole for s in spelled):
+                    if not text or b"".join(map(b_coder.tokens.__getitem__, b[k].tolist())) != (" " + text).encode():
                         a[k] = b[k] = a[k][:0]
-                columns = [_lists(np.concatenate(ids), np.array([len(i) for i in ids])) for ids in (a, b)]
+                columns = [
+                    pa.array([i.astype(_width(coder.tokens)).tobytes() for i in ids], pa.binary()) for coder, ids in ((a_coder, a), (b_coder, b))
+                ]
                 yield pa.record_batch([part["row"], part["doc_id"], *columns], ["row", "doc_id", "a", "b"])
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), F.length(text_of()).alias("size"))
-    return texts.mapInArrow(encoded, "row long, doc_id long, a array<int>, b array<int>")
+    return texts.mapInArrow(encoded, "row long, doc_id long, a binary, b binary")
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Iterator[tuple]:
-    """Parts of batches of tokenised texts, with their ids a and b, and what ``groups`` tells.
+    """Parts of batches of tokenised texts, with their ids a and b, where each text's ids end, and what
+    ``groups`` tells.
 
     The arguments hold the size in bytes of every token of both vocabularies."""
     for batch in batches:
-        for start, end in _parts(np.diff(batch["a"].offsets.to_numpy()), PART_TOKENS):
-            part = batch.slice(start, end - start)
-            a, b = (part[side].flatten().to_numpy() for side in ("a", "b"))
-            yield part, a, b, groups(a_sizes[a], b_sizes[b])
+        for start, end in _parts(pc.binary_length(batch["a"]).to_numpy(), PART_BYTES):
+            part, ids, ends = batch.slice(start, end - start), [], []
+            for side, sizes in (("a", a_sizes), ("b", b_sizes)):
+                ids.append(np.frombuffer(b"".join(part[side].to_pylist()), _width(sizes)))
+                ends.append(np.append(0, np.cumsum(pc.binary_length(part[side]).to_numpy() // ids[-1].itemsize)))
+            yield part, *ids, ends, groups(a_sizes[ids[0]], b_sizes[ids[1]])
 
 
 def pair_counts(tokens: DataFrame, sizes: Broadcast) -> DataFrame:
@@ -154,8 +162,8 @@ def pair_counts(tokens: DataFrame, sizes: Broadcast) -> DataFrame:
     often with another a. A pair is a * 2**32 + b."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, a, b, (_, _, x, y) in _aligned(batches, *sizes.value):
-            pairs, n = np.unique(a[x].astype(np.int64) << 32 | b[y], return_counts=True)
+        for _, a, b, _, (_, _, x, y) in _aligned(batches, *sizes.value):
+            pairs, n = np.unique(a[x].astype(np.int64) << 32 | b[y].astype(np.int64), return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
 
     counts = tokens.select("a", "b").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).checkpoint()
@@ -204,15 +212,14 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, frequent: int
         most = max(map(len, sizes.value))
         names = np.array([[f"{i}{sign}".encode() for i in range(most)] for sign in ",|;"], object)
         pairs, times, best = known.value
-        for part, a, b, (n_a, n_b, x, y) in _aligned(batches, *sizes.value):
-            code = a[x].astype(np.int64) << 32 | b[y]
+        for part, a, b, (a_ends, b_ends), (n_a, n_b, x, y) in _aligned(batches, *sizes.value):
+            code = a[x].astype(np.int64) << 32 | b[y].astype(np.int64)
             distinct, which = np.unique(code, return_inverse=True)
             place = np.minimum(np.searchsorted(pairs, distinct), max(len(pairs) - 1, 0))
             here = pairs[place] == distinct if len(pairs) else np.zeros(len(distinct), bool)
             count, top = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
             count[here], top[here] = times[place[here]], best[place[here]]
             count, top, other = count[which], top[which], ~here[which]
-            a_ends, b_ends = (np.cumsum(np.append(0, part[side].value_lengths().to_numpy())) for side in ("a", "b"))
             link_at, group_at = np.searchsorted(x, a_ends), np.searchsorted(np.cumsum(n_a), a_ends, "right")
             sums, tops = np.append(0, np.cumsum(count)), np.append(0, np.cumsum(top))
             digests = [
