@@ -4,9 +4,9 @@ The viral post is a hot key: a tenth of all feed rows at the test scale and poss
 more elsewhere. Counts are partially aggregated before any shuffle, and distinct counts
 are planned by Spark as a first aggregation on (key, user), which spreads the hot post
 over many tasks. Joins to the post table run on rows already reduced to one per
-(day, post, user) where the result allows it, and go through ``join_hot_keys``, which
-salts the rows of the few hottest posts so that each is spread over many tasks; the hot
-posts are found by counting the raw log's post_id column alone.
+(day, post, user) where the result allows it, and otherwise go through
+``join_hot_keys``, which gives every row one of a few salts and repeats the narrow post rows
+for each, so that no task holds all rows of a post.
 """
 
 from __future__ import annotations
