@@ -18,6 +18,8 @@ from feedpulse.operators import (
     activity,
     automation,
     churn,
+    contacts,
+    drivers,
     experiments,
     forecast,
     graph,
@@ -34,6 +36,7 @@ from feedpulse.operators import (
     sessions,
     sketches,
     slices,
+    spread,
     terms,
     users,
 )
@@ -294,6 +297,11 @@ def feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.feed_actions_ingest(spark, table_path(data_dir, "feed_actions"), scratch_dir(spark, "feed_actions"))
 
 
+def app_events_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = (table_path(data_dir, name) for name in ("users", "feed_actions", "message_actions"))
+    return jobs.app_events_clean_job(spark, *paths, scratch_dir(spark, "events"))
+
+
 def message_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.message_actions_ingest(
         spark, table_path(data_dir, "message_actions"), scratch_dir(spark, "message_actions")
@@ -444,6 +452,14 @@ def post_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.post_recommendations(_feed(spark, data_dir), _posts(spark, data_dir), run_date(spark, data_dir))
 
 
+def ctr_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.ctr_change_drivers(_feed(spark, data_dir), run_date(spark, data_dir))
+
+
+def post_word_of_mouth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread.post_word_of_mouth(_feed(spark, data_dir), _messages(spark, data_dir))
+
+
 # Sessions
 
 
@@ -478,6 +494,10 @@ def messenger_contact_components(spark: SparkSession, data_dir: str) -> DataFram
     return graph.messenger_contact_components(_messages(spark, data_dir))
 
 
+def contact_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts.contact_suggestions(_messages(spark, data_dir), _users(spark, data_dir))
+
+
 # Growth and accounts
 
 

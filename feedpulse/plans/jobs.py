@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import DateLike, as_date, day_after, event_day, yesterday
+from feedpulse.operators.events import DEFAULT_MAX_DELAY_DAYS, app_events_clean
 from feedpulse.operators.kpis import DEFAULT_DAYS, app_kpis_trend, feed_kpis_trend, yesterday_from_trend
 from feedpulse.operators.quality import tag_feed_rows, tag_message_rows
 from feedpulse.operators.reports import app_chart_series, app_digest, feed_chart_series, feed_digest
@@ -201,6 +202,16 @@ def message_actions_ingest(spark: SparkSession, messages_path: str, target: str)
     return spark.read.schema(_with_event_date(message_schema("receiver_id"))).parquet(target)
 
 
+def app_events_clean_job(
+    spark: SparkSession, users_path: str, feed_path: str, messages_path: str, target: str, max_delay_days: float = DEFAULT_MAX_DELAY_DAYS
+) -> DataFrame:
+    """Write the clean table of all events, partitioned by event_date. A rerun replaces the days
+    it writes, leaving one copy."""
+    events = app_events_clean(read_users(spark, users_path), read_feed_actions(spark, feed_path), read_message_actions(spark, messages_path), max_delay_days)
+    write_partitions(_by_day(events), target, "overwrite")
+    return spark.read.schema(events.schema).parquet(target)
+
+
 def _validate(tagged: DataFrame, out_dir: str) -> DataFrame:
     """Two passes over the input: rows are written under ``status=valid`` or
     ``status=quarantined`` of ``out_dir``; returns the quarantined rows read back."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedpulse.operators import activity, graph, growth, history, kpis, messenger, posts, quality, reports, sessions, sketches, slices, terms, users
+from feedpulse.operators import activity, contacts, drivers, events, graph, growth, history, kpis, messenger, posts, quality, reports, sessions, sketches, slices, spread, terms, users
 from feedpulse.plans import catalog, erasure, jobs
 from feedpulse.plans.settings import sql_params
 
@@ -86,6 +86,10 @@ CASES = {
     "activation_funnel": growth.ACTIVATION_FUNNEL_SQL,
     "trending_terms_daily": terms.TRENDING_TERMS_DAILY_SQL,
     "user_attribute_history": history.USER_ATTRIBUTE_HISTORY_SQL,
+    "app_events_clean": events.APP_EVENTS_CLEAN_SQL,
+    "ctr_change_drivers": drivers.CTR_CHANGE_DRIVERS_SQL,
+    "post_word_of_mouth": spread.POST_WORD_OF_MOUTH_SQL,
+    "contact_suggestions": contacts.CONTACT_SUGGESTIONS_SQL,
     "user_data_erasure": erasure.USER_DATA_ERASURE_SQL,
     "actions_per_user_histogram": sketches.ACTIONS_PER_USER_HISTOGRAM_SQL,
 }
