@@ -348,13 +348,8 @@ def orphan_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.user_dimension_merge_job(
-        spark,
-        table_path(data_dir, "users"),
-        table_path(data_dir, "feed_actions"),
-        table_path(data_dir, "message_actions"),
-        scratch_dir(spark, "users"),
-    )
+    paths = (table_path(data_dir, name) for name in ("users", "feed_actions", "message_actions"))
+    return jobs.user_table_update(spark, *paths, scratch_dir(spark, "users"))
 
 
 def user_lifetime_stats(spark: SparkSession, data_dir: str) -> DataFrame:

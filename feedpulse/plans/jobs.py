@@ -34,6 +34,7 @@ from feedpulse.sources.report_table import (
     read_report_table,
     write_partitions,
 )
+from feedpulse.sources.versions import current_version, publish
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -267,6 +268,16 @@ def user_dimension_merge_job(
     return spark.read.schema(merged.schema).parquet(target)
 
 
+def user_table_update(spark: SparkSession, users_path: str, feed_path: str, messages_path: str, table: str) -> DataFrame:
+    """Merge the logs into the current version of the user table kept under ``table`` and publish
+    the next one; the first run starts from ``users_path``. A run that broke off changes nothing
+    and can be repeated."""
+    current = current_version(spark, table)
+    users = read_users(spark, current[1] if current else users_path)
+    merged = user_dimension_merge(users, read_feed_actions(spark, feed_path), read_message_actions(spark, messages_path))
+    return spark.read.schema(merged.schema).parquet(publish(merged, table))
+
+
 # DuckDB statements stating what the jobs return (for a fresh target table).
 
 FEED_ACTIONS_INGEST_SQL = """

@@ -7,12 +7,15 @@ checkpoint folder, waits for it, and returns the sink read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.schemas import FEED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 from feedpulse.sources.logs import table_path
 from feedpulse.sources.report_table import scratch_dir
-from feedpulse.streaming import hourly, ingest, kpis, report, sessions
+from feedpulse.streaming import hourly, ingest, kpis, report, sessions, set_aside
 from feedpulse.streaming.sources import stream_feed_actions, stream_message_actions, table_stream
 
 
@@ -25,6 +28,16 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_message_actions(spark, table_stream(path), sample_file=path)
 
 
+def _with_set_aside(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, root: str) -> None:
+    """Run a stream with a lateness bound, and beside it the one that keeps what it leaves out."""
+    running = [
+        start(_feed(spark, data_dir), f"{root}/sink", f"{root}/checkpoint"),
+        set_aside.start_set_aside(_feed(spark, data_dir), f"{root}/set_aside", f"{root}/set_aside_checkpoint"),
+    ]
+    for query in running:
+        query.awaitTermination()
+
+
 def streaming_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "streaming_feed_kpis")
     kpis.start_daily_sink(kpis.feed_kpis_stream(_feed(spark, data_dir)), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
@@ -60,14 +73,14 @@ def streaming_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_hourly_kpis_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "streaming_hourly_kpis")
-    hourly.start_hourly_kpis(_feed(spark, data_dir), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    _with_set_aside(hourly.start_hourly_kpis, spark, data_dir, root)
     schema = "hour TIMESTAMP_NTZ, feed_users BIGINT, likes BIGINT, views BIGINT, ctr DOUBLE, actions BIGINT"
     return spark.read.schema(schema).parquet(f"{root}/sink")
 
 
 def streaming_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "streaming_feed_sessions")
-    sessions.start_feed_sessions(_feed(spark, data_dir), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    _with_set_aside(sessions.start_feed_sessions, spark, data_dir, root)
     schema = (
         "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
         "actions BIGINT, views BIGINT, likes BIGINT"

@@ -7,6 +7,7 @@ first row of each (hour, user) is kept by a deduplication bounded by the same wa
 
 Rows whose device time is after their arrival time are left out first: a clock set years
 ahead would otherwise drag the watermark into the future and drop every later row.
+``feedpulse.streaming.set_aside`` keeps them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.columns import flag, is_like, is_view, ratio
+from feedpulse.streaming.set_aside import trusted_clock
 from feedpulse.streaming.sources import event_time, wall_clock
 
 DEFAULT_LATENESS = "30 minutes"
@@ -23,7 +25,7 @@ DEFAULT_LATENESS = "30 minutes"
 
 def hourly_feed_kpis_stream(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     events = (
-        feed.where(F.col("time") <= F.col("received_at"))
+        feed.where(trusted_clock())
         .withColumn("_ts", event_time("time"))
         .withWatermark("_ts", lateness)
         .withColumn("_hour", F.window("_ts", "1 hour"))

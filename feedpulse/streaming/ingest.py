@@ -1,8 +1,11 @@
 """Streaming landing of the feed log without exact repeats, partitioned by event day.
 
-Each micro-batch drops its own repeats and then the rows that the sink already holds on the
-same event days, however long ago they arrived. A batch that is run again after a stop finds
-what it had written before, so every distinct row is landed once and none is lost as late.
+Each micro-batch drops its own repeats and then the rows that the sink already holds. Copies
+agree in every column, so also in their event day and time of arrival: only landed rows of the
+same days and the same span of arrival are read, and Parquet's statistics skip the files of other
+batches. A batch's cost so depends on its own size, not on how much its days already hold. A batch
+that is run again after a stop finds what it had written before, so every distinct row is landed
+once and none is lost as late.
 """
 
 from __future__ import annotations
@@ -25,7 +28,11 @@ def land_new_rows(batch: DataFrame, sink: str) -> None:
     same_days = F.col("event_date").isin([d for d in days if d is not None])
     if None in days:
         same_days = same_days | F.col("event_date").isNull()
-    landed = batch.sparkSession.read.schema(schema).parquet(sink).where(same_days)
+    span = rows.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count_if(F.col("received_at").isNull()).alias("unknown")).first()
+    same_arrival = F.col("received_at").between(*[F.lit(span[end] and str(span[end])).cast("timestamp_ntz") for end in ("first", "last")])
+    if span["unknown"]:
+        same_arrival = same_arrival | F.col("received_at").isNull()
+    landed = batch.sparkSession.read.schema(schema).parquet(sink).where(same_days & same_arrival)
     new = rows.exceptAll(landed.select(*rows.columns))
     new.repartition("event_date", F.pmod(F.xxhash64("user_id", "post_id"), F.lit(8))).write.mode("append").partitionBy("event_date").parquet(sink)
     rows.unpersist()

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.columns import flag, is_like, is_view
 from feedpulse.operators.sessions import DEFAULT_GAP_MINUTES
+from feedpulse.streaming.set_aside import trusted_clock
 from feedpulse.streaming.sources import event_time
 
 DEFAULT_LATENESS = "1 hour"
@@ -37,7 +38,7 @@ def feed_sessions_stream(
 ) -> DataFrame:
     """user_id, session_start, session_end, actions, views, likes per finished session."""
     events = (
-        feed.where(F.col("time").isNotNull() & (F.col("time") <= F.col("received_at")))
+        feed.where(trusted_clock())
         .withColumn("_ts", event_time("time"))
         .withWatermark("_ts", lateness)
     )

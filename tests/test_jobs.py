@@ -12,6 +12,7 @@ from feedpulse.operators import slices
 from feedpulse.plans import jobs
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_users, table_path
 from feedpulse.sources.report_table import read_report_table
+from feedpulse.sources.versions import current_version
 
 RUN = dt.date(2024, 2, 15)
 
@@ -144,6 +145,18 @@ def test_user_merge_never_writes_over_existing_data(spark, small, tmp_path):
         jobs.user_dimension_merge_job(spark, table_path(small, "users"), feed_path, msg_path, target)
 
 
+def test_user_table_goes_on_after_a_write_that_broke_off(spark, small, tmp_path):
+    feed_path, msg_path = paths(small)
+    table = str(tmp_path / "users")
+    # Made up: what a lost attempt leaves behind, a folder that no version names.
+    read_users(spark, table_path(small, "users")).limit(1).write.parquet(f"{table}/data-lost")
+    assert current_version(spark, table) is None
+    first = sorted_rows(jobs.user_table_update(spark, table_path(small, "users"), feed_path, msg_path, table))
+    assert first == sorted_rows(jobs.user_table_update(spark, "not needed any more", feed_path, msg_path, table))
+    number, folder = current_version(spark, table)
+    assert number == 2 and sorted_rows(spark.read.parquet(folder)) == first
+
+
 def test_daily_load_into_a_catalog_table(spark, small):
     feed_path, msg_path = paths(small)
     name = "feedpulse_report_test"

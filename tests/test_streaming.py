@@ -16,7 +16,7 @@ from feedpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, table_path
 from feedpulse.streaming import hourly, ingest, sessions
 from feedpulse.streaming import kpis as stream_kpis
-from feedpulse.streaming import report
+from feedpulse.streaming import report, set_aside
 from feedpulse.streaming.sources import stream_feed_actions, stream_message_actions
 
 PARTS = 4
@@ -171,6 +171,9 @@ def test_hourly_stream_finalises_hours_and_drops_rows_past_the_bound(spark, tmp_
     assert (got[h10]["feed_users"], got[h10]["likes"], got[h10]["views"], got[h10]["actions"]) == (2, 1, 1, 2)
     assert (got[h11]["feed_users"], got[h11]["actions"]) == (1, 1)
     assert all(h.year == 2024 for h in got)
+    aside = str(tmp_path / "aside")
+    set_aside.start_set_aside(stream_feed_actions(spark, str(src)), aside, str(tmp_path / "aside_ckpt")).awaitTermination()
+    assert [(r["user_id"], r["received_date"]) for r in spark.read.parquet(aside).collect()] == [(4, t.date())]
 
 
 def test_stream_sessions_equal_batch_sessions_once_final(spark, tmp_path):
@@ -205,3 +208,15 @@ def test_stream_sessions_equal_batch_sessions_once_final(spark, tmp_path):
     expected = sorted_rows(batch_sessions.feed_sessions(read_feed_actions(spark, str(src / "a.parquet"))))
     assert got == expected
     assert [r[3] for r in sorted(got)] == [4, 1, 1, 1]
+
+
+def test_a_copy_that_arrives_in_a_later_batch_is_not_landed(spark, tmp_path):
+    # Made-up rows: the second batch repeats a row of the first one, also one without an arrival time.
+    t = dt.datetime(2024, 2, 1, 10)
+    hour = dt.timedelta(hours=1)
+    batches = [[(1, "view", t, t), (2, "view", t, None)], [(3, "view", t, t + hour)], [(1, "view", t, t), (2, "view", t, None), (1, "view", t, t + 2 * hour)]]
+    sink = str(tmp_path / "sink")
+    for k, rows in enumerate(batches):
+        pq.write_table(_hour_rows(rows), str(tmp_path / f"{k}.parquet"))
+        ingest.land_new_rows(read_feed_actions(spark, str(tmp_path / f"{k}.parquet")), sink)
+    assert sorted(r["user_id"] for r in spark.read.parquet(sink).collect()) == [1, 1, 2, 3]
