@@ -33,10 +33,9 @@ def ctr_change_drivers(feed: DataFrame, run_date: DateLike) -> DataFrame:
     rows = feed.where(within_days(before, day) & F.col("action").isin("view", "like"))
     kinds = [is_view() & on_day(day), is_like() & on_day(day), is_view() & on_day(before), is_like() & on_day(before)]
     values = rows.select(*[kind.cast("long").alias(name) for kind, name in zip(kinds, COUNTS)], *[F.col(d).cast("string").alias(d) for d in DIMENSIONS])
-    counts = values.unpivot(list(COUNTS), list(DIMENSIONS), "dimension", "dimension_value").groupBy("dimension", "dimension_value").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    counts = values.unpivot(list(COUNTS), list(DIMENSIONS), "dimension", "dimension_value").groupBy("dimension", "dimension_value").agg(*[F.sum(c).alias(c) for c in COUNTS]).checkpoint()
 
-    # Every row counts once in each dimension. Without a filter, this shares the shuffle above.
-    totals = counts.agg(*[(F.sum(c) / len(DIMENSIONS)).alias(f"all_{c}") for c in COUNTS])
+    totals = counts.where(F.col("dimension") == DIMENSIONS[0]).agg(*[F.sum(c).alias(f"all_{c}") for c in COUNTS])
     shares = counts.join(F.broadcast(totals), (F.col("all_views") > 0) & (F.col("all_prev_views") > 0))  # one row
 
     share, prev_share = _of("views", "all_views"), _of("prev_views", "all_prev_views")

@@ -205,20 +205,22 @@ FROM l GROUP BY 1
 def late_rows_report_impact(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Report values that the nightly load got wrong because rows arrived after it ran.
 
-    ``loaded`` recomputes every day's report from the rows received by 23:00 the next day,
-    ``complete`` from all rows. Both are stacked and unpivoted to one value per
-    (day, dimension, value, measure), then summed per side: a key missing on one side
-    counts as 0 there, and no join is needed.
+    ``loaded`` is what the report had from the rows received by 23:00 the next day, ``complete``
+    what it has from all rows. Each log is read once: a row that was in time counts for two
+    reports of its day, a late one only for the complete report. The two are then unpivoted to
+    one value per (day, dimension, value, measure) and summed per side: a key missing on one
+    side counts as 0 there, and no join is needed.
     """
     from feedpulse.operators.slices import dimension_report_by_day
     from feedpulse.schemas import MEASURES
 
-    loaded = dimension_report_by_day(
-        feed.where(arrived_by_nightly_load()), messages.where(arrived_by_nightly_load())
-    ).withColumn("_loaded", F.lit(True))
-    complete = dimension_report_by_day(feed, messages).withColumn("_loaded", F.lit(False))
+    def both_reports(log: DataFrame) -> DataFrame:
+        reports = F.when(arrived_by_nightly_load(), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+        return log.withColumn("_loaded", F.explode(reports)).withColumn("event_date", F.struct(event_day("time").alias("day"), "_loaded"))
+
     keys = ["event_date", "dimension", "dimension_value"]
-    long = loaded.unionByName(complete).unpivot(
+    report = dimension_report_by_day(both_reports(feed), both_reports(messages))
+    long = report.withColumn("_loaded", F.col("event_date._loaded")).withColumn("event_date", F.col("event_date.day")).unpivot(
         [*keys, "_loaded"], list(MEASURES), "measure", "_value"
     )
     compared = long.groupBy(*keys, "measure").agg(

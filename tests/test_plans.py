@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from feedpulse.operators import activity, experiments, forecast, kpis, messenger, posts, sessions, sketches, slices, users
+from feedpulse.operators import activity, drivers, events, experiments, forecast, kpis, messenger, posts, quality, sessions, sketches, slices, users
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, read_users, table_path
 
 RUN = dt.date(2024, 2, 15)
@@ -69,6 +69,9 @@ def test_experiment_scan_reads_four_columns_of_the_range(logs):
         lambda f, m, p, u: users.dormant_users(u, f, m),
         lambda f, m, p, u: activity.user_activity(f, m, RUN),
         lambda f, m, p, u: activity.user_activity_complete(f, m, "2024-02-01", "2024-02-29"),
+        lambda f, m, p, u: quality.late_rows_report_impact(f, m),
+        lambda f, m, p, u: drivers.ctr_change_drivers(f, RUN),
+        lambda f, m, p, u: events.app_events_clean(u, f, m),
     ],
 )
 def test_jobs_read_each_table_at_most_once(spark, logs, build):
