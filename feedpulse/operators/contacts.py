@@ -7,7 +7,7 @@ writes to from pairing everybody with everybody; what was left out is counted by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.operators.graph import contact_edges
@@ -27,23 +27,31 @@ def contact_suggestions(messages: DataFrame, users: DataFrame, k: int = 10, min_
     popularity = links.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
     by_popularity = Window.partitionBy("u").orderBy(F.desc("n"), F.desc("v"))
     popular = links.join(popularity, "v").withColumn("place", F.row_number().over(by_popularity)).where(F.col("place") < min_shared)
-    left_out = popular.groupBy("u").agg(F.collect_list("v").alias("out"))  # at most min_shared - 1 each
+    # A column for each contact left out, since pairs with arrays take several times the room.
+    places = range(1, min_shared)
+    left_out = popular.groupBy("u").agg(F.count(F.lit(1)), *[F.max(F.when(F.col("place") == i, F.col("v"))).alias(f"out_{i}") for i in places])
     searched = links.join(popular, ["u", "v"], "left_anti").join(left_out, "u", "left")
-    searched = searched.select("u", "v", F.coalesce("out", F.array().cast("array<bigint>")).alias("out"))
 
-    low = searched.select("v", F.col("u").alias("a"), F.col("out").alias("a_out"))
-    high = searched.select("v", F.col("u").alias("b"), F.col("out").alias("b_out"))
-    pairs = low.join(high, "v").where("a < b").groupBy("a", "b", "a_out", "b_out").agg(F.count(F.lit(1)).alias("n"))
+    def side(x: str) -> DataFrame:
+        return searched.select("v", F.col("u").alias(x), *[F.col(f"out_{i}").alias(f"{x}_{i}") for i in places])
+
+    def out(x: str) -> Column:
+        return F.array_compact(F.array(*[F.col(f"{x}_{i}") for i in places]).cast("array<bigint>"))
+
+    # Pairs are many, so they travel once: all that follows is matched to them where they are.
+    pairs = side("a").join(side("b"), "v").where("a < b").repartition("a", "b")
+    pairs = pairs.groupBy("a", "b", *[f"{x}_{i}" for x in "ab" for i in places]).agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.join(links.select(F.col("u").alias("a"), F.col("v").alias("b")), ["a", "b"], "left_anti")
 
     # A contact that only one of the two has left out is shared if the other one has it at all.
     lookups = F.concat(
-        F.transform(F.array_except("a_out", "b_out"), lambda c: F.struct(F.col("b").alias("u"), c.alias("v"))),
-        F.transform(F.array_except("b_out", "a_out"), lambda c: F.struct(F.col("a").alias("u"), c.alias("v"))),
+        F.transform(F.array_except(out("a"), out("b")), lambda c: F.struct(F.col("b").alias("u"), c.alias("v"), F.col("a").alias("other"))),
+        F.transform(F.array_except(out("b"), out("a")), lambda c: F.struct(F.col("a").alias("u"), c.alias("v"), F.col("b").alias("other"))),
     )
-    more = pairs.select("a", "b", F.inline(lookups)).join(links, ["u", "v"], "left_semi").select("a", "b", F.lit(1).cast("long").alias("n"))
-    found = pairs.select("a", "b", (F.col("n") + F.size(F.array_intersect("a_out", "b_out"))).alias("n"))
-    shared = found.unionByName(more).groupBy("a", "b").agg(F.sum("n").alias("shared_contacts")).where(F.col("shared_contacts") >= min_shared)
+    had = pairs.select(F.inline(lookups)).join(links, ["u", "v"], "left_semi")
+    more = had.groupBy(F.least("u", "other").alias("a"), F.greatest("u", "other").alias("b")).agg(F.count(F.lit(1)).alias("more"))
+    count = F.col("n") + F.size(F.array_intersect(out("a"), out("b"))) + F.coalesce("more", F.lit(0))
+    shared = pairs.join(more, ["a", "b"], "left").select("a", "b", count.alias("shared_contacts")).where(F.col("shared_contacts") >= min_shared)
 
     both_ways = F.inline(F.array(*[F.struct(F.col(x).alias("user_id"), F.col(y).alias("suggested_id")) for x, y in ("ab", "ba")]))
     best = Window.partitionBy("user_id").orderBy(F.desc("shared_contacts"), "suggested_id")

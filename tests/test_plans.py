@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from feedpulse.operators import activity, drivers, events, experiments, forecast, kpis, messenger, posts, quality, sessions, sketches, slices, users
+from feedpulse.operators import activity, contacts, drivers, events, experiments, forecast, kpis, messenger, posts, quality, sessions, sketches, slices, users
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, read_users, table_path
 
 RUN = dt.date(2024, 2, 15)
@@ -145,3 +145,19 @@ def test_landed_log_prunes_partitions_and_gives_same_report(spark, logs, tmp_pat
     assert filters and all("event_date" in f for f in filters)
     expected = slices.dimension_report(*logs, RUN)
     assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins as for tables that are too large to be sent to every task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pairs_of_accounts_with_common_contacts_travel_once(spark, logs, large_tables):
+    users_ = read_users(spark, table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "users"))
+    text = plan(contacts.contact_suggestions(logs[1], users_))
+    assert re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L, \d+\), REPARTITION_BY_COL", text)
+    assert not re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L, a_", text)
