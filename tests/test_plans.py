@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from feedpulse.operators import activity, contacts, drivers, events, experiments, forecast, kpis, messenger, posts, quality, sessions, sketches, slices, users
+from feedpulse.operators import activity, contacts, drivers, events, experiments, forecast, influence, kpis, messenger, posts, quality, sessions, sketches, slices, users
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, read_users, table_path
 
 RUN = dt.date(2024, 2, 15)
@@ -161,3 +161,10 @@ def test_pairs_of_accounts_with_common_contacts_travel_once(spark, logs, large_t
     text = plan(contacts.contact_suggestions(logs[1], users_))
     assert re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L, \d+\), REPARTITION_BY_COL", text)
     assert not re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L, a_", text)
+
+
+def test_influence_stays_in_the_partition_of_its_account(spark, logs):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    found = influence.messenger_influence(logs[1])
+    assert found._jdf.queryExecution().executedPlan().outputPartitioning().toString().startswith("hashpartitioning(user_id")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
