@@ -209,7 +209,7 @@ def app_events_clean_job(
     """Write the clean table of all events, partitioned by event_date. A rerun replaces the days
     it writes, leaving one copy."""
     events = app_events_clean(read_users(spark, users_path), read_feed_actions(spark, feed_path), read_message_actions(spark, messages_path), max_delay_days)
-    write_partitions(_by_day(events), target, "overwrite")
+    write_partitions(events, target, "overwrite")
     return spark.read.schema(events.schema).parquet(target)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators.joins import join_hot_keys
+from feedpulse.operators import joins
+from feedpulse.operators.joins import join_hot_keys, join_short_list
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -18,6 +19,15 @@ def test_equals_a_plain_join(spark, how):
     assert got == sorted(map(str, big.join(small, "k", how).collect()))
 
 
+@pytest.mark.parametrize("most_rows", [29, 30])
+def test_a_short_list_and_a_longer_one_give_the_same_rows(spark, monkeypatch, most_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most_rows)
+    big = spark.range(100).select((F.col("id") % 50).alias("k"), "id")
+    small = spark.range(30).select(F.col("id").alias("k"), (F.col("id") * 2).alias("y"))
+    found = join_short_list(big, small, "k", "left")
+    assert sorted(map(str, found.collect())) == sorted(map(str, big.join(small, "k", "left").collect()))
+
+
 def test_a_hot_key_is_spread(spark):
     big = spark.range(1000).select(F.lit(7).alias("k"), "id")
     small = spark.createDataFrame([(7, "a")], "k int, y string")

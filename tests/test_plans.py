@@ -156,6 +156,11 @@ def large_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_clean_events_travel_once(spark, logs, large_tables):
+    users_ = read_users(spark, table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "users"))
+    assert plan(events.app_events_clean(users_, *logs)).count("Exchange hashpartitioning") == 2  # one for each log
+
+
 def test_pairs_of_accounts_with_common_contacts_travel_once(spark, logs, large_tables):
     users_ = read_users(spark, table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "users"))
     text = plan(contacts.contact_suggestions(logs[1], users_))
