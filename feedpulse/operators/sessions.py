@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedpulse.functions.columns import event_day, flag, hour_start, is_like, is_view, wall_micros
+from feedpulse.operators.joins import deal
 
 DEFAULT_GAP_MINUTES = 30
 BUCKET = "1 hour"
@@ -45,7 +46,8 @@ def feed_sessions(feed: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Da
     prev = F.max("_t").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce((F.col("_t") - prev > gap).cast("int"), F.lit(1))
     fragments = (
-        rows.withColumn("_start", starts)
+        deal(rows, "user_id", "_bucket")
+        .withColumn("_start", starts)
         .withColumn("_frag", F.sum("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)))
         .groupBy("user_id", "_bucket", "_frag")
         .agg(
@@ -60,7 +62,8 @@ def feed_sessions(feed: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Da
     prev_end = F.lag("_e").over(by_user)
     new_session = F.coalesce((wall_micros("_s") - wall_micros(prev_end) > gap).cast("int"), F.lit(1))
     return (
-        fragments.withColumn("_new", new_session)
+        deal(fragments, "user_id")
+        .withColumn("_new", new_session)
         .withColumn("_session", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("user_id", "_session")
         .agg(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators import joins
+from feedpulse.operators import joins, sessions
 from feedpulse.operators.joins import join_hot_keys, join_short_list
 
 
@@ -39,3 +41,11 @@ def test_other_joins_are_refused(spark):
     one = spark.range(1).toDF("k")
     with pytest.raises(ValueError):
         join_hot_keys(one, one, "k", "outer")
+
+
+def test_sessions_keep_all_partitions(spark):
+    # Merged into one partition, many narrow rows would be sorted in one task.
+    rows = [(user, "view", dt.datetime(2024, 2, 1, hour)) for user in range(50) for hour in range(3)]
+    found = sessions.feed_sessions(spark.createDataFrame(rows, "user_id long, action string, time timestamp_ntz"))
+    assert found.count() == 150
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
