@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import DateLike, as_date, is_like, is_view
+from feedpulse.operators.joins import deal, join_hot_keys
 
 RECENT_DAYS = 7  # of popularity
 FAVOURITES = 3  # topics per user
@@ -46,7 +47,7 @@ def _new_places(users: DataFrame, lists: DataFrame, known: DataFrame, k: int) ->
     ``users`` has a user's lists, ``lists`` their lengths and ``known`` the places known to users.
     """
     end = users.join(F.broadcast(lists), "list").select("user_id", "list", (F.col("length") + 1).alias("place"))
-    marks = known.join(users, ["user_id", "list"], "left_semi").select("user_id", "list", "place").unionByName(end)
+    marks = deal(known.join(users, ["user_id", "list"], "left_semi").select("user_id", "list", "place").unionByName(end), "user_id", "list")
     in_order = Window.partitionBy("user_id", "list").orderBy("place")
     before = F.coalesce(F.lag("place").over(in_order), F.lit(0))
     # As many places before a mark are new as aren't marks themselves.
@@ -84,8 +85,11 @@ def post_recommendations(feed: DataFrame, posts: DataFrame, run_date: DateLike,
     own = offered.join(readers, offered["author_id"] == readers["user_id"], "left_semi").select(F.col("author_id").alias("user_id"), "post_id")
     excluded = seen.select("user_id", "post_id").unionByName(own).distinct()
     known = excluded.join(listed.select("post_id", "list", "place"), "post_id")
-    new = _new_places(users, lengths, known, k).join(listed.select("list", "place", "post_id", "topic", "popularity"), ["list", "place"])
-    scored = new.select("user_id", "post_id", "topic", "popularity").distinct().join(favourites, ["user_id", "topic"], "left")
-    score = F.col("popularity") * (1 + INTEREST * F.coalesce("interest", F.lit(0.0)))
+    # Nearly all users get the first places of the lists. What a user is offered then meets in one partition.
+    places = listed.select("list", "place", "post_id", "topic", "popularity")
+    new = join_hot_keys(_new_places(users, lengths, known, k), places, ["list", "place"], dealt=True)
+    interests = favourites.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("topic", "interest"))).alias("interests"))
+    scored = deal(new.select("user_id", "post_id", "topic", "popularity"), "user_id").distinct().join(interests, "user_id", "left")
+    score = F.col("popularity") * (1 + INTEREST * F.coalesce(F.try_element_at("interests", "topic"), F.lit(0.0)))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(score), "post_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "post_id")

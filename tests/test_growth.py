@@ -76,6 +76,16 @@ def test_recommendations_list_all_candidates_if_there_are_few(spark):
     assert {(r["user_id"], r["post_id"]) for r in rows} == {(1, 2), (1, 4), (2, 1), (2, 2), (2, 3), (2, 4)}
 
 
+def test_recommendations_keep_all_partitions(spark):
+    # Made-up rows. Merged into one partition, what all users are offered would be sorted in one task.
+    t = dt.datetime(2024, 2, 1)
+    posts = spark.createDataFrame([(p, 99, t, "x", "") for p in range(20)], "post_id long, author_id long, created_at timestamp_ntz, topic string, text string")
+    feed = spark.createDataFrame([(u, u % 20, "view", t, t) for u in range(50)], "user_id long, post_id long, action string, time timestamp_ntz, received_at timestamp_ntz")
+    found = recommend.post_recommendations(feed, posts, RUN_DATE)
+    assert found.count() == 500
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_erasing_twice_erases_nothing_more(spark, odd, tmp_path):
     first, second = (str(tmp_path / name) for name in ("first", "second"))
     report = {r["table_name"]: r for r in erasure.erase_users(spark, odd, [202, 303, 303, -5], first).collect()}

@@ -21,6 +21,13 @@ def test_equals_a_plain_join(spark, how):
     assert got == sorted(map(str, big.join(small, "k", how).collect()))
 
 
+def test_a_dealt_join_on_two_keys_equals_a_plain_one(spark):
+    big = spark.range(200).select((F.col("id") % 3).alias("k"), (F.col("id") % 5).alias("l"), "id")
+    small = spark.range(12).select((F.col("id") % 3).alias("k"), F.floor(F.col("id") / 3).alias("l"), (F.col("id") * 2).alias("y"))
+    got = sorted(map(str, join_hot_keys(big, small, ["k", "l"], dealt=True).collect()))
+    assert got == sorted(map(str, big.join(small, ["k", "l"]).collect()))
+
+
 @pytest.mark.parametrize("most_rows", [29, 30])
 def test_a_short_list_and_a_longer_one_give_the_same_rows(spark, monkeypatch, most_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", most_rows)
