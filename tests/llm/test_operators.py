@@ -199,6 +199,21 @@ def test_language_model_beats_word_frequencies_on_held_out_documents(spark):
     assert rows[0]["train_tokens"] == sum(r["n_tokens"] for r in rows.values() if not r["held_out"])
 
 
+def test_language_model_tells_words_with_the_same_ending_apart(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 3_000)
+    rng = np.random.default_rng(0)
+    texts = [" ".join(f"{a}same next{a}" for a in rng.integers(10, 40, 100)) for _ in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    held_out = [r for r in language_model.score(table, F.col("doc_id") % 4 == 1).collect() if r["held_out"]]
+    # Every second word follows from the one before, and the others are one of 30.
+    assert all(r["score"] > 100 * np.log10(1 / 30) - 15 for r in held_out)
+    counts = Counter(w for k, t in enumerate(texts) if k % 4 != 1 for w in [*t.split(), None])
+    n, v = sum(counts.values()), len(counts)
+    for r in held_out:
+        base = sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in [*texts[r["doc_id"]].split(), None])
+        assert r["base_score"] == pytest.approx(base) and r["n_known"] == r["n_tokens"] == 201
+
+
 def test_language_model_without_training_documents_or_any_at_all(spark):
     table = spark.createDataFrame([(1, None), (None, "a b"), (2, "x " * 5000)], "doc_id long, text string")
     rows = language_model.score(table, F.lit(True)).collect()
