@@ -25,10 +25,14 @@ from feedpulse.functions.columns import (
     DateLike,
     days_of,
     event_day,
+    flag,
+    is_like,
+    is_view,
     likes,
     views,
     yesterday,
 )
+from feedpulse.operators.joins import deal
 from feedpulse.schemas import MEASURES, REPORT_DIMENSIONS
 
 BASE_ATTRIBUTES: tuple[str, ...] = REPORT_DIMENSIONS
@@ -219,39 +223,29 @@ def user_activity_complete(
     """
     f = days_of(feed, first_day, last_day)
     m = days_of(messages, first_day, last_day)
-    zero = F.lit(0).cast("long")
-    feed_side = (
-        f.groupBy(event_day("time").alias("day"), "user_id")
-        .agg(views().alias("views"), likes().alias("likes"))
-        .select("day", "user_id", "views", "likes", zero.alias("messages_received"),
-                zero.alias("messages_sent"), zero.alias("users_received"), zero.alias("users_sent"))
-    )
-    # Sent and received counts from one read of the log: each message counts once for its
-    # sender and once for its (non-NULL) receiver, distinct partners per role.
+    day, one, zero = event_day("time").alias("day"), F.lit(1).cast("long"), F.lit(0).cast("long")
+    columns = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
+    # Messages are counted per pair first, so a much-messaged account is spread over its partners.
+    # Each pair then counts once for its sender and once for its (non-NULL) receiver.
+    pairs = deal(m.select(day, "user_id", "receiver_id"), "day", "user_id", "receiver_id")
+    pairs = pairs.groupBy("day", "user_id", "receiver_id").agg(F.count(one).alias("_n"))
+
+    def role(user: str, partner: str, messages: str, users: str) -> Column:
+        counted = {messages: F.col("_n"), users: F.col(partner).isNotNull().cast("long")}
+        return F.struct(F.col(user).alias("user_id"), F.lit(user == "user_id").alias("_sent"), *[counted.get(c, zero).alias(c) for c in columns])
+
     roles = F.array(
-        F.struct(F.lit(True).alias("_sent"), F.col("user_id").alias("_key"), F.col("receiver_id").alias("_partner")),
-        F.struct(F.lit(False).alias("_sent"), F.col("receiver_id").alias("_key"), F.col("user_id").alias("_partner")),
+        role("user_id", "receiver_id", "messages_sent", "users_sent"),
+        role("receiver_id", "user_id", "messages_received", "users_received"),
     )
-    sent, got = F.col("_sent"), ~F.col("_sent")
-    message_side = (
-        m.select(event_day("time").alias("day"), F.explode(roles).alias("_r"))
-        .select("day", "_r.*")
-        .where(F.col("_sent") | F.col("_key").isNotNull())
-        .groupBy("day", "_key", "_sent")
-        .agg(F.count(F.lit(1)).alias("_messages"), F.count_distinct("_partner").alias("_partners"))
-        .select(
-            "day", F.col("_key").alias("user_id"), zero.alias("views"), zero.alias("likes"),
-            F.when(got, F.col("_messages")).otherwise(zero).alias("messages_received"),
-            F.when(sent, F.col("_messages")).otherwise(zero).alias("messages_sent"),
-            F.when(got, F.col("_partners")).otherwise(zero).alias("users_received"),
-            F.when(sent, F.col("_partners")).otherwise(zero).alias("users_sent"),
-        )
+    message_side = pairs.select("day", F.explode(roles).alias("_r")).select("day", "_r.*").where(F.col("_sent") | F.col("user_id").isNotNull())
+    feed_side = f.select(
+        day, "user_id", flag(is_view()).cast("long").alias("views"), flag(is_like()).cast("long").alias("likes"), *[zero.alias(c) for c in columns[2:]]
     )
     return (
-        feed_side.unionByName(message_side)
+        feed_side.unionByName(message_side.drop("_sent"))
         .groupBy("day", "user_id")
-        .agg(*[F.sum(c).cast("long").alias(c) for c in
-               ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")])
+        .agg(*[F.sum(c).cast("long").alias(c) for c in columns])
     )
 
 

@@ -173,3 +173,15 @@ def test_influence_stays_in_the_partition_of_its_account(spark, logs):
     found = influence.messenger_influence(logs[1])
     assert found._jdf.queryExecution().executedPlan().outputPartitioning().toString().startswith("hashpartitioning(user_id")
     assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
+# Merged into a few partitions, narrow rows would fill the memory of one task.
+KEEP_ALL_PARTITIONS = {
+    "user_activity_complete": lambda feed, messages, _: activity.user_activity_complete(feed, messages, "2024-02-01", "2024-02-14"),
+}
+
+
+@pytest.mark.parametrize("job", KEEP_ALL_PARTITIONS)
+def test_rows_are_dealt_to_all_partitions(spark, logs, job):
+    published = read_posts(spark, table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "posts"))
+    assert "REPARTITION_BY_NUM" in plan(KEEP_ALL_PARTITIONS[job](*logs, published))
