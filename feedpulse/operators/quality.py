@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import event_day, is_like, is_view, ratio
+from feedpulse.operators.joins import deal
 
 # Hour of the nightly load on the day after the report day.
 NIGHTLY_LOAD_HOUR = 23
@@ -70,12 +71,12 @@ def arrived_by_nightly_load() -> Column:
 def duplicate_rows_report(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per log and day: rows, distinct rows (NULL equal to NULL) and extra copies.
 
-    Grouping on every column treats NULLs as equal and is partially aggregated before the
-    shuffle, so exact copies collapse map-side.
+    Grouping on every column treats NULLs as equal. Hardly any rows are copies, so they are dealt
+    to their partitions first: collecting whole rows before that would only take memory.
     """
 
     def audit(df: DataFrame, name: str) -> DataFrame:
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        copies = deal(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         return (
             copies.groupBy(event_day("time").alias("day"))
             .agg(F.sum("_n").cast("long").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))

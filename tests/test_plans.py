@@ -178,6 +178,7 @@ def test_influence_stays_in_the_partition_of_its_account(spark, logs):
 # Merged into a few partitions, narrow rows would fill the memory of one task.
 KEEP_ALL_PARTITIONS = {
     "user_activity_complete": lambda feed, messages, _: activity.user_activity_complete(feed, messages, "2024-02-01", "2024-02-14"),
+    "duplicate_rows_report": lambda feed, messages, _: quality.duplicate_rows_report(feed, messages),
 }
 
 
