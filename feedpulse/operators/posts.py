@@ -87,7 +87,7 @@ def _per_post_user_day(feed: DataFrame) -> DataFrame:
 def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement received by each author over their posts (own actions included)."""
     rows = join_hot_keys(
-        _per_post_user_day(feed), posts.select("post_id", "author_id"), "post_id"
+        _per_post_user_day(feed), posts.select("post_id", "author_id"), "post_id", dealt=True
     )
     return (
         rows.groupBy("day", "author_id")
@@ -104,7 +104,7 @@ def author_daily_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
 def post_topic_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Daily engagement per post topic (NULL is a topic of its own)."""
     rows = join_hot_keys(
-        _per_post_user_day(feed), posts.select("post_id", "topic"), "post_id"
+        _per_post_user_day(feed), posts.select("post_id", "topic"), "post_id", dealt=True
     )
     return (
         rows.groupBy("day", "topic")
@@ -121,7 +121,7 @@ def post_topic_engagement(feed: DataFrame, posts: DataFrame) -> DataFrame:
 def engagement_by_post_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
     """Views, likes and posts by whole hours between publication and action; negative
     ages (actions logged before publication) are kept."""
-    rows = join_hot_keys(feed.select("post_id", "time", "action"), posts.select("post_id", "created_at"), "post_id")
+    rows = join_hot_keys(feed.select("post_id", "time", "action"), posts.select("post_id", "created_at"), "post_id", dealt=True)
     micros = wall_micros("time") - wall_micros("created_at")
     age_hours = F.floor(micros / F.lit(3_600_000_000)).cast("long")
     return (
