@@ -121,10 +121,9 @@ def message_activity_by_day(
             F.col("user_id").alias("_partner"), w.alias("_w"),
         ),
     )
+    rows = m.select("event_date", F.explode(roles).alias("_r")).select("event_date", "_r.*").where(F.col("_sent") | F.col("_key").isNotNull())
     counted = (
-        m.select("event_date", F.explode(roles).alias("_r"))
-        .select("event_date", "_r.*")
-        .where(F.col("_sent") | F.col("_key").isNotNull())
+        deal(rows, "event_date", "_key", "_partner")
         .groupBy("event_date", "_key", "_sent", *attributes)
         .agg(F.sum("_w").cast("long").alias("_messages"), F.count_distinct("_partner").alias("_partners"))
     )

@@ -180,6 +180,7 @@ KEEP_ALL_PARTITIONS = {
     "user_activity_complete": lambda feed, messages, _: activity.user_activity_complete(feed, messages, "2024-02-01", "2024-02-14"),
     "duplicate_rows_report": lambda feed, messages, _: quality.duplicate_rows_report(feed, messages),
     "author_daily_engagement": lambda feed, _, published: posts.author_daily_engagement(feed, published),
+    "late_rows_report_impact": lambda feed, messages, _: quality.late_rows_report_impact(feed, messages),
 }
 
 
