@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from feedpulse.operators import activity, contacts, drivers, events, experiments, forecast, influence, kpis, messenger, posts, quality, sessions, sketches, slices, users
+from feedpulse.operators import activity, automation, contacts, drivers, events, experiments, forecast, influence, kpis, messenger, posts, quality, sessions, sketches, slices, users
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, read_posts, read_users, table_path
 
 RUN = dt.date(2024, 2, 15)
@@ -181,6 +181,7 @@ KEEP_ALL_PARTITIONS = {
     "duplicate_rows_report": lambda feed, messages, _: quality.duplicate_rows_report(feed, messages),
     "author_daily_engagement": lambda feed, _, published: posts.author_daily_engagement(feed, published),
     "late_rows_report_impact": lambda feed, messages, _: quality.late_rows_report_impact(feed, messages),
+    "automated_accounts": lambda feed, messages, _: automation.automated_accounts(feed, messages),
 }
 
 
