@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedpulse.functions.columns import DateLike, as_date, days_of, event_day, ratio
+from feedpulse.operators.joins import deal
 from feedpulse.operators.kpis import calendar
 from feedpulse.schemas import ATTRIBUTES
 
@@ -217,13 +218,13 @@ def retention_by_source(feed: DataFrame, max_n: int = 28) -> DataFrame:
 
 def user_attribute_conflicts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """(day, user) pairs whose feed and sent-message rows disagree on gender, age or os;
-    NULL counts as one value and values are compared as stored. Rows are reduced to distinct
-    attribute tuples before values are counted."""
+    NULL counts as one value and values are compared as stored. All rows of a pair
+    meet in one partition, which keeps a small set of values for each attribute."""
     columns = [event_day("time").alias("day"), "user_id", "gender", "age", "os"]
-    rows = feed.select(*columns).unionByName(messages.select(*columns)).distinct()
+    rows = deal(feed.select(*columns).unionByName(messages.select(*columns)), "day", "user_id")
 
     def values(c: str):
-        return (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).cast("long")
+        return (F.size(F.collect_set(c)) + F.max(F.col(c).isNull().cast("int"))).cast("long")
 
     return (
         rows.groupBy("day", "user_id")

@@ -182,6 +182,7 @@ KEEP_ALL_PARTITIONS = {
     "author_daily_engagement": lambda feed, _, published: posts.author_daily_engagement(feed, published),
     "late_rows_report_impact": lambda feed, messages, _: quality.late_rows_report_impact(feed, messages),
     "automated_accounts": lambda feed, messages, _: automation.automated_accounts(feed, messages),
+    "user_attribute_conflicts": lambda feed, messages, _: users.user_attribute_conflicts(feed, messages),
 }
 
 
