@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.columns import event_day
+from feedpulse.operators.joins import deal
 
 
 def land_new_rows(batch: DataFrame, sink: str) -> None:
     """Append the rows of a batch that ``sink`` doesn't hold yet; NULL equals NULL."""
-    rows = batch.withColumn("event_date", event_day("time")).distinct().persist()
+    rows = deal(batch.withColumn("event_date", event_day("time")), *batch.columns).distinct().persist()
     days = [r["event_date"] for r in rows.select("event_date").distinct().collect()]
     schema = T.StructType([*batch.schema.fields, T.StructField("event_date", T.DateType())])
     # An empty append creates the sink, so that the first batch can read it too.

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedpulse.operators import kpis, slices
+from feedpulse.operators import joins, kpis, slices
 from feedpulse.operators import sessions as batch_sessions
 from feedpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from feedpulse.sources.logs import read_feed_actions, read_message_actions, table_path
@@ -220,3 +220,13 @@ def test_a_copy_that_arrives_in_a_later_batch_is_not_landed(spark, tmp_path):
         pq.write_table(_hour_rows(rows), str(tmp_path / f"{k}.parquet"))
         ingest.land_new_rows(read_feed_actions(spark, str(tmp_path / f"{k}.parquet")), sink)
     assert sorted(r["user_id"] for r in spark.read.parquet(sink).collect()) == [1, 1, 2, 3]
+
+
+def test_landing_deals_whole_rows_to_all_partitions(spark, tmp_path, monkeypatch):
+    # Made-up rows: one row and its copy.
+    dealt, t = [], dt.datetime(2024, 2, 1, 10)
+    monkeypatch.setattr(ingest, "deal", lambda df, *keys: dealt.append(keys) or joins.deal(df, *keys))
+    pq.write_table(_hour_rows([(1, "view", t, t)] * 2), str(tmp_path / "rows.parquet"))
+    ingest.land_new_rows(read_feed_actions(spark, str(tmp_path / "rows.parquet")), str(tmp_path / "sink"))
+    assert [len(keys) for keys in dealt] == [12]
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == 1
