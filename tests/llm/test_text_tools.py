@@ -13,7 +13,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from feedpulse.llm import alignment, exact_copies, fill_in_middle
+from feedpulse.llm import alignment, exact_copies, fill_in_middle, language_model
 
 TEXTS = ["a b\nc", "a b\nc", "", None, "\n\n", "é漢字\nlast", "one line", "x <M> y\nz", "long line of words\n" * 3000, "ab" * 30000, " \t\n ", "a b\nc"]
 SCHEMA = "doc_id long, text string, key string, n long"
@@ -120,3 +120,11 @@ def test_tokens_align_as_by_hand(spark, docs, frequent):
     expected = Counter((*f[:4], len(f[4]), sum(counts[p] == most[p[1]] for p in f[4]), sum(counts[p] for p in f[4]), f[5]) for f in found)
     assert Counter(map(tuple, alignment.align(table, *files, frequent=frequent).collect())) == expected
     assert alignment.align(docs.limit(0), *files).count() == 0
+
+
+def test_hashes_in_order_take_less_than_eight_bytes():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2**64, 10_000, np.uint64))
+    kept = language_model._small(hashes)
+    assert len(kept) < 7.5 * len(hashes)
+    for x in (hashes, hashes[::-1], hashes[:0]):
+        assert np.array_equal(language_model._numbers(language_model._small(x), np.uint64), x)
